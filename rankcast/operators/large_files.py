@@ -1,0 +1,66 @@
+"""Splitting files that are too large for one task into records.
+
+A chunk of a file can't know whether it starts inside a quoted field, or how many records came
+before it. So a first pass reads each chunk both ways and keeps four numbers. These tell which way
+is right, and a second pass reads pieces that all start on a record. No content is shuffled.
+"""
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+from rankcast.functions import delimited
+from rankcast.operators.snapshots import SOURCE, text_records
+from rankcast.sources.file_tree import read_ranges
+
+_CHUNKS_PER_TASK = 8
+
+
+def chunked_records(listing: DataFrame, root: str, chunk_bytes: int) -> DataFrame:
+    """The records of the listed snapshot files, exactly as ``file_records`` would give them."""
+    start = F.explode(F.sequence(F.lit(0), F.col("size") - 1, F.lit(chunk_bytes)))
+    chunks = listing.select(*SOURCE, start.alias("start"))
+    chunks = chunks.withColumn("end", F.col("start") + chunk_bytes)
+    cores = listing.sparkSession.sparkContext.defaultParallelism
+    tasks = max(cores, chunks.count() // _CHUNKS_PER_TASK)
+
+    text = delimited.decode(F.col("content"))
+    summaries = read_ranges(chunks.repartition(tasks), root, strict=False).select(
+        *chunks.columns, _summary("", text).alias("outside"), _summary('"', text).alias("inside")
+    )
+    pieces = read_ranges(_pieces(summaries).repartition(tasks), root)
+    return text_records(pieces, text, records_before=F.col("records_before"))
+
+
+def _summary(opening: str, text: Column) -> Column:
+    """Whether ``text``, read after ``opening``, ends inside quotes, and how many records it starts."""
+    # The added letter becomes a record of its own exactly if the text ends outside quotes.
+    records = delimited.split_records(F.concat(F.lit(opening), text, F.lit("x")))
+    ends_inside = (F.element_at(records, -1) != "x").cast("int")
+    started = F.size(records) - len(opening) - (1 - ends_inside)
+    return F.struct(ends_inside.alias("ends_inside"), started.alias("started"))
+
+
+def _pieces(summaries: DataFrame) -> DataFrame:
+    """Join each chunk that starts inside quotes to the one before. Unreadable files drop out."""
+    in_order = Window.partitionBy("path").orderBy("start")
+    before = in_order.rowsBetween(Window.unboundedPreceding, -1)
+    from_outside, from_inside = F.col("outside.ends_inside"), F.col("inside.ends_inside")
+
+    # A chunk keeps the state, flips it, or ends in the same state whichever way it started. So the
+    # state is that of the last chunk of the third kind, flipped as often as has happened since.
+    flips = F.count_if(from_outside > from_inside).over(before)
+    settled = F.when(from_outside == from_inside, from_outside + F.col("flips"))
+    starts_inside = (F.zeroifnull(F.last(settled, True).over(before)) + F.col("flips")) % 2 == 1
+
+    started = F.when(F.col("starts_inside"), F.col("inside")).otherwise(F.col("outside"))["started"]
+    piece_start = F.when(~F.col("starts_inside"), F.zeroifnull(F.sum(started).over(before)))
+    return (
+        summaries.withColumn("flips", flips)
+        .withColumn("starts_inside", starts_inside)
+        .withColumn("piece_start", piece_start)
+        .withColumn("records_before", F.max("piece_start").over(in_order))
+        .withColumn("readable", F.every(from_outside.isNotNull()).over(Window.partitionBy("path")))
+        .where("readable")
+        .groupBy(*SOURCE, "records_before")
+        .agg(F.min("start").alias("start"), F.max("end").alias("end"))
+    )

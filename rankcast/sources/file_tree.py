@@ -1,17 +1,18 @@
 """A folder tree of files as a DataFrame, with paths relative to its root."""
 
-import os
-import uuid
-from collections.abc import Iterator
+from functools import partial
 
-import pyarrow as pa
-import pyarrow.fs as arrow_fs
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark import cloudpickle
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rankcast.schemas import BINARY, LONG, STRING, TIMESTAMP, schema
+from rankcast.sources import file_tasks
 from rankcast.sources.filesystem import Location
 
+# The task functions travel with their tasks, so executors don't need this package installed.
+cloudpickle.register_pickle_by_value(file_tasks)
+
 _BINARY_FILES = schema(path=STRING, modificationTime=TIMESTAMP, length=LONG, content=BINARY)
 
 _READ_OPTIONS = {
@@ -49,68 +50,33 @@ def watch_files(spark: SparkSession, root: str, max_batch_bytes: int) -> DataFra
     return _as_files(reader.load(root), root).drop("content")
 
 
-def read_lines(spark: SparkSession, root: str, wanted: Column) -> DataFrame:
-    """The files that are ``wanted`` by time and size, line by line, so that tasks can share one.
+def read_ranges(ranges: DataFrame, root: str, strict: bool = True) -> DataFrame:
+    """Add as ``content`` the lines of ``path`` that begin from byte ``start`` to before ``end``.
 
-    Within a ``path``, the lines follow each other by ``block`` and then by ``line_id``. A read error
-    fails the job here, because going on would leave a file half read.
+    Unless ``strict``, a range that can't be read gets null instead of failing the job.
     """
-    options = {**_READ_OPTIONS, "ignoreCorruptFiles": False, "ignoreMissingFiles": False}
-    uri = F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B"))
-    scan = spark.read.options(**options).text(root)
-    lines = scan.select(
-        _relative(spark, F.url_decode(uri), root).alias("path"),
-        F.col("_metadata.file_modification_time").alias("modified_at"),
-        F.col("_metadata.file_size").alias("size"),
-        F.col("_metadata.file_block_start").alias("block"),
-        F.make_valid_utf8("value").alias("line"),
-    )
-    return lines.where(wanted).withColumn("line_id", F.monotonically_increasing_id())
+    base = Location(ranges.sparkSession, root).qualified()
+    read = partial(file_tasks.read_ranges, base, strict)
+    return ranges.mapInArrow(read, schema(ranges.schema, content=BINARY))
 
 
 def write_files(files: DataFrame, root: str) -> None:
     """Save each row's ``content`` under its ``path``, from the executors.
 
-    Spark's own writers can't choose file names. Each file appears in one step, so a watcher never
-    sees a part of it and a repeated task does no harm. Where the file system allows it, a file's
+    Spark's own writers can't choose file names. Where the file system allows it, a file's
     modification time is set to ``modified_at``.
     """
-    scheme, _, folder = Location(files.sparkSession, root).qualified().partition(":")
-
-    def save(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        if scheme == "file":
-            store, base = arrow_fs.LocalFileSystem(), folder
-        else:
-            store, base = arrow_fs.FileSystem.from_uri(f"{scheme.replace('s3a', 's3')}:{folder}")
-        for batch in batches:
-            for file in batch.to_pylist():
-                if ".." in file["path"].split("/"):
-                    raise ValueError(f"path leaves the tree: {file['path']}")
-                target = f"{base}/{file['path']}"
-                parent = target.rpartition("/")[0]
-                draft = f"{parent}/.{uuid.uuid4().hex}.draft"
-                store.create_dir(parent)
-                with store.open_output_stream(draft, compression=None) as stream:
-                    stream.write(file["content"])
-                if scheme == "file":
-                    os.utime(draft, ns=(file["micros"] * 1000,) * 2)
-                store.move(draft, target)
-            yield batch.select(["path"])
-
-    Location(files.sparkSession, root).make_folder()
+    folder = Location(files.sparkSession, root)
+    folder.make_folder()
     timed = files.select("path", F.unix_micros("modified_at").alias("micros"), "content")
-    timed.mapInArrow(save, schema(path=STRING)).count()
+    timed.mapInArrow(partial(file_tasks.save_files, folder.qualified()), "path string").count()
 
 
 def _as_files(binary_files: DataFrame, root: str) -> DataFrame:
+    prefix = Location(binary_files.sparkSession, root).qualified().rstrip("/") + "/"
     return binary_files.select(
-        _relative(binary_files.sparkSession, F.col("path"), root).alias("path"),
+        F.substr("path", F.lit(len(prefix) + 1)).alias("path"),
         F.col("modificationTime").alias("modified_at"),
         F.col("length").alias("size"),
         "content",
     )
-
-
-def _relative(spark: SparkSession, path: Column, root: str) -> Column:
-    prefix = Location(spark, root).qualified().rstrip("/") + "/"
-    return F.substr(F.regexp_replace(path, r"\Afile:/+", "file:/"), F.lit(len(prefix) + 1))

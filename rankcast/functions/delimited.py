@@ -54,7 +54,7 @@ def path_period(path: Column) -> dict[str, Column]:
 def decode(content: Column) -> Column:
     """Bytes as text, with U+FFFD for what isn't UTF-8 and LF for every kind of line end."""
     text = F.make_valid_utf8(content.cast("string"))
-    return F.replace(F.replace(text, F.lit("\r\n"), F.lit("\n")), F.lit("\r"), F.lit("\n"))
+    return F.when(text.contains("\r"), F.regexp_replace(text, "\r\n?", "\n")).otherwise(text)
 
 
 def split_records(text: Column) -> Column:
@@ -69,11 +69,11 @@ def first_record(text: Column) -> Column:
 
 def split_fields(record: Column) -> Column:
     """A record's fields, still quoted. A blank record has none."""
-    quote_aware = F.regexp_extract_all(F.concat(F.lit(SEPARATOR), record), F.lit(f"#({_FIELD})"), 1)
+    quote_aware = F.regexp_extract_all(F.concat(F.lit("#"), record), F.lit(f"#({_FIELD})"), 1)
     return (
         F.when(record == "", F.array().cast("array<string>"))
-        .when(~record.contains('"'), F.split(record, SEPARATOR))
-        .otherwise(quote_aware)
+        .when(record.contains('"'), quote_aware)
+        .otherwise(F.split(record, SEPARATOR))
     )
 
 
@@ -85,9 +85,12 @@ def unquote(field: Column) -> Column:
     return F.when(field.startswith('"'), F.concat(inside, after)).otherwise(field)
 
 
-def strip(text: Column) -> Column:
-    """Text without leading and trailing white space of any kind."""
-    return F.btrim(text, F.lit(WHITE_SPACE))
+def field_value(field: Column) -> Column:
+    """A field without its quotes and without leading and trailing white space of any kind."""
+    # Most fields start and end with visible ASCII characters, which is far cheaper to check.
+    last_byte = F.substring(field.cast("binary"), -1, 1)
+    is_bare = field.between("#", "~") & last_byte.between(F.lit(b"!"), F.lit(b"~"))
+    return F.when(is_bare, field).otherwise(F.btrim(unquote(field), F.lit(WHITE_SPACE)))
 
 
 def parse_rank(text: Column) -> Column:

@@ -1,20 +1,30 @@
-"""Join helpers: keys that may be null, and broadcasts of a measured size."""
+"""Join helpers: keys that may be null or hot, and broadcasts of a measured size."""
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 BROADCAST_LIMIT_BYTES = 64 * 2**20
 
 
-def join_null_safe(
-    left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner"
+def lookup_join(
+    rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner"
 ) -> DataFrame:
-    """An inner, left, semi or anti join on like-named keys, in which null equals null."""
-    aliases = {key: f"_right_{key}" for key in keys}
+    """An inner, left, semi or anti join on like-named keys that may be null or hot.
+
+    Null equals null. Spark also shuffles a null-safe join for itself, where a plain one would share
+    the shuffle of an aggregation on the same keys just before or after it. Adaptive execution can't
+    split a shared shuffle, so the plain join would leave all rows of a hot key in one task.
+    """
+    aliases = {key: f"_looked_up_{key}" for key in keys}
     matches = [F.col(key).eqNullSafe(F.col(alias)) for key, alias in aliases.items()]
-    return left.join(right.withColumnsRenamed(aliases), matches, how).drop(*aliases.values())
+    return rows.join(table.withColumnsRenamed(aliases), matches, how).drop(*aliases.values())
+
+
+def bytes_of(text: str) -> Column:
+    """Aggregate: about the size of a table of these texts with a number beside each."""
+    return F.sum(F.zeroifnull(F.octet_length(text)) + 32)
 
 
 def broadcast_if_small(rows: DataFrame, measured_bytes: int) -> DataFrame:

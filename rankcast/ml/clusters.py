@@ -19,7 +19,8 @@ def cluster_trajectories(finals: DataFrame, years: Sequence[int], count: int = 3
     """
     axes = [f"shape_{year}" for year in years]
     shapes = materialize(_shapes(finals, years, axes).sortWithinPartitions(*OFFERING))
-    if shapes.isEmpty():
+    # MLlib's k-means fails on fewer than two distinct points.
+    if shapes.select(*axes).distinct().limit(2).count() < 2:
         assigned = shapes.withColumn("prediction", F.lit(0))
     else:
         points = shapes.withColumn("features", array_to_vector(F.array(*axes)))

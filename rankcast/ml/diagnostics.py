@@ -20,7 +20,7 @@ _SCALER_REPORT = schema(
 
 
 def scaler_report(scaler: Scaler, history: DataFrame, filled: DataFrame) -> DataFrame:
-    """Per measure, its fitted mean and scale and how many values it had before and after filling."""
+    """Per measure, its fitted mean and scale and its number of values before and after filling."""
     counts = [F.count(name).alias(name) for name in HISTORY_MEASURES]
     before = history.agg(*counts).first()
     after = filled.agg(*counts, F.count("*").alias("rows")).first()

@@ -1,9 +1,9 @@
 """How much of a cut-off is due to the college, and how much to the program.
 
-The logarithm of a final cut-off is modelled as the overall mean plus a college effect plus a program
-effect, with a penalty on the squared effects. Given the program effects, each college's effect is
-a plain average, so the colleges, which grow with the data, drop out of the equations. What remains
-is one linear system with a row per program.
+The logarithm of a final cut-off is modelled as the overall mean plus a college effect plus a
+program effect, with a penalty on the squared effects. Given the program effects, each college's
+effect is a plain average, so the colleges, which grow with the data, drop out of the equations.
+What remains is one linear system with a row per program.
 """
 
 from collections.abc import Iterator
@@ -13,6 +13,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from rankcast.functions.joins import lookup_join
 from rankcast.schemas import DOUBLE, INT, OFFERING, STRING, schema
 from rankcast.sources.scratch import materialize
 from rankcast.sources.tables import small_table
@@ -39,7 +40,7 @@ def college_and_program_effects(
     offerings = sums.withColumn("total", F.col("total") - F.col("n") * mean)
 
     solve = _solve_directly if program_count <= max_direct_programs else _solve_iteratively
-    with_programs = offerings.join(solve(offerings), PROGRAM)
+    with_programs = lookup_join(offerings, solve(offerings), [PROGRAM])
 
     def report(kind: str, name: str, effect: Column) -> DataFrame:
         return with_programs.groupBy(F.lit(kind).alias("kind"), F.col(name).alias("name")).agg(
@@ -99,7 +100,7 @@ def _solve_iteratively(offerings: DataFrame) -> DataFrame:
         """Per program, the part of ``total`` that college effects don't explain."""
         explained = rows.groupBy(COLLEGE).agg(_shrunk_mean(total).alias("explained"))
         rest = F.sum(total - F.col("n") * F.col("explained")).alias(name)
-        return rows.join(explained, COLLEGE).groupBy(PROGRAM).agg(rest)
+        return lookup_join(rows, explained, [COLLEGE]).groupBy(PROGRAM).agg(rest)
 
     residual, direction, image = F.col("residual"), F.col("direction"), F.col("image")
     scaled_residual = residual / F.col("weight")
@@ -117,7 +118,7 @@ def _solve_iteratively(offerings: DataFrame) -> DataFrame:
         if worst <= _TOLERANCE:
             return state.select(PROGRAM, "effect")
         state = state.withColumn("direction", scaled_residual + direction * (norm / previous_norm))
-        moved = offerings.join(state.select(PROGRAM, direction), PROGRAM)
+        moved = lookup_join(offerings, state.select(PROGRAM, direction), [PROGRAM])
         state = materialize(
             state.drop("image")
             .join(beyond_colleges(moved, F.col("n") * direction, "image"), PROGRAM)

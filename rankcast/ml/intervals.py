@@ -15,10 +15,10 @@ _MIN_ROUND_ROWS = 50
 
 
 def forecast_intervals(rows: DataFrame, year: int) -> DataFrame:
-    """The ``BOUNDS`` for each of the ``model_rows`` of ``year``, and whether they cover its cut-off.
+    """The ``BOUNDS`` for the ``model_rows`` of ``year``, and whether they cover the cut-off.
 
-    A bound is the row's typical past cut-off times a quantile of the factor by which cut-offs of the
-    same round exceeded theirs in earlier years. No distribution is assumed.
+    A bound is the row's typical past cut-off times a quantile of the factor by which cut-offs of
+    the same round exceeded theirs in earlier years. No distribution is assumed.
     """
     factors = rows.where(F.col("year") < year).select(
         F.explode(F.array("round", F.lit(None))).alias("round"),
@@ -31,7 +31,8 @@ def forecast_intervals(rows: DataFrame, year: int) -> DataFrame:
         raise ValueError(f"there are no rows before {year} to learn from")
 
     per_round = F.broadcast(learned.where(F.col("row_count") >= _MIN_ROUND_ROWS))
-    bounds = {name: typical_past_cutoff() * F.coalesce(name, F.lit(overall[name])) for name in BOUNDS}
+    typical = typical_past_cutoff()
+    bounds = {name: typical * F.coalesce(name, F.lit(overall[name])) for name in BOUNDS}
     covered = F.col("cutoff").between(F.col("low_rank"), F.col("high_rank")).alias("covered")
     return (
         rows.where(F.col("year") == year)

@@ -21,9 +21,10 @@ _NEGLIGIBLE = 0.001
 
 def backtest(history: DataFrame) -> DataFrame:
     """The errors of each of the ``PREDICTORS`` per year, by college type and for 'ALL' types."""
+    carried = ["year", "college_type", "closing_rank"]
     forecasts = (
         history.withColumn("college_type", college_type())
-        .unpivot(["year", "college_type", "closing_rank"], list(PREDICTORS), "predictor", "forecast")
+        .unpivot(carried, list(PREDICTORS), "predictor", "forecast")
         .dropna(subset=["closing_rank", "forecast"])
     )
     keys = ["predictor", "year", "college_type"]
@@ -92,10 +93,9 @@ def weight_search(
     )
     same_type = Window.partitionBy("college_type")
     is_lowest = F.col("mae") <= F.min("mae").over(same_type) * (1 + _TIE_TOLERANCE)
-    best = F.min(F.when(F.col("is_best"), F.col("weight_percent"))).over(same_type)
-    return errors.withColumn("is_best", is_lowest).withColumn(
-        "is_best", F.col("weight_percent") == best
-    )
+    best = F.min(F.when(F.col("is_lowest"), F.col("weight_percent"))).over(same_type)
+    is_best = (F.col("weight_percent") == best).alias("is_best")
+    return errors.withColumn("is_lowest", is_lowest).select(*errors.columns, is_best)
 
 
 def linear_trends(finals: DataFrame, year: int = Target.year) -> DataFrame:

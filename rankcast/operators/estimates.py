@@ -1,6 +1,6 @@
 """Archive-wide figures from summaries that merge, so that hardly anything is shuffled."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rankcast.schemas import OFFERING, OFFERING_IDS, PERIOD
@@ -43,7 +43,7 @@ def coverage(rankings: DataFrame) -> DataFrame:
         .agg(
             level.alias("level"),
             F.sum("row_count").alias("row_count"),
-            *[F.hll_sketch_estimate(F.hll_union_agg(name)).alias(name) for name in distinct],
+            *[_estimate(F.hll_union_agg(name)).alias(name) for name in distinct],
         )
         .select("level", *PERIOD, "row_count", *distinct)
     )
@@ -80,3 +80,8 @@ def popular_offerings(requests: DataFrame, count: int = 50) -> DataFrame:
         .limit(count)
     )
     return leaders.select(F.row_number().over(Window.orderBy(*order)).alias("place"), "*")
+
+
+def _estimate(sketch: Column) -> Column:
+    """A sketch that was never merged also uses the order of its rows, which must not matter."""
+    return F.hll_sketch_estimate(F.hll_union(sketch, sketch))

@@ -13,14 +13,14 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rankcast.functions.colleges import mentions
+from rankcast.functions.joins import lookup_join
 from rankcast.functions.ranks import (
     in_cohort,
     percent_change_from_round1,
     weighted_moving_average,
     years_back,
 )
-from rankcast.functions.joins import join_null_safe
-from rankcast.operators.star import Star, college_names, program_names
+from rankcast.operators.star import Star, college_names, program_names, with_known_program
 from rankcast.schemas import (
     HISTORY,
     HISTORY_FEATURES,
@@ -114,12 +114,8 @@ def history_from_summaries(star: Star, summaries: DataFrame, rules: HistoryRules
             cutoff, cutoff_in(F.lit(1))
         ),
     }
-    return (
-        _distinct_cohort_rows(star, rules.cohort)
-        .join(context, [*OFFERING_IDS, "year"])
-        .withColumns(features)
-        .select(*HISTORY.names)
-    )
+    rows = lookup_join(_distinct_cohort_rows(star, rules.cohort), context, [*OFFERING_IDS, "year"])
+    return rows.withColumns(features).select(*HISTORY.names)
 
 
 def is_excluded(rules: HistoryRules) -> Column:
@@ -137,8 +133,8 @@ def name_offerings(
     With ``program_join="left"``, unknown programs stay and get a null name.
     """
     colleges = college_names(star.colleges).where(~is_excluded(rules))
-    programs = program_names(star.programs)
-    return rows.join(colleges, "college_id").join(programs, "academic_program_name_id", program_join)
+    listed = rows.join(colleges, "college_id")
+    return listed.join(program_names(star.programs), "academic_program_name_id", program_join)
 
 
 def history_offerings(star: Star, rules: HistoryRules = HistoryRules()) -> DataFrame:
@@ -175,7 +171,7 @@ def history_changes(before: DataFrame, after: DataFrame) -> DataFrame:
         .when(reduce(or_, map(differs, HISTORY_FEATURES)), "updated")
         .otherwise("unchanged")
     )
-    compared = join_null_safe(after, stored, HISTORY_KEY, "left")
+    compared = lookup_join(after, stored, HISTORY_KEY, "left")
     return compared.select(*HISTORY.names, change.alias("change"))
 
 
@@ -213,10 +209,8 @@ def _distinct_cohort_rows(star: Star, cohort: Cohort) -> DataFrame:
     All unknown programs of a college share the null name. Where their rows coincide, the lowest
     program id supplies the features.
     """
-    known = star.programs.select(F.col("id").alias("known_program_id"))
     return (
-        star.rankings.where(in_cohort(cohort))
-        .join(known, F.col("academic_program_name_id") == F.col("known_program_id"), "left")
+        with_known_program(star.rankings.where(in_cohort(cohort)), star.programs)
         .groupBy("college_id", "known_program_id", *PERIOD, *RANKS)
         .agg(F.min("academic_program_name_id").alias("academic_program_name_id"))
     )

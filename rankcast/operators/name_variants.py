@@ -3,6 +3,8 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from rankcast.functions.joins import lookup_join
+from rankcast.operators.star import Star
 from rankcast.sources.scratch import materialize
 
 _IGNORED_CHARACTERS = " ,."
@@ -14,9 +16,10 @@ def spelling_groups(colleges: DataFrame) -> DataFrame:
     Two names are linked if they differ by at most one edit once case, spaces, commas and full stops
     are ignored. A group is everything that a chain of links connects.
     """
-    folded = colleges.select("id", F.translate(F.lower("name"), _IGNORED_CHARACTERS, "").alias("key"))
+    key = F.translate(F.lower("name"), _IGNORED_CHARACTERS, "")
+    folded = colleges.select("id", key.alias("key"))
     spellings = folded.groupBy("key").agg(F.min("id").alias("other"))
-    equal = folded.join(spellings, "key").select("id", "other")
+    equal = lookup_join(folded, spellings, ["key"]).select("id", "other")
     links = equal.unionByName(_one_edit_links(spellings.withColumnRenamed("other", "id")))
 
     members = colleges.join(lowest_connected(links), "id", "left").select(
@@ -25,7 +28,16 @@ def spelling_groups(colleges: DataFrame) -> DataFrame:
     groups = members.groupBy("group_id").agg(
         F.min_by("name", "id").alias("group_name"), F.count("*").alias("group_size")
     )
-    return members.join(groups, "group_id").select(*members.columns, "group_name", "group_size")
+    return lookup_join(members, groups, ["group_id"])
+
+
+def merge_spellings(star: Star) -> Star:
+    """The same star with every college's facts moved to the first id of its group of spellings."""
+    moves = spelling_groups(star.colleges).where(F.col("id") != F.col("group_id"))
+    targets = moves.select(F.col("id").alias("college_id"), "group_id")
+    moved = lookup_join(star.rankings, materialize(targets), ["college_id"], "left")
+    rankings = moved.withColumn("college_id", F.coalesce("group_id", "college_id"))
+    return star._replace(rankings=rankings.select(*star.rankings.columns))
 
 
 def lowest_connected(links: DataFrame) -> DataFrame:
@@ -70,14 +82,14 @@ def _lowest_neighbours(links: DataFrame) -> DataFrame:
 def _large_star(links: DataFrame) -> DataFrame:
     """Move the lower end of each link to that end's own lowest neighbour."""
     onward = _lowest_neighbours(links).withColumnRenamed("id", "other")
-    moved = links.join(onward, "other", "left")
+    moved = lookup_join(links, onward, ["other"], "left")
     return moved.select("id", F.coalesce("lowest", "other").alias("other"))
 
 
 def _small_star(links: DataFrame) -> DataFrame:
     """Attach each id and all its lower neighbours to the lowest of them."""
     end = F.when(F.col("other") == F.col("lowest"), F.col("id")).otherwise(F.col("other"))
-    attached = links.join(_lowest_neighbours(links), "id")
+    attached = lookup_join(links, _lowest_neighbours(links), ["id"])
     return attached.select(end.alias("id"), F.col("lowest").alias("other")).distinct()
 
 

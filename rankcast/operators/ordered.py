@@ -9,18 +9,18 @@ from functools import reduce
 from itertools import accumulate
 from operator import or_
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from rankcast.functions.joins import join_null_safe
+from rankcast.functions.joins import lookup_join
 from rankcast.schemas import INT, LONG, schema
 from rankcast.sources.scratch import materialize
 from rankcast.sources.tables import small_table
 
-# Bands per factor of e. Ranks up to a million make 900 coarse bands of at most 16,000 whole numbers.
-# Fine bands are for ratios and percentages, of which any number can lie close together.
+# Bands per factor of e. Ranks up to a million make 900 coarse bands, the widest of which holds
+# 16,000 whole numbers. Fine bands are for ratios, of which any number can lie close together.
 _COARSE_BANDS = 64
-_FINE_BANDS = 16_384
+_FINE_BANDS = 2_048
 
 
 def value_band(value: Column | str, resolution: int = _COARSE_BANDS) -> Column:
@@ -33,7 +33,8 @@ def running_total(
 ) -> DataFrame:
     """Add the sum of an integer ``weight`` up to each row, in an ``order`` that has no ties."""
     # Range bounds come from a sample, so the slices are fixed before anything relies on them.
-    sliced = materialize(rows.repartitionByRange(*order).withColumn("_slice", F.spark_partition_id()))
+    ranged = rows.repartitionByRange(*order)
+    sliced = materialize(ranged.withColumn("_slice", F.spark_partition_id()))
     # One row per shuffle partition.
     totals = dict(sorted(sliced.groupBy("_slice").agg(F.sum(weight)).collect()))
     offsets = small_table(
@@ -76,20 +77,21 @@ def running_aggregates(
     ``rows`` has one row per keys and non-null value. ``aggregates`` maps a column to a function
     that can be applied to its own results, such as ``F.sum`` or ``F.min``.
     """
+
+    def over(window: WindowSpec) -> dict[str, Column]:
+        return {name: combine(name).over(window) for name, combine in aggregates.items()}
+
     banded = rows.withColumn("_band", value_band(value))
-    lower_bands = (
-        Window.partitionBy(*keys).orderBy("_band").rowsBetween(Window.unboundedPreceding, -1)
-    )
+    by_band = Window.partitionBy(*keys).orderBy("_band")
     carried = (
         banded.groupBy(*keys, "_band")
         .agg(*[combine(name).alias(name) for name, combine in aggregates.items()])
-        .withColumns({name: combine(name).over(lower_bands) for name, combine in aggregates.items()})
+        .withColumns(over(by_band.rowsBetween(Window.unboundedPreceding, -1)))
     )
     # A carried row has no value, so it comes first in its band.
-    so_far = Window.partitionBy(*keys, "_band").orderBy(F.asc_nulls_first(value))
     return (
         banded.unionByName(carried, allowMissingColumns=True)
-        .withColumns({name: combine(name).over(so_far) for name, combine in aggregates.items()})
+        .withColumns(over(Window.partitionBy(*keys, "_band").orderBy(F.asc_nulls_first(value))))
         .where(F.col(value).isNotNull())
         .drop("_band")
     )
@@ -119,7 +121,7 @@ def exact_quantiles(
     bands = _bands_holding(values, keys, list(sums), list(positions.values()))
 
     within_band = F.sum("_copies").over(Window.partitionBy(*keys, "_band").orderBy(value))
-    candidates = join_null_safe(
+    candidates = lookup_join(
         values.select(*keys, "_band", value, F.col("row_count").alias("_copies")),
         bands,
         [*keys, "_band"],

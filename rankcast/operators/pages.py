@@ -96,7 +96,7 @@ def current_snapshots(scraped: DataFrame) -> DataFrame:
 
 
 def merge_current_snapshots(parts: DataFrame) -> DataFrame:
-    """Combine results of ``current_snapshots`` over different pages, in whatever order they came."""
+    """Combine results of ``current_snapshots`` over different pages, in any order."""
     latest = F.max(F.struct(*_FETCH_ORDER, "snapshot_text"))
     counts = ("fetch_count", "failed_count")
     return (
@@ -125,7 +125,8 @@ def refetch_changes(scraped: DataFrame) -> DataFrame:
         F.col("digest").alias("previous_digest"),
     )
     pairs = fetches.join(predecessors, [*ADDRESS, "position"])
-    differences = _line_differences(pairs.where(F.col("digest") != F.col("previous_digest")), usable)
+    unequal = pairs.where(F.col("digest") != F.col("previous_digest"))
+    differences = _line_differences(unequal, usable)
     added, removed = F.zeroifnull("lines_added"), F.zeroifnull("lines_removed")
     return pairs.join(differences, "page_id", "left").select(
         "page_id",

@@ -1,12 +1,13 @@
 """Reports on the faults in loaded data and on what they do to the history."""
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from rankcast.functions.joins import lookup_join
 from rankcast.functions.ranks import in_cohort
 from rankcast.operators.history import is_excluded
 from rankcast.operators.ordered import exact_quantiles
-from rankcast.operators.star import Star, college_names
+from rankcast.operators.star import Star, college_names, with_known_program
 from rankcast.schemas import INT, LABELS, OFFERING_IDS, PERIOD, RANKS, SERIES, schema
 from rankcast.settings import Cohort, HistoryRules
 from rankcast.sources.scratch import materialize
@@ -36,8 +37,7 @@ def fault_counts(cutoffs: DataFrame) -> DataFrame:
 
 def row_accounting(star: Star, rules: HistoryRules = HistoryRules()) -> DataFrame:
     """Per year, how many facts reach the history and which rule removes the others."""
-    colleges = college_names(star.colleges).select("college_id", is_excluded(rules).alias("excluded"))
-    known_programs = star.programs.select(F.col("id").alias("known_program_id"))
+    colleges = college_names(star.colleges).withColumn("excluded", is_excluded(rules))
     removal = (
         F.when(~in_cohort(rules.cohort), "other_segment")
         .when(F.col("excluded").isNull(), "unknown_college")
@@ -47,8 +47,8 @@ def row_accounting(star: Star, rules: HistoryRules = HistoryRules()) -> DataFram
     # Removed facts get no identity, so they collapse to a few counts before the shuffle.
     identity = F.when(removal.isNull(), F.struct("college_id", "known_program_id", "round", *RANKS))
     groups = (
-        star.rankings.join(colleges, "college_id", "left")
-        .join(known_programs, F.col("academic_program_name_id") == F.col("known_program_id"), "left")
+        with_known_program(star.rankings, star.programs)
+        .join(colleges, "college_id", "left")
         .groupBy("year", F.coalesce(removal, kept).alias("fate"), identity.alias("identity"))
         .count()
     )
@@ -79,7 +79,10 @@ def lookup_ambiguity(rankings: DataFrame, cohort: Cohort = Cohort()) -> DataFram
         )
         .where("has_cohort")
         .groupBy(*PERIOD)
-        .agg(F.count("*").alias("group_count"), *[F.count_if(name).alias(name) for name in findings])
+        .agg(
+            F.count("*").alias("group_count"),
+            *[F.count_if(name).alias(name) for name in findings],
+        )
     )
 
 
@@ -132,12 +135,12 @@ def outliers(rankings: DataFrame, factor: float = 3.0, min_rows: int = 5) -> Dat
     positive = rankings.where(cutoff > 0).drop("opening_rank")
     is_wide = (F.count("*") >= min_rows) & (F.max(cutoff) > F.min(cutoff) * factor)
     wide_series = positive.groupBy(*SERIES).agg(is_wide.alias("is_wide")).where("is_wide")
-    suspects = materialize(positive.join(wide_series, list(SERIES), "left_semi"))
+    suspects = materialize(lookup_join(positive, wide_series, SERIES, "left_semi"))
     medians = exact_quantiles(suspects, SERIES, "closing_rank", {"series_median": 0.5})
     side = F.when(cutoff > median * factor, "high").when(cutoff * factor < median, "low")
     series_rows = F.col("row_count").alias("series_rows")
     return (
-        suspects.join(medians, list(SERIES))
+        lookup_join(suspects, medians, SERIES)
         .where(side.isNotNull())
         .select("id", *PERIOD, cutoff, median, series_rows, side.alias("side"))
     )

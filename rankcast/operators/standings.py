@@ -12,10 +12,10 @@ from rankcast.sources.scratch import materialize
 
 def movers(finals: DataFrame, count: int = 10) -> DataFrame:
     """Per year and college type, the final cut-offs that tightened and that eased the most."""
-    change = F.col("percent_change")
+    cutoff, change = F.col("final_cutoff"), F.col("percent_change")
     changes = (
-        finals.withColumn("previous_cutoff", F.max("final_cutoff").over(years_back(OFFERING, 1)))
-        .withColumn("percent_change", percent_change(F.col("final_cutoff"), F.col("previous_cutoff")))
+        finals.withColumn("previous_cutoff", F.max(cutoff).over(years_back(OFFERING, 1)))
+        .withColumn("percent_change", percent_change(cutoff, F.col("previous_cutoff")))
         .where(change != 0)
         .withColumn("college_type", college_type())
         .withColumn("direction", F.when(change < 0, "tightened").otherwise("eased"))

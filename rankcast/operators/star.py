@@ -42,6 +42,13 @@ def with_names(star: Star) -> DataFrame:
     )
 
 
+def with_known_program(rankings: DataFrame, programs: DataFrame) -> DataFrame:
+    """Add ``known_program_id``: a narrow stand-in for the program's name, null where that is."""
+    known = programs.select(F.col("id").alias("known_program_id"))
+    is_same = F.col("academic_program_name_id") == F.col("known_program_id")
+    return rankings.join(known, is_same, "left")
+
+
 def new_members(dimension: DataFrame, names: DataFrame) -> DataFrame:
     """Dimension rows for the values of ``names`` (one column) that ``dimension`` lacks.
 

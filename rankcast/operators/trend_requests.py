@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rankcast.functions.colleges import COLLEGE_TYPES
+from rankcast.functions.joins import lookup_join
 from rankcast.operators.ordered import running_aggregates, top_per_group, value_band
 from rankcast.operators.trends import BAND_ABOVE, BAND_BELOW, VIEW
 from rankcast.sources.scratch import materialize
@@ -38,19 +39,15 @@ def summarize_requests(requests: DataFrame, catalog: DataFrame, points: DataFram
     )
     names = catalog.select("branch_number", F.col("academic_program_name").alias("listed_name"))
     has_view = F.col("point_count").isNotNull()
-    return (
-        requests.drop("requested_at")
-        .distinct()
-        .join(names, "branch_number", "left")
-        .withColumn("academic_program_name", F.when(fault.isNull(), F.col("listed_name")))
-        .join(views, list(VIEW), "left")
-        .select(
-            "request_id",
-            F.coalesce(fault, F.when(has_view, "ok"), F.lit("no_data")).alias("status"),
-            *_ASK,
-            *views.drop(*VIEW).columns,
-            F.when(has_view, F.col("rank_number") + BAND_ABOVE).alias("band_high"),
-        )
+    named = requests.drop("requested_at").distinct().join(names, "branch_number", "left")
+    program = F.when(fault.isNull(), F.col("listed_name"))
+    checked = named.withColumn("academic_program_name", program)
+    return lookup_join(checked, views, VIEW, "left").select(
+        "request_id",
+        F.coalesce(fault, F.when(has_view, "ok"), F.lit("no_data")).alias("status"),
+        *_ASK,
+        *views.drop(*VIEW).columns,
+        F.when(has_view, F.col("rank_number") + BAND_ABOVE).alias("band_high"),
     )
 
 
@@ -76,16 +73,13 @@ def reach(requests: DataFrame, points: DataFrame, year: int) -> DataFrame:
         .agg(F.count("cutoff").alias("reachable_count"), F.min(best).alias("best"))
     )
     swept = running_aggregates(line, VIEW, "position", {"reachable_count": F.sum, "best": F.min})
-    return (
-        placed.join(swept, [*VIEW, "position"], "left")
-        .join(colleges.groupBy(*VIEW).count(), list(VIEW), "left")
-        .select(
-            "request_id",
-            F.zeroifnull("count").alias("college_count"),
-            "reachable_count",
-            F.col("best.college_name").alias("best_college_name"),
-            F.col("best.cutoff").alias("best_cutoff"),
-        )
+    answered = placed.join(swept, [*VIEW, "position"], "left")
+    return lookup_join(answered, colleges.groupBy(*VIEW).count(), VIEW, "left").select(
+        "request_id",
+        F.zeroifnull("count").alias("college_count"),
+        "reachable_count",
+        F.col("best.college_name").alias("best_college_name"),
+        F.col("best.cutoff").alias("best_cutoff"),
     )
 
 
@@ -103,14 +97,15 @@ def nearest_colleges(requests: DataFrame, points: DataFrame, count: int = 5) ->
         .select(*_ASK, "college_name", "nearest.*")
     )
     answers = top_per_group(per_college, _ASK, ["distance", "college_name"], count)
-    return requests.join(answers, list(_ASK)).select(
+    return lookup_join(requests, answers, _ASK).select(
         "request_id", "place", "college_name", "year", "closing_rank", "distance"
     )
 
 
 def hourly_demand(requests: DataFrame) -> DataFrame:
     """Per UTC hour and college type, the number of (distinct) requests and their mean rank."""
-    seconds, kind, rank = F.unix_seconds("requested_at"), F.col("college_type"), F.col("rank_number")
+    seconds = F.unix_seconds("requested_at")
+    kind, rank = F.col("college_type"), F.col("rank_number")
     return requests.groupBy(
         F.timestamp_seconds(seconds - F.pmod(seconds, 3600)).alias("hour_start"),
         F.when(kind.isin(*COLLEGE_TYPES), kind).otherwise("OTHER").alias("college_type"),

@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rankcast.functions.colleges import college_type, college_types
+from rankcast.functions.joins import lookup_join
 from rankcast.functions.ranks import whole_rank
 from rankcast.operators.ordered import number_rows
 from rankcast.schemas import OFFERING, RANKS
@@ -39,7 +40,7 @@ def final_points(history: DataFrame) -> DataFrame:
 
 
 def view_points(history: DataFrame) -> DataFrame:
-    """The points of every view. A college that is listed under two types is in the views of both."""
+    """The points of every view. A college that has two types is in the views of both."""
     return final_points(history).withColumn("college_type", F.explode(college_types()))
 
 
@@ -50,7 +51,7 @@ def trend_view(history: DataFrame, kind: str, program: str, rank: int) -> DataFr
     best_cutoff = points.agg(F.min("closing_rank")).first()[0]
     marks = points.groupBy("college_name").agg(_nearest_point(rank), _last_point())
     point = F.struct(*_POINT)
-    return points.join(marks, "college_name", "left").select(
+    return lookup_join(points, marks, ["college_name"], "left").select(
         *OFFERING,
         *_POINT,
         point.eqNullSafe(F.col("nearest")).alias("is_nearest"),

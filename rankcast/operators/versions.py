@@ -11,6 +11,7 @@ from operator import and_, or_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from rankcast.functions.joins import lookup_join
 from rankcast.operators.snapshots import LOAD_ORDER
 from rankcast.schemas import CUTOFF_KEY, CUTOFF_VALUES, CUTOFFS, PERIOD, RANKS
 from rankcast.sources.scratch import materialize
@@ -77,11 +78,8 @@ def revisions(old: DataFrame, new: DataFrame) -> DataFrame:
         .when(~_same_ranks(), "changed")
     )
     ranks = [F.col(side)[name].alias(f"{side}_{name}") for side in ("old", "new") for name in RANKS]
-    return (
-        both.where(change.isNotNull())
-        .join(shared_lists, published_list, "left_semi")
-        .select(*CUTOFF_KEY, change.alias("change"), *ranks)
-    )
+    compared = lookup_join(both, shared_lists, published_list, "left_semi")
+    return compared.where(change.isNotNull()).select(*CUTOFF_KEY, change.alias("change"), *ranks)
 
 
 def _side_by_side(old: DataFrame, new: DataFrame) -> DataFrame:

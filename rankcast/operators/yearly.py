@@ -25,7 +25,7 @@ def yearly_means(rankings: DataFrame, cohort: Cohort = Cohort()) -> DataFrame:
 def corrected_yearly_means(
     rankings: DataFrame, colleges: DataFrame, cohort: Cohort = Cohort()
 ) -> DataFrame:
-    """Yearly figures in which a correction replaces the row it corrects, with the college's name."""
+    """Yearly figures in which a correction replaces the row it corrects, with the college name."""
     figures = {
         "value_count": F.count("closing_rank"),
         "avg_closing_rank": F.avg("closing_rank"),

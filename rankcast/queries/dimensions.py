@@ -29,8 +29,9 @@ def dimension_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
         add_new_names(transaction, cutoffs)
 
     after = read_star(warehouse)
-    colleges = member_usage(before.colleges, after.colleges, cutoffs.select("institute"))
-    programs = member_usage(before.programs, after.programs, cutoffs.select("academic_program_name"))
+    institutes, subjects = cutoffs.select("institute"), cutoffs.select("academic_program_name")
+    colleges = member_usage(before.colleges, after.colleges, institutes)
+    programs = member_usage(before.programs, after.programs, subjects)
     return colleges.select(F.lit("college").alias("dimension"), "*").unionByName(
         programs.select(F.lit("program").alias("dimension"), "*")
     )

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from rankcast.operators import leak_free
 from rankcast.operators.history import RoundLookup, build_history, history_changes
+from rankcast.operators.name_variants import merge_spellings
 from rankcast.operators.segments import series_features
 from rankcast.operators.yearly import yearly_means
 from rankcast.plans.end_to_end import ForecastRun
@@ -33,6 +34,11 @@ def history_features_first_row(spark: SparkSession, data_dir: str) -> DataFrame:
     return build_history(inputs.star(spark, data_dir), lookup=RoundLookup.FIRST_ROW)
 
 
+def history_across_spellings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The history in which a respelled college keeps its past, under its first name."""
+    return build_history(merge_spellings(inputs.star(spark, data_dir)))
+
+
 def snapshots_to_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Go from round files through the flat table and the star schema to the exported history."""
     job = ForecastRun(inputs.new_warehouse(spark), inputs.snapshot_tree(spark, data_dir))

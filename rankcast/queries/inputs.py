@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from rankcast.operators import snapshots
 from rankcast.operators.history import build_history, final_cutoffs
+from rankcast.operators.records import stored_records
 from rankcast.operators.star import Star
 from rankcast.sources.file_tree import write_files
 from rankcast.sources.scratch import new_workspace
@@ -33,15 +34,15 @@ def finals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def snapshot_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    return spread(read_input(spark, data_dir, "snapshot_files"), "path")
+    return read_input(spark, data_dir, "snapshot_files")
 
 
 def checked_records(spark: SparkSession, data_dir: str) -> DataFrame:
-    return snapshots.check_records(snapshots.file_records(snapshot_files(spark, data_dir)))
+    return snapshots.check_records(stored_records(snapshot_files(spark, data_dir)))
 
 
 def snapshot_tree(spark: SparkSession, data_dir: str) -> str:
     """Unpack the stored files into a folder tree and return its root."""
     root = new_workspace(spark, "tree")
-    write_files(snapshot_files(spark, data_dir), root)
+    write_files(spread(snapshot_files(spark, data_dir), "path"), root)
     return root

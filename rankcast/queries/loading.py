@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rankcast.operators import snapshots, versions
+from rankcast.operators.records import stored_records
 from rankcast.plans import load
 from rankcast.plans.load import AUDIT, CURRENT_CUTOFFS, FLAT_TABLE, LoadMode
 from rankcast.queries import inputs
@@ -57,7 +58,7 @@ def snapshot_ingest_resume(spark: SparkSession, data_dir: str) -> DataFrame:
     first = load.load_files(warehouse, files.where(F.col("modified_at") < FIRST_RUN_AT))
     never_committed = warehouse.begin()
     remaining = load.not_yet_loaded(never_committed, files)
-    load.write_load(never_committed, snapshots.file_records(remaining))
+    load.write_load(never_committed, stored_records(remaining))
     load.load_files(warehouse, files)
 
     in_first_run = (F.col("load_no") == first.load_no).alias("in_first_run")
@@ -72,12 +73,12 @@ def snapshot_ingest_resume(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def snapshot_discovery(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which files would be loaded, for which year and round, and why the others are ignored."""
-    return snapshots.discover(read_input(spark, data_dir, "snapshot_files"))
+    return snapshots.discover(inputs.snapshot_files(spark, data_dir))
 
 
 def snapshot_header_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     """The columns that each file's header declares, flagged where they differ from the layout."""
-    return snapshots.header_schema(read_input(spark, data_dir, "snapshot_files"))
+    return snapshots.header_schema(inputs.snapshot_files(spark, data_dir))
 
 
 def ingest_audit(spark: SparkSession, data_dir: str) -> DataFrame:

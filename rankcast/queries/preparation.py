@@ -21,6 +21,11 @@ from rankcast.schemas import HISTORY_KEY
 from rankcast.settings import Split
 from rankcast.sources.scratch import materialize, new_workspace
 
+DECODED_NAMES = {
+    "college_name": "decoded_college_name",
+    "academic_program_name": "decoded_program_name",
+}
+
 
 def history_preprocess(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fill, encode and standardise the exported history."""
@@ -57,11 +62,15 @@ def holdout_preprocess(spark: SparkSession, data_dir: str) -> DataFrame:
     fitted = forecast.fit_preprocessor(training, new_workspace(spark, "preprocessor"))
 
     rows = fitted.apply(history.where(F.col("year") == split.test_year))
-    decoded = {"college_name": "decoded_college_name", "academic_program_name": "decoded_program_name"}
-    for name, output in decoded.items():
+    for name, output in DECODED_NAMES.items():
         rows = fitted.encoder.decode(rows, name, output)
-    restored = whole_rank(fitted.scaler.restore(F.col(matrix.LABEL))).alias("restored_closing_rank")
-    return rows.select(*HISTORY_KEY, *Z_COLUMNS, *SLOT_COLUMNS.values(), *decoded.values(), restored)
+    return rows.select(
+        *HISTORY_KEY,
+        *Z_COLUMNS,
+        *SLOT_COLUMNS.values(),
+        *DECODED_NAMES.values(),
+        whole_rank(fitted.scaler.restore(F.col(matrix.LABEL))).alias("restored_closing_rank"),
+    )
 
 
 def future_rows(spark: SparkSession, data_dir: str) -> DataFrame:

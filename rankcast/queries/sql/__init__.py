@@ -11,4 +11,5 @@ from string import Template
 def statement(name: str) -> str:
     """The self-contained text of ``<name>.sql``."""
     template = Template(files(__package__).joinpath(f"{name}.sql").read_text(encoding="utf-8"))
-    return template.substitute({part: f"(\n{statement(part)})" for part in template.get_identifiers()})
+    parts = {part: f"(\n{statement(part)})" for part in template.get_identifiers()}
+    return template.substitute(parts)

@@ -8,7 +8,8 @@ sides AS (
            [prev_year_closing_rank, delta_closing_rank_1yr, delta_closing_rank_2yr_avg,
             is_final_round, round_relative_rank_diff, closing_rank_percent_change_from_round1,
             mean_closing_rank_last_2yrs, weighted_moving_avg] AS features,
-           (college_name, academic_program_name, year, round, opening_rank, closing_rank) AS identity
+           (college_name, academic_program_name, year, round, opening_rank, closing_rank)
+               AS identity
     FROM (SELECT *, 'old' AS side FROM stored UNION ALL SELECT *, 'new' FROM $history_features)
 )
 SELECT fresh.* EXCLUDE (side, features, identity),

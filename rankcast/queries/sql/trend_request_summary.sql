@@ -1,5 +1,7 @@
 WITH views AS (
-    SELECT college_type, branch_number, count(DISTINCT college_name) AS colleges, count(*) AS points,
+    SELECT college_type, branch_number,
+           count(DISTINCT college_name) AS colleges,
+           count(*) AS points,
            array_to_string(list_sort(list(DISTINCT year)), ',') AS listed_years,
            min(closing_rank) AS best
     FROM $trend_points

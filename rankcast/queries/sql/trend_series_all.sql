@@ -1,6 +1,7 @@
 SELECT college_name, academic_program_name, college_type,
        count(*)::INT AS point_count,
-       string_agg(concat(year, ':', round_even(closing_rank, 0)::BIGINT), ',' ORDER BY age) AS series,
+       string_agg(concat(year, ':', round_even(closing_rank, 0)::BIGINT), ',' ORDER BY age)
+           AS series,
        max(year) AS last_year,
        last(closing_rank ORDER BY age) AS last_closing_rank,
        first(year ORDER BY abs(closing_rank - 20000), age) FILTER (closing_rank IS NOT NULL)

@@ -15,7 +15,7 @@ _LOOKAHEAD_BYTES = 2**16
 
 
 def save_files(root: str, batches: Batches) -> Batches:
-    """Make each file appear in one step, so that no watcher sees a part and a retry does no harm."""
+    """Make each file appear in one step, so that no watcher sees a part and a retry is safe."""
     store, folder = _connect(root)
     for batch in batches:
         for file in batch.to_pylist():
@@ -40,13 +40,13 @@ def read_ranges(root: str, strict: bool, batches: Batches) -> Batches:
         for position, wanted in enumerate(batch.select(["path", "start", "end"]).to_pylist()):
             try:
                 with store.open_input_file(f"{folder}/{wanted['path']}") as file:
-                    start, end = _line_start(file, wanted["start"]), _line_start(file, wanted["end"])
-                    content = file.read_at(end - start, start)
+                    start, end = (_line_start(file, wanted[edge]) for edge in ("start", "end"))
+                    lines = file.read_at(end - start, start)
             except OSError:
                 if strict:
                     raise
-                content = None
-            yield batch.slice(position, 1).append_column("content", pa.array([content], pa.binary()))
+                lines = None
+            yield batch.slice(position, 1).append_column("content", pa.array([lines], pa.binary()))
 
 
 def _connect(uri: str) -> tuple[FileSystem, str]:

@@ -1,10 +1,13 @@
 """Intermediate results, kept in the cluster's shared folder so that they outlive any executor."""
 
+import logging
 import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+logger = logging.getLogger(__name__)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``.
@@ -24,7 +27,9 @@ def shared_folder(spark: SparkSession) -> str:
 
 def new_workspace(spark: SparkSession, purpose: str) -> str:
     """An unused location in the shared folder."""
-    return f"{shared_folder(spark).rstrip('/')}/rankcast-{purpose}-{uuid.uuid4().hex}"
+    location = f"{shared_folder(spark).rstrip('/')}/rankcast-{purpose}-{uuid.uuid4().hex}"
+    logger.info("%s goes to %s", purpose, location)
+    return location
 
 
 def materialize(rows: DataFrame) -> DataFrame:

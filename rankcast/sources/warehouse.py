@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from rankcast.functions.joins import join_null_safe
+from rankcast.functions.joins import lookup_join
 from rankcast.sources.filesystem import Location
 from rankcast.sources.tables import small_table
 
@@ -82,8 +82,9 @@ class Transaction:
             self.commit()
 
     def read(self, table: Table, like: DataFrame | None = None) -> DataFrame:
-        """The table with this transaction's changes, or just its partitions with rows ``like`` these."""
-        return self._scan(table, self._stored(table) if like is None else self._holding(table, like))
+        """The table with this transaction's changes, or only the partitions of rows ``like``."""
+        folders = self._stored(table) if like is None else self._holding(table, like)
+        return self._scan(table, folders)
 
     def append(self, table: Table, rows: DataFrame) -> None:
         """Add rows without touching the stored ones."""
@@ -106,7 +107,7 @@ class Transaction:
         ``changed`` holds key columns only. A key without new rows disappears from the table.
         """
         outdated = self._holding(table, changed)
-        kept = join_null_safe(self._scan(table, outdated), changed, changed.columns, "left_anti")
+        kept = lookup_join(self._scan(table, outdated), changed, changed.columns, "left_anti")
         self._swap(table, outdated, self._write(table, kept.unionByName(rows.to(table.schema))))
 
     def compact(self, table: Table, max_folders: int = 16) -> None:
@@ -117,6 +118,13 @@ class Transaction:
         if scattered:
             self._swap(table, scattered, self._write(table, self._scan(table, scattered)))
 
+    def unused_folders(self, table: Table) -> list[str]:
+        """The table's folders that were replaced or never published, for a retention job."""
+        base = f"{self._location}/{table.name}"
+        in_use = {folder.partition("/")[0] for folder in self._stored(table)}
+        written = Location(self._spark, base).child_names()
+        return [f"{base}/{name}" for name in written if name not in in_use]
+
     def commit(self) -> None:
         """Publish all changes. Raises ``FileExistsError`` if another job committed meanwhile."""
         layout = {"buckets": self._buckets, "schemas": self._schemas, "folders": self._folders}
@@ -162,7 +170,8 @@ class Transaction:
             return small_table(self._spark, [], table.schema)
         base = f"{self._location}/{table.name}"
         reader = self._spark.read.schema(table.schema).option("basePath", base)
-        return reader.parquet(*[f"{base}/{folder}" for folder in folders]).select(table.schema.names)
+        paths = [f"{base}/{folder}" for folder in folders]
+        return reader.parquet(*paths).select(*table.schema.names)
 
     def _write(self, table: Table, rows: DataFrame) -> list[str]:
         base = f"{self._location}/{table.name}"

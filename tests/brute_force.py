@@ -7,6 +7,7 @@ import re
 from dataclasses import dataclass
 from datetime import datetime
 from html.parser import HTMLParser
+from operator import itemgetter
 
 import pyarrow.parquet as pq
 
@@ -64,7 +65,7 @@ def text_records(text: str, source: str | int, saved_at: datetime, period: tuple
 
 def snapshot_texts(data_dir: str) -> list[tuple[str, str, datetime, tuple[int, int]]]:
     """The text, path, time and period of each snapshot file, in load order."""
-    files = sorted(table_rows(data_dir, "snapshot_files"), key=lambda f: (f["modified_at"], f["path"]))
+    files = sorted(table_rows(data_dir, "snapshot_files"), key=itemgetter("modified_at", "path"))
     pattern = re.compile(r"(\d{4})/(?i:round)(\d{1,9})(?!\d)[^/]*\.psv", re.ASCII)
     return [
         (f["content"].decode(errors="replace"), f["path"], f["modified_at"], (int(m[1]), int(m[2])))
@@ -122,7 +123,7 @@ class _FirstTable(HTMLParser):
 
 def scraped_pages(data_dir: str) -> list[dict]:
     """The pages in fetch order, each with its ``status``, ``grid`` and ``text``."""
-    pages = sorted(table_rows(data_dir, "portal_pages"), key=lambda p: (p["fetched_at"], p["page_id"]))
+    pages = sorted(table_rows(data_dir, "portal_pages"), key=itemgetter("fetched_at", "page_id"))
     for page in pages:
         is_web = (page["url"] or "").startswith(("http:", "https:"))
         parser = _FirstTable()

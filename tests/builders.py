@@ -13,7 +13,7 @@ from tests.messy_data import HEADER
 FINALS = schemas.schema(schemas.NAMES, year=schemas.INT, final_cutoff=schemas.DOUBLE)
 
 
-def fact(year: int, round_number: int, cutoff: float | None, quota="AI", college=1, program=1) -> tuple:
+def fact(year: int, round_number: int, cutoff, quota="AI", college=1, program=1) -> tuple:
     """An open, gender-neutral fact without its id."""
     return college, program, quota, "OPEN", "Gender-Neutral", 1.0, cutoff, year, round_number
 
@@ -27,7 +27,9 @@ def dimension(spark: SparkSession, *names: str) -> DataFrame:
     return small_table(spark, enumerate(names, start=1), schemas.DIMENSION)
 
 
-def star(spark: SparkSession, facts: Sequence[tuple], colleges=("Hill College", "Vale College")) -> Star:
+def star(
+    spark: SparkSession, facts: Sequence[tuple], colleges=("Hill College", "Vale College")
+) -> Star:
     return Star(rankings(spark, facts), dimension(spark, *colleges), dimension(spark, "Civil"))
 
 

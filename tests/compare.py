@@ -6,6 +6,7 @@ from datetime import datetime
 from pathlib import Path
 
 import duckdb
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
@@ -48,6 +49,16 @@ def assert_same_rows(actual: Rows, expected: Rows, tolerance: float = 1e-9) -> N
         assert all(matches), f"\n     got {got}\nexpected {wanted}"
 
 
+def read_export(folder: Path) -> pd.DataFrame:
+    """A folder of CSV files in the order of their names."""
+    return pd.concat(map(pd.read_csv, sorted(folder.glob("*.csv"))), ignore_index=True)
+
+
+def spearman(rows: pd.DataFrame, first: str, second: str) -> float:
+    """The rank correlation of two columns over the rows that have both."""
+    return rows[[first, second]].corr(method="spearman").iloc[0, 1]
+
+
 def _without_zone(value: object) -> object:
     return value.replace(tzinfo=None) if isinstance(value, datetime) else value
 

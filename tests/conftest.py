@@ -1,12 +1,13 @@
 """The session and the data that the tests share."""
 
 import os
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from contextlib import ExitStack
 
 import pytest
 from pyspark.sql import SparkSession
 
-from rankcast.session import build_session
+from rankcast.session import build_session, temporary_settings
 from rankcast.sources.warehouse import Warehouse
 from tests import messy_data
 
@@ -56,14 +57,18 @@ def warehouse(spark: SparkSession, tmp_path) -> Warehouse:
 
 
 @pytest.fixture
-def as_if_large(spark: SparkSession) -> Iterator[None]:
+def configure(spark: SparkSession) -> Iterator[Callable[[dict], None]]:
+    """Changes session settings for one test."""
+    with ExitStack() as changes:
+        yield lambda settings: changes.enter_context(temporary_settings(spark, settings))
+
+
+@pytest.fixture
+def as_if_large(configure: Callable[[dict], None]) -> None:
     """Plan as for large tables: nothing is small enough to broadcast or to share a partition."""
-    settings = {
-        "spark.sql.autoBroadcastJoinThreshold": "-1",
-        "spark.sql.adaptive.coalescePartitions.enabled": "false",
-    }
-    for name, value in settings.items():
-        spark.conf.set(name, value)
-    yield
-    for name in settings:
-        spark.conf.unset(name)
+    configure(
+        {
+            "spark.sql.autoBroadcastJoinThreshold": -1,
+            "spark.sql.adaptive.coalescePartitions.enabled": False,
+        }
+    )

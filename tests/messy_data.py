@@ -37,6 +37,15 @@ SEGMENTS = [
     ("HS", "OPEN", "Gender-Neutral"),
     ("ai", "", "Women-only"),
 ]
+INSTITUTES = [*COLLEGES[:2], "New", ""]
+
+# The last college id and the last two program ids are in no dimension.
+COLLEGE_IDS = range(1, len(COLLEGES) + 2)
+PROGRAM_IDS = (1, 2, 3, 4, 5, 8, 9)
+
+HEADERS = [HEADER, "\N{BOM}" + HEADER, '"Inst.#X"#Seat-Type# Op. RANK#####Z', ""]
+ODD_RANKS = ["", *"+812 81.2E1 .5 7. 812P 812D 1,812 NaN 1e999 1_0 ٣ Gender-Neutral".split()]
+
 _START = datetime(2023, 6, 28, 22, 45, tzinfo=UTC)
 
 
@@ -46,8 +55,8 @@ def write_tables(folder: Path, seed: int = 7) -> None:
     tables = {
         "colleges": enumerate(COLLEGES, start=1),
         "academic_programs": enumerate(PROGRAMS, start=1),
-        "rankings": _with_ids(random, _facts(random, range(1, len(COLLEGES) + 2), (1, 2, 3, 4, 5, 8, 9))),
-        "cutoffs": _with_ids(random, _facts(random, [*COLLEGES[:2], "New", ""], ["Civil", "Mining"])),
+        "rankings": _with_ids(random, _facts(random, COLLEGE_IDS, PROGRAM_IDS)),
+        "cutoffs": _with_ids(random, _facts(random, INSTITUTES, ["Civil", "Mining"])),
         "snapshot_files": _files(random),
         "portal_pages": _pages(random),
         "trend_requests": _with_copies(random, _trend_requests(random)),
@@ -93,10 +102,9 @@ def _with_copies(random: Random, rows: Iterator[tuple]) -> list[tuple]:
 
 def _record(random: Random) -> list[str]:
     def rank() -> str:
-        odd = ["", "+812", "81.2E1", ".5", "7.", "812P", "812D", "1,812", "NaN", "1e999", "1_0", "٣"]
-        return random.choice([*[str(random.randint(1, 8) * 2_500)] * 40, *odd, "Gender-Neutral"])
+        return random.choice([str(random.randint(1, 8) * 2_500)] * 40 + ODD_RANKS)
 
-    college = random.choice([*COLLEGES[:2], "New", "", COLLEGES[10], COLLEGES[12]])
+    college = random.choice([*INSTITUTES, COLLEGES[10], COLLEGES[12]])
     program = random.choice(["Civil", "Civil", "Mining", "Optics & <Light>", "C# Craft"])
     return [college, program, *random.choice(SEGMENTS), rank(), rank()]
 
@@ -106,7 +114,8 @@ def _line(random: Random) -> str:
     at = random.randrange(len(fields))
     damage = ['"{}"', '"{}#\n""x"""', '"{}"tail"', ' "{}"', "\t{}\xa0", '{}"', "{}#extra", "{}\0"]
     fields[at] = random.choice(["{}"] * 12 + damage).format(fields[at])
-    return random.choice(["#".join(fields)] * 15 + ["", " ", "######", HEADER, "#".join(fields[:6])])
+    unusable = ["", " ", "######", HEADER, "#".join(fields[:6])]
+    return random.choice(["#".join(fields)] * 15 + unusable)
 
 
 def _files(random: Random) -> Iterator[tuple]:
@@ -115,8 +124,7 @@ def _files(random: Random) -> Iterator[tuple]:
     paths += ["round1.psv", "20245/round1.psv", "2024/a=b/round1.psv", "2024/round1.PSV"]
     paths += ["2024/round_1.psv", "2024/round1234567890.psv", "٢٠٢٤/round1.psv", "0999/round0.psv"]
     for path in paths:
-        header = random.choice([HEADER, "\N{BOM}" + HEADER, '"Inst.#X"#Seat-Type# Op. RANK#####Z', ""])
-        lines = [header, *[_line(random) for _ in range(40)]]
+        lines = [random.choice(HEADERS), *[_line(random) for _ in range(40)]]
         text = "\n".join(lines) + random.choice(["\n", "", "\n\n", '\n"never#closed\nx#y\n'])
         content = text.replace("\n", random.choice(["\n", "\r\n", "\r"])).encode()
         saved_at = _START + timedelta(days=random.choice([-400, 0, 0, 30]))
@@ -136,7 +144,8 @@ def _pages(random: Random) -> Iterator[tuple]:
         html = f"<p>{page_id}<table><tr>{'<tr>'.join(cells)}</table>"
         url = random.choice([*urls * 4, None, "file:///a", "HTTP://ranks.example/a"])
         fetched_at = _START + timedelta(hours=random.randint(0, 3))
-        yield page_id, url, 2024, random.randint(1, 2), fetched_at, random.choice([html] * 14 + broken)
+        round_number = random.randint(1, 2)
+        yield page_id, url, 2024, round_number, fetched_at, random.choice([html] * 14 + broken)
     yield 70, "https://ranks.example/down", 2024, 1, _START, None
 
 

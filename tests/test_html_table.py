@@ -78,13 +78,14 @@ def test_a_rendered_grid_comes_back_unchanged(grid, with_end_tags):
     def element(tag: str, content: str) -> str:
         return f"<{tag}> {content}\n" + f"</{tag}>" * with_end_tags
 
-    rows = ["".join(element("th" if th else "td", escape(text)) for th, text in row) for row in grid]
+    cells = [[element("th" if th else "td", escape(text)) for th, text in row] for row in grid]
+    rows = ["".join(row) for row in cells]
     assert first_table(element("table", "".join(element("tr", row) for row in rows))) == grid
 
 
-PIECES = "<table> </table> <tr> </tr> <td> </td> <thead> </tbody> <caption> <!-- <script> < > \" &# x"
+PIECES = '<table> </table> <tr> </tr> <td> </td> <thead> </tbody> <caption> <!-- <script> < > " &#'
 
 
-@given(st.lists(st.sampled_from(PIECES.split())))
+@given(st.lists(st.sampled_from(PIECES.split()) | st.text(max_size=3)))
 def test_no_markup_makes_it_fail(pieces):
     assert first_table("<table>" + "".join(pieces)) is not None

@@ -7,6 +7,7 @@ from itertools import groupby
 import pytest
 from pyspark.sql import functions as F
 
+from rankcast.operators.records import stored_records
 from rankcast.plans import load
 from rankcast.plans.load import AUDIT, CURRENT_CUTOFFS, FLAT_TABLE, QUARANTINE, LoadMode, LoadReport
 from rankcast.queries import inputs, loading, streams
@@ -25,8 +26,9 @@ def stored_rows(data_dir: str) -> list[tuple]:
 
 
 def old_and_new_ranks(data_dir: str) -> list[dict]:
-    sides = [row[1:] for row in stored_rows(data_dir)], [r.values for r in accepted_records(data_dir)]
-    return [{(*row[:5], *row[7:]): row[5:7] for row in side} for side in sides]
+    old = [row[1:] for row in stored_rows(data_dir)]
+    new = [each.values for each in accepted_records(data_dir)]
+    return [{(*row[:5], *row[7:]): row[5:7] for row in side} for side in (old, new)]
 
 
 def cutoffs_of(warehouse) -> list[tuple]:
@@ -46,6 +48,11 @@ def test_large_files_load_like_small_ones(spark, warehouse, messy_dir):
     assert_same_rows(warehouse.read(FLAT_TABLE).drop("id"), expected)
 
 
+def test_large_stored_files_give_the_same_records(spark, messy_dir):
+    files = inputs.snapshot_files(spark, messy_dir)
+    assert_same_rows(stored_records(files, chunk_bytes=2_400), stored_records(files))
+
+
 def test_the_watched_folder_loads_the_same_rows(spark, messy_dir):
     expected = [(r.source, r.number, *r.values) for r in accepted_records(messy_dir)]
     assert_same_rows(streams.stream_snapshot_ingest(spark, messy_dir), expected)

@@ -18,8 +18,13 @@ def usable(fetches: list[dict]) -> list[dict]:
 
 
 def records_of(usable_pages: list[dict]) -> list[Record]:
-    sources = [(p["text"], p["page_id"], p["fetched_at"], (p["year"], p["round"])) for p in usable_pages]
-    return [record for source in sources for record in text_records(*source)]
+    return [
+        record
+        for page in usable_pages
+        for record in text_records(
+            page["text"], page["page_id"], page["fetched_at"], (page["year"], page["round"])
+        )
+    ]
 
 
 def latest_records(data_dir: str) -> list[Record]:

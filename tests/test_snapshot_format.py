@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from rankcast.functions import delimited
 from rankcast.operators import snapshots
-from rankcast.operators.large_files import chunked_records
+from rankcast.operators.records import chunked_records
 from rankcast.schemas import SNAPSHOT_FILES, STRING, schema
 from rankcast.sources.file_tree import list_files, read_files, write_files
 from rankcast.sources.scratch import materialize

@@ -15,21 +15,19 @@ _LOOKAHEAD_BYTES = 2**16
 
 
 def save_files(root: str, batches: Batches) -> Batches:
-    """Make each file appear in one step, so that no watcher sees a part and a retry is safe."""
+    """Save each row as a file. One that is already there stays, so a task can be repeated."""
     store, folder = _connect(root)
     for batch in batches:
         for file in batch.to_pylist():
             if ".." in file["path"].split("/"):
                 raise ValueError(f"path leaves the tree: {file['path']}")
             target = f"{folder}/{file['path']}"
-            parent = target.rpartition("/")[0]
-            draft = f"{parent}/.{uuid.uuid4().hex}.draft"
-            store.create_dir(parent)
-            with store.open_output_stream(draft, compression=None) as stream:
-                stream.write(file["content"])
-            if isinstance(store, LocalFileSystem):
-                os.utime(draft, ns=(file["micros"] * 1000,) * 2)
-            store.move(draft, target)
+            if not store.get_file_info(target).is_file:
+                _create(store, target, file["content"], file["micros"])
+                continue
+            with store.open_input_file(target) as existing:
+                if existing.read() != file["content"]:
+                    raise FileExistsError(f"{target} exists with other content")
         yield batch.select(["path"])
 
 
@@ -57,6 +55,18 @@ def _connect(uri: str) -> tuple[FileSystem, str]:
     return FileSystem.from_uri(f"s3:{rest}" if scheme == "s3a" else uri)
 
 
+def _create(store: FileSystem, target: str, content: bytes, modified_micros: int) -> None:
+    """Make the file appear in one step, so that no watcher sees a part of it."""
+    parent = target.rpartition("/")[0]
+    draft = f"{parent}/.{uuid.uuid4().hex}.draft"
+    store.create_dir(parent)
+    with store.open_output_stream(draft, compression=None) as stream:
+        stream.write(content)
+    if isinstance(store, LocalFileSystem):
+        os.utime(draft, ns=(modified_micros * 1000,) * 2)
+    store.move(draft, target)
+
+
 def _line_start(file: pa.NativeFile, position: int) -> int:
     """The first place, from ``position`` on, where a line begins or the file ends."""
     if position == 0:

@@ -55,7 +55,7 @@ def read_ranges(ranges: DataFrame, root: str, strict: bool = True) -> DataFrame:
 
     Unless ``strict``, a range that can't be read gets null instead of failing the job.
     """
-    base = Location(ranges.sparkSession, root).qualified()
+    base = Location(ranges.sparkSession, root).resolved()
     read = partial(file_tasks.read_ranges, base, strict)
     return ranges.mapInArrow(read, schema(ranges.schema, content=BINARY))
 
@@ -69,7 +69,7 @@ def write_files(files: DataFrame, root: str) -> None:
     folder = Location(files.sparkSession, root)
     folder.make_folder()
     timed = files.select("path", F.unix_micros("modified_at").alias("micros"), "content")
-    timed.mapInArrow(partial(file_tasks.save_files, folder.qualified()), "path string").count()
+    timed.mapInArrow(partial(file_tasks.save_files, folder.resolved()), "path string").count()
 
 
 def _as_files(binary_files: DataFrame, root: str) -> DataFrame:

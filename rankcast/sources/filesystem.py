@@ -19,6 +19,10 @@ class Location:
         """The absolute form with scheme, as Spark's file sources report it."""
         return self._fs.makeQualified(self._path).toString()
 
+    def resolved(self) -> str:
+        """Where an existing file or folder really is, behind any Hadoop mount table."""
+        return self._fs.resolvePath(self._path).toString()
+
     def exists(self) -> bool:
         return self._fs.exists(self._path)
 

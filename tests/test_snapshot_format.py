@@ -5,6 +5,7 @@ from itertools import product
 from random import Random
 
 import pytest
+from pyspark.errors import PythonException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -86,8 +87,16 @@ def test_written_files_read_back_with_path_time_and_content(spark, tmp_path):
     assert_same_rows(read_files(spark, str(tmp_path)).drop("size"), files)
 
 
+def test_writing_again_is_harmless_but_replaces_nothing(spark, tmp_path):
+    for _ in range(2):
+        write_files(as_files(spark, [b"first"]), str(tmp_path))
+    with pytest.raises(PythonException, match="exists with other content"):
+        write_files(as_files(spark, [b"second"]), str(tmp_path))
+    assert (tmp_path / "2024" / "round0.psv").read_bytes() == b"first"
+
+
 def test_no_file_is_written_outside_the_tree(spark, tmp_path):
     files = small_table(spark, [("../escaped.psv", SAVED_AT, b"x")], SNAPSHOT_FILES)
-    with pytest.raises(Exception, match="path leaves the tree"):
+    with pytest.raises(PythonException, match="path leaves the tree"):
         write_files(files, str(tmp_path / "tree"))
     assert not (tmp_path / "escaped.psv").exists()

@@ -5,6 +5,7 @@ import logging
 from collections.abc import Callable, Sequence
 from pkgutil import resolve_name
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from rankcast.functions.colleges import COLLEGE_TYPES
@@ -15,7 +16,7 @@ from rankcast.plans.load import LoadMode, load_folder
 from rankcast.plans.scrape import scrape_to_folder
 from rankcast.plans.trends import save_trend_view
 from rankcast.session import build_session
-from rankcast.settings import Split, Target
+from rankcast.settings import Cohort, HistoryRules, Split, Target
 from rankcast.sources.warehouse import Warehouse
 from rankcast.streaming.intake import watch_snapshots
 from rankcast.streaming.runner import Pace
@@ -24,11 +25,15 @@ _SHOWN_ROWS = 500
 
 
 def main(argv: Sequence[str] | None = None) -> None:
-    """Run one command. Faulty arguments are refused before Spark starts."""
-    arguments = _parser().parse_args(argv)
+    """Run one command. A faulty argument or location ends it with a one-line message."""
+    parser = _parser()
+    arguments = parser.parse_args(argv)
     logging.basicConfig(format="%(levelname)s %(message)s")
     logging.getLogger("rankcast").setLevel(logging.INFO)
-    arguments.command(SparkSession.getActiveSession() or build_session(), arguments)
+    try:
+        arguments.command(SparkSession.getActiveSession() or build_session(), arguments)
+    except (ValueError, AnalysisException) as error:
+        parser.exit(1, f"{parser.prog}: error: {error}\n")
 
 
 def scrape(spark: SparkSession, arguments: argparse.Namespace) -> None:
@@ -50,9 +55,11 @@ def watch(spark: SparkSession, arguments: argparse.Namespace) -> None:
 
 def run(spark: SparkSession, arguments: argparse.Namespace) -> None:
     """Go from snapshot files to the forecast, skipping the stages that are up to date."""
+    cohort = Cohort(arguments.gender, arguments.seat_type, tuple(arguments.quotas))
     job = ForecastRun(
         Warehouse(spark, arguments.warehouse),
         arguments.root,
+        rules=HistoryRules(cohort, arguments.excluded_name or None),
         split=Split(tuple(arguments.train_years), arguments.test_year),
         target=Target(arguments.year, arguments.round),
     )
@@ -74,9 +81,14 @@ def trend(spark: SparkSession, arguments: argparse.Namespace) -> None:
 
 def query(spark: SparkSession, arguments: argparse.Namespace) -> None:
     """Save the result of a ready-made query, such as standings.biggest_movers, as Parquet."""
-    module, _, function = arguments.name.rpartition(".")
-    result = resolve_name(f"rankcast.queries.{module}:{function}")(spark, arguments.data_dir)
-    result.write.parquet(arguments.output)
+    arguments.name(spark, arguments.data_dir).write.parquet(arguments.output)
+
+
+def _named_query(name: str) -> Callable[[SparkSession, str], DataFrame]:
+    try:
+        return resolve_name(f"rankcast.queries.{name}")
+    except (AttributeError, ValueError):
+        raise argparse.ArgumentTypeError(f"no query {name}; expected <module>.<query>") from None
 
 
 def _show(rows: DataFrame) -> None:
@@ -102,6 +114,10 @@ def _parser() -> argparse.ArgumentParser:
 
     options = add(run, "root", "warehouse")
     options.add_argument("--until", choices=STAGES[1:], default=STAGES[-1])
+    options.add_argument("--gender", default=Cohort.gender)
+    options.add_argument("--seat-type", default=Cohort.seat_type)
+    options.add_argument("--quotas", nargs="+", default=Cohort.quotas)
+    options.add_argument("--excluded-name", default=HistoryRules.excluded_name)
     options.add_argument("--train-years", type=int, nargs="+", default=Split.train_years)
     options.add_argument("--test-year", type=int, default=Split.test_year)
     options.add_argument("--year", type=int, default=Target.year)
@@ -113,5 +129,8 @@ def _parser() -> argparse.ArgumentParser:
     options.add_argument("--branch-number", type=int, required=True)
     options.add_argument("--rank", type=int, required=True)
 
-    add(query, "name", "data_dir", "output")
+    options = add(query)
+    options.add_argument("name", type=_named_query)
+    options.add_argument("data_dir")
+    options.add_argument("output")
     return parser

@@ -7,6 +7,9 @@ from pyspark.sql import functions as F
 
 BROADCAST_LIMIT_BYTES = 64 * 2**20
 
+# What a row of a few numbers takes in a broadcast table.
+ROW_BYTES = 64
+
 
 def lookup_join(
     rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner"
@@ -24,7 +27,7 @@ def lookup_join(
 
 def bytes_of(text: str) -> Column:
     """Aggregate: about the size of a table of these texts with a number beside each."""
-    return F.sum(F.zeroifnull(F.octet_length(text)) + 32)
+    return F.sum(F.zeroifnull(F.octet_length(text)) + ROW_BYTES)
 
 
 def broadcast_if_small(rows: DataFrame, measured_bytes: int) -> DataFrame:

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from rankcast.functions.joins import ROW_BYTES, broadcast_if_small
 from rankcast.ml.backtests import typical_past_cutoff
 from rankcast.operators.leak_free import KEY
 from rankcast.operators.ordered import exact_quantiles
@@ -30,7 +31,8 @@ def forecast_intervals(rows: DataFrame, year: int) -> DataFrame:
     if overall is None:
         raise ValueError(f"there are no rows before {year} to learn from")
 
-    per_round = F.broadcast(learned.where(F.col("row_count") >= _MIN_ROUND_ROWS))
+    well_known = learned.where(F.col("row_count") >= _MIN_ROUND_ROWS)
+    per_round = broadcast_if_small(well_known, learned.count() * ROW_BYTES)
     typical = typical_past_cutoff()
     bounds = {name: typical * F.coalesce(name, F.lit(overall[name])) for name in BOUNDS}
     covered = F.col("cutoff").between(F.col("low_rank"), F.col("high_rank")).alias("covered")

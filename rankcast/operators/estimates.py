@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from rankcast.functions.joins import ROW_BYTES, broadcast_if_small
 from rankcast.schemas import OFFERING, OFFERING_IDS, PERIOD
 from rankcast.sources.scratch import materialize
 
@@ -57,11 +58,11 @@ def cutoff_percentiles(finals: DataFrame) -> DataFrame:
     """
     finals = materialize(finals)
     steps = [step / _PERCENTILE_STEPS for step in range(1, _PERCENTILE_STEPS + 1)]
-    ladders = finals.groupBy("year").agg(
-        F.percentile_approx("final_cutoff", steps, _QUANTILE_ACCURACY).alias("ladder")
-    )
+    ladder = F.percentile_approx("final_cutoff", steps, _QUANTILE_ACCURACY).alias("ladder")
+    ladders = materialize(finals.groupBy("year").agg(ladder))
+    ladder_bytes = ladders.count() * (ROW_BYTES + 8 * _PERCENTILE_STEPS)
     climbed = F.size(F.filter("ladder", lambda rung: rung <= F.col("final_cutoff")))
-    return finals.join(F.broadcast(ladders), "year").select(
+    return finals.join(broadcast_if_small(ladders, ladder_bytes), "year").select(
         *OFFERING, "year", "final_cutoff", (climbed * 100.0 / _PERCENTILE_STEPS).alias("percentile")
     )
 

@@ -3,15 +3,14 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from rankcast.functions.joins import lookup_join
+from rankcast.functions.joins import ROW_BYTES, broadcast_if_small, lookup_join
 from rankcast.functions.ranks import in_cohort
 from rankcast.operators.history import is_excluded
 from rankcast.operators.ordered import exact_quantiles
 from rankcast.operators.star import Star, college_names, with_known_program
-from rankcast.schemas import INT, LABELS, OFFERING_IDS, PERIOD, RANKS, SERIES, schema
+from rankcast.schemas import LABELS, OFFERING_IDS, PERIOD, RANKS, SERIES
 from rankcast.settings import Cohort, HistoryRules
 from rankcast.sources.scratch import materialize
-from rankcast.sources.tables import small_table
 
 
 def fault_counts(cutoffs: DataFrame) -> DataFrame:
@@ -88,24 +87,22 @@ def lookup_ambiguity(rankings: DataFrame, cohort: Cohort = Cohort()) -> DataFram
 
 def lifecycles(rankings: DataFrame) -> DataFrame:
     """Per offering, the years it ran, the rounds it missed, and whether it is new or has ended."""
-    # The calendar has one row per year, however large the table is.
-    calendar = dict(rankings.groupBy("year").agg(F.count_distinct("round")).collect())
-    newest_year = max(calendar, default=0)
-    held = small_table(rankings.sparkSession, calendar.items(), schema(year=INT, rounds_held=INT))
+    calendar = materialize(rankings.groupBy("year").agg(F.count_distinct("round").alias("held")))
+    year_count, newest_year = calendar.agg(F.count("*"), F.max("year")).first()
 
     # Consecutive years keep the same distance from their position, which so names their run.
     run = F.col("year") - F.row_number().over(Window.partitionBy(*OFFERING_IDS).orderBy("year"))
     runs = (
         rankings.groupBy(*OFFERING_IDS, "year")
         .agg(F.size(F.collect_set("round")).alias("rounds"))
-        .join(F.broadcast(held), "year")
+        .join(broadcast_if_small(calendar, year_count * ROW_BYTES), "year")
         .withColumn("run", run)
         .groupBy(*OFFERING_IDS, "run")
         .agg(
             F.min("year").alias("first_year"),
             F.max("year").alias("last_year"),
             F.count("*").alias("years"),
-            F.sum(F.col("rounds_held") - F.col("rounds")).alias("missed"),
+            F.sum(F.col("held") - F.col("rounds")).alias("missed"),
         )
     )
     first, last = F.min("first_year"), F.max("last_year")

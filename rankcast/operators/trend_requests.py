@@ -102,20 +102,6 @@ def nearest_colleges(requests: DataFrame, points: DataFrame, count: int = 5) ->
     )
 
 
-def hourly_demand(requests: DataFrame) -> DataFrame:
-    """Per UTC hour and college type, the number of (distinct) requests and their mean rank."""
-    seconds = F.unix_seconds("requested_at")
-    kind, rank = F.col("college_type"), F.col("rank_number")
-    return requests.groupBy(
-        F.timestamp_seconds(seconds - F.pmod(seconds, 3600)).alias("hour_start"),
-        F.when(kind.isin(*COLLEGE_TYPES), kind).otherwise("OTHER").alias("college_type"),
-    ).agg(
-        F.count("*").alias("request_count"),
-        F.count_if("list_branches").alias("list_count"),
-        F.avg(F.when(rank > 0, rank)).alias("mean_rank"),
-    )
-
-
 def _contenders(points: DataFrame, count: int) -> DataFrame:
     """The points that can win: at each cut-off, the earliest of the ``count`` smallest names."""
     earliest = (

@@ -7,10 +7,9 @@ from rankcast.operators.pages import current_snapshots, merge_current_snapshots,
 from rankcast.plans.load import not_yet_loaded, write_listed_files
 from rankcast.schemas import ADDRESS, INT, LONG, PERIOD, PORTAL_PAGES, STRING, TIMESTAMP, schema
 from rankcast.sources.file_tree import watch_files
-from rankcast.sources.scratch import materialize
 from rankcast.sources.tables import spread
 from rankcast.sources.warehouse import Table, Transaction, Warehouse
-from rankcast.streaming.runner import Pace, read_inbox, start_stream
+from rankcast.streaming.runner import Pace, fold_into, read_inbox, start_stream
 
 CURRENT_SNAPSHOTS = Table(
     "current_snapshots",
@@ -43,11 +42,8 @@ def watch_pages(warehouse: Warehouse, inbox: str, pace: Pace = Pace()) -> Stream
     """Keep the latest usable table of every address in ``CURRENT_SNAPSHOTS``."""
 
     def upsert(transaction: Transaction, pages: DataFrame) -> None:
-        fetched = materialize(current_snapshots(scrape(spread(pages, "page_id"))))
-        addresses = fetched.select(*ADDRESS)
-        stored = transaction.read(CURRENT_SNAPSHOTS, like=addresses)
-        parts = stored.join(addresses, list(ADDRESS), "left_semi").unionByName(fetched)
-        transaction.merge(CURRENT_SNAPSHOTS, merge_current_snapshots(parts), changed=addresses)
+        fetched = current_snapshots(scrape(spread(pages, "page_id")))
+        fold_into(transaction, CURRENT_SNAPSHOTS, ADDRESS, fetched, merge_current_snapshots)
 
     pages = read_inbox(warehouse.spark, inbox, PORTAL_PAGES, pace)
     return start_stream(pages, warehouse, CURRENT_SNAPSHOTS.name, upsert, pace)

@@ -27,6 +27,17 @@ def build_session(
     return builder.getOrCreate()
 
 
+def derived_session(spark: SparkSession, settings: Mapping[str, object]) -> SparkSession:
+    """A session like ``spark`` but for ``settings``, for a stream that outlives the call."""
+    derived = spark.newSession()
+    for name, value in spark.conf.getAll.items():
+        if spark.conf.isModifiable(name):
+            derived.conf.set(name, value)
+    for name, value in settings.items():
+        derived.conf.set(name, value)
+    return derived
+
+
 @contextmanager
 def temporary_settings(spark: SparkSession, settings: Mapping[str, object]) -> Iterator[None]:
     """Change settings of a running session, and put them back afterwards."""

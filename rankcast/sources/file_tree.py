@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rankcast.schemas import BINARY, LONG, STRING, TIMESTAMP, schema
+from rankcast.session import derived_session
 from rankcast.sources import file_tasks
 from rankcast.sources.filesystem import Location
 
@@ -25,6 +26,9 @@ _READ_OPTIONS = {
     "fs.file.impl.disable.cache": True,
 }
 
+# Spark counts every file as at least 4 MB, which makes a task of every 32 files, however small.
+PACK_SMALL_FILES = {"spark.sql.files.openCostInBytes": "16k"}
+
 # A file stream normally passes over files that are a week older than the newest one it has seen.
 _ANY_AGE = "36500d"
 
@@ -45,7 +49,10 @@ def list_files(spark: SparkSession, root: str) -> DataFrame:
 
 def watch_files(spark: SparkSession, root: str, max_batch_bytes: int) -> DataFrame:
     """``list_files`` as a stream that names every file once, however late it appears."""
-    reader = spark.readStream.format("binaryFile").schema(_BINARY_FILES)
+    # By default, every file of a batch would be looked up by a task of its own.
+    cores = spark.sparkContext.defaultParallelism
+    settings = {"spark.sql.sources.parallelPartitionDiscovery.parallelism": cores}
+    reader = derived_session(spark, settings).readStream.format("binaryFile").schema(_BINARY_FILES)
     reader.options(**_READ_OPTIONS, maxFileAge=_ANY_AGE, maxBytesPerTrigger=max_batch_bytes)
     return _as_files(reader.load(root), root).drop("content")
 

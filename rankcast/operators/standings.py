@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rankcast.functions.colleges import college_type
+from rankcast.functions.joins import lookup_join
 from rankcast.functions.ranks import percent_change, years_back
 from rankcast.operators.ordered import exact_quantiles, running_aggregates, top_per_group
 from rankcast.schemas import OFFERING, PERIOD
@@ -37,7 +38,8 @@ def leaderboard(finals: DataFrame) -> DataFrame:
     counted = running_aggregates(
         ties.withColumn("through", F.col("tied")), league, "final_cutoff", {"through": F.sum}
     )
-    places = counted.join(ties.groupBy(*league).agg(F.sum("tied").alias("college_count")), league)
+    sizes = ties.groupBy(*league).agg(F.sum("tied").alias("college_count"))
+    places = lookup_join(counted, sizes, league)
     return (
         finals.join(places, [*league, "final_cutoff"], "left")
         .withColumn("place", F.col("through") - F.col("tied") + 1)

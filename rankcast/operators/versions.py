@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from rankcast.functions.joins import lookup_join
 from rankcast.operators.snapshots import LOAD_ORDER
-from rankcast.schemas import CUTOFF_KEY, CUTOFF_VALUES, CUTOFFS, PERIOD, RANKS
+from rankcast.schemas import CUTOFF_KEY, CUTOFF_VALUES, CUTOFFS, PUBLISHED_LIST, RANKS
 from rankcast.sources.scratch import materialize
 
 
@@ -65,10 +65,9 @@ def revisions(old: DataFrame, new: DataFrame) -> DataFrame:
 
     A list is an institute's round. One that a side lacks wasn't republished and says nothing.
     """
-    published_list = ["institute", *PERIOD]
     both = materialize(_side_by_side(old, new))
     shared_lists = (
-        both.groupBy(*published_list)
+        both.groupBy(*PUBLISHED_LIST)
         .agg(F.least(F.count("old"), F.count("new")).alias("rows"))
         .where(F.col("rows") > 0)
     )
@@ -78,7 +77,7 @@ def revisions(old: DataFrame, new: DataFrame) -> DataFrame:
         .when(~_same_ranks(), "changed")
     )
     ranks = [F.col(side)[name].alias(f"{side}_{name}") for side in ("old", "new") for name in RANKS]
-    compared = lookup_join(both, shared_lists, published_list, "left_semi")
+    compared = lookup_join(both, shared_lists, PUBLISHED_LIST, "left_semi")
     return compared.where(change.isNotNull()).select(*CUTOFF_KEY, change.alias("change"), *ranks)
 
 

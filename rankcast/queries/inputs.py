@@ -21,23 +21,28 @@ def new_warehouse(spark: SparkSession, sized_for: DataFrame | None = None) -> Wa
 
 
 def star(spark: SparkSession, data_dir: str) -> Star:
+    """The facts with their two dimensions."""
     names = ("rankings", "colleges", "academic_programs")
     return Star(*[read_input(spark, data_dir, name) for name in names])
 
 
 def history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The feature history, computed whenever it is read."""
     return build_history(star(spark, data_dir))
 
 
 def finals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each offering's final cut-off per year."""
     return final_cutoffs(star(spark, data_dir))
 
 
 def snapshot_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored files, spread over the cores for parsing."""
     return spread(read_input(spark, data_dir, "snapshot_files"), "path")
 
 
 def checked_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every record of the stored files, with its fields or the reason to skip it."""
     return snapshots.check_records(stored_records(snapshot_files(spark, data_dir)))
 
 

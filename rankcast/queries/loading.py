@@ -48,6 +48,14 @@ def snapshot_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     return merged.select(*CUTOFF_VALUES, action, previous.alias("previous_closing_rank"))
 
 
+def snapshot_replace_lists(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Apply republished lists to the current cut-offs, removing those that they withdraw."""
+    warehouse = inputs.new_warehouse(spark)
+    load.import_current_cutoffs(warehouse, read_input(spark, data_dir, "cutoffs"))
+    load.replace_lists(warehouse, inputs.snapshot_files(spark, data_dir))
+    return warehouse.read(CURRENT_CUTOFFS)
+
+
 def snapshot_ingest_resume(spark: SparkSession, data_dir: str) -> DataFrame:
     """A recovery drill: an early load, a load that stops before its commit, and a full one.
 

@@ -32,6 +32,7 @@ RANKING_KEY = (*SERIES, *PERIOD)
 LABELS = ("institute", "academic_program_name", *SEGMENT)
 CUTOFF_KEY = (*LABELS, *PERIOD)
 CUTOFF_VALUES = (*LABELS, *RANKS, *PERIOD)
+PUBLISHED_LIST = ("institute", *PERIOD)
 HISTORY_KEY = (*OFFERING, *PERIOD, *RANKS)
 ADDRESS = ("url", *PERIOD)
 

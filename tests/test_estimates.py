@@ -6,14 +6,13 @@ from pyspark.sql import functions as F
 
 from rankcast.operators.estimates import coverage
 from rankcast.queries import quality, standings
-from tests.compare import assert_same_rows, run_sql, stated_result, tuples
+from tests.compare import assert_same_rows, stated_result, tuples
 
 
 def test_quantiles_are_within_a_percent_of_their_position(spark, medium_dir):
-    sql = """SELECT academic_program_name_id, seat_type, year, list_sort(list(closing_rank))
-             FROM rankings WHERE closing_rank > 0 GROUP BY ALL"""
+    groups = tuples(stated_result(medium_dir, "sorted_cutoffs"))
     estimates = tuples(standings.approx_cutoff_quantiles(spark, medium_dir))
-    for row, (*key, values) in zip(estimates, tuples(run_sql(medium_dir, sql)), strict=True):
+    for row, (*key, values) in zip(estimates, groups, strict=True):
         assert row[:4] == (*key, len(values))
         for q, estimate in zip((0.1, 0.5, 0.9), row[4:], strict=True):
             assert estimate in values
@@ -22,12 +21,9 @@ def test_quantiles_are_within_a_percent_of_their_position(spark, medium_dir):
 
 
 def test_distinct_counts_are_within_five_percent(spark, medium_dir):
-    sql = """SELECT ['round', 'year', NULL, 'all'][grouping(year, round) + 1], year, round,
-                    count(*), count(DISTINCT college_id),
-                    count(DISTINCT (college_id, academic_program_name_id))
-             FROM rankings GROUP BY ROLLUP (year, round)"""
+    counts = tuples(stated_result(medium_dir, "exact_coverage"))
     estimates = tuples(quality.approx_distinct_offerings(spark, medium_dir))
-    for estimate, exact in zip(estimates, tuples(run_sql(medium_dir, sql)), strict=True):
+    for estimate, exact in zip(estimates, counts, strict=True):
         assert estimate[:4] == exact[:4]
         assert all(abs(estimate[n] - exact[n]) <= 0.05 * exact[n] for n in (4, 5))
 

@@ -117,6 +117,15 @@ def test_upserting_again_changes_nothing(spark, warehouse, messy_dir):
     assert_same_rows(warehouse.read(CURRENT_CUTOFFS), once)
 
 
+def test_a_republished_list_replaces_only_its_own_cutoffs(spark, messy_dir):
+    old, new = old_and_new_ranks(messy_dir)
+    republished = {(key[0], *key[5:]) for key in new}
+    kept = {key: ranks for key, ranks in old.items() if (key[0], *key[5:]) not in republished}
+    assert kept and old.keys() - kept.keys() - new.keys()
+    expected = [(*key[:5], *ranks, *key[5:]) for key, ranks in (kept | new).items()]
+    assert_same_rows(loading.snapshot_replace_lists(spark, messy_dir), expected)
+
+
 def test_revisions(spark, data_dir):
     old, new = old_and_new_ranks(data_dir)
     old_lists, new_lists = ({(key[0], *key[5:]) for key in side} for side in (old, new))

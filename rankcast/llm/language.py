@@ -153,10 +153,10 @@ def _letter_words(texts: pa.Array) -> Words:
 
 
 def _features(words: pa.Array, order: int) -> tuple[np.ndarray, np.ndarray]:
-    """The word and the hash of each feature. N-grams include a space on both sides of a word."""
+    """The word and the hash of each feature. A longer n-gram may hold the space beside a word."""
     if order == _WHOLE_WORD:
         return np.arange(len(words)), hash_each(words).view(np.int64)
-    padded = framed(words, b" ", b" ")
+    padded = framed(words, b" ", b" ") if order > 1 else words
     text = arrays.byte_rows(padded)[0].tobytes().decode()
     points = np.frombuffer(text.encode("utf-32-le"), "<u4").astype(np.uint64)
     offsets = arrays.offsets_of(pc.utf8_length(padded.view(pa.string())).to_numpy())

@@ -30,13 +30,17 @@ _ALTERNATIVES = pa.list_(pa.struct({"score": pa.float64(), "edits": pa.list_(_ED
 _BYTE_PENALTY = 10.0
 
 
+def default_model_file() -> str:
+    return os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+
+
 def load_vocabulary(model_file: str | None = None) -> Vocabulary:
     """Read a SentencePiece model with byte fallback; by default the one in ``TOKENIZER_DIR``.
 
     A unigram model's scores are log probabilities and are used as they are. A BPE model holds only
     whole-number merge ranks; its pieces get the probability that Zipf's law gives their rank.
     """
-    model_file = model_file or os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    model_file = model_file or default_model_file()
     model = sentencepiece.SentencePieceProcessor(model_file=model_file)
     ids = range(len(model))
     special = model.is_byte, model.is_control, model.is_unknown, model.is_unused

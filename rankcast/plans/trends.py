@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 from rankcast.functions.colleges import COLLEGE_TYPES
 from rankcast.operators.trends import catalog, trend_view
 from rankcast.plans.history import read_history
+from rankcast.schemas import HISTORY_KEY
+from rankcast.sources.scratch import stage
 from rankcast.sources.tables import publish
 
 logger = logging.getLogger(__name__)
@@ -27,7 +29,8 @@ def save_trend_view(
     if college_type not in COLLEGE_TYPES:
         raise ValueError(f"the college type must be one of {COLLEGE_TYPES}, not {college_type!r}")
 
-    history = read_history(spark, history_location)
+    history = read_history(spark, history_location).select(*HISTORY_KEY, "is_final_round")
+    history = stage(history, "history")
     listed = catalog(history).where(F.col("branch_number") == branch_number).first()
     if listed is None:
         raise ValueError(f"no program has the branch number {branch_number}")

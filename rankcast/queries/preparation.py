@@ -13,13 +13,14 @@ from rankcast.ml.preprocess import (
     Preprocessor,
     PreviousYearFill,
     Scaler,
+    offering_totals,
 )
 from rankcast.plans import forecast
 from rankcast.plans.history import export_history
 from rankcast.queries import inputs
 from rankcast.schemas import HISTORY_KEY
 from rankcast.settings import Split
-from rankcast.sources.scratch import materialize, new_workspace
+from rankcast.sources.scratch import new_workspace, stage
 
 DECODED_NAMES = {
     "college_name": "decoded_college_name",
@@ -42,14 +43,14 @@ def model_matrix_build(spark: SparkSession, data_dir: str) -> DataFrame:
 def category_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The indicator columns of the saved encoder, to trace model inputs back to names."""
     location = new_workspace(spark, "encoder")
-    NameEncoder.fit(inputs.history(spark, data_dir)).save(location)
+    NameEncoder.fit(offering_totals(inputs.history(spark, data_dir))).save(location)
     return NameEncoder.load(spark, location).describe()
 
 
 def scaler_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
     """The mean and scale with which the saved scaler turns each measure into z-scores and back."""
-    history = materialize(inputs.history(spark, data_dir))
-    filled = PreviousYearFill.fit(history).apply(history)
+    history = stage(inputs.history(spark, data_dir), "history")
+    filled = PreviousYearFill.fit(offering_totals(history)).apply(history)
     location = f"{new_workspace(spark, 'scaler')}/scaler.json"
     Scaler.fit(filled).save(spark, location)
     return diagnostics.scaler_report(Scaler.load(spark, location), history, filled)
@@ -57,7 +58,7 @@ def scaler_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def holdout_preprocess(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit on the training years alone, apply that to the test year, and decode the result."""
-    history, split = materialize(inputs.history(spark, data_dir)), Split()
+    history, split = stage(inputs.history(spark, data_dir), "history"), Split()
     training = history.where(F.col("year").isin(*split.train_years))
     fitted = forecast.fit_preprocessor(training, new_workspace(spark, "preprocessor"))
 
@@ -75,7 +76,7 @@ def holdout_preprocess(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def future_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The model's input for the next year, made of each offering's last known values."""
-    history = materialize(inputs.history(spark, data_dir))
+    history = stage(inputs.history(spark, data_dir), "history")
     rows = matrix.with_rank_diff(Preprocessor.fit(history).apply(history))
     return matrix.future_rows(rows).drop("closing_rank")
 

@@ -6,6 +6,8 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+from rankcast.sources.tables import publish
+
 logger = logging.getLogger(__name__)
 
 
@@ -32,6 +34,11 @@ def new_workspace(spark: SparkSession, purpose: str) -> str:
     return location
 
 
+def stage(rows: DataFrame, purpose: str) -> DataFrame:
+    """Like ``materialize``, but as Parquet, so that each later pass reads only its own columns."""
+    return publish(rows, new_workspace(rows.sparkSession, purpose))
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once and cut their lineage, for results that are read several times."""
     shared_folder(rows.sparkSession)

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 BROADCAST_LIMIT_BYTES = 64 * 2**20
@@ -33,3 +33,8 @@ def bytes_of(text: str) -> Column:
 def broadcast_if_small(rows: DataFrame, measured_bytes: int) -> DataFrame:
     """Mark ``rows`` for broadcast if they are small enough, and for a shuffled join otherwise."""
     return rows.hint("broadcast" if measured_bytes <= BROADCAST_LIMIT_BYTES else "merge")
+
+
+def session_broadcast_limit(spark: SparkSession) -> int:
+    """The bytes up to which the session lets Spark broadcast by itself; negative for never."""
+    return spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rankcast.functions.colleges import mentions
-from rankcast.functions.joins import lookup_join
+from rankcast.functions.joins import ROW_BYTES, lookup_join, session_broadcast_limit
 from rankcast.functions.ranks import (
     in_cohort,
     percent_change_from_round1,
@@ -62,6 +62,7 @@ def build_history(
 
     Unknown and excluded colleges are left out. Unknown programs stay, with a null name.
     """
+    star = star._replace(rankings=_without_excluded(star, rules))
     return history_from_summaries(star, summarize_years(star.rankings, rules.cohort, lookup), rules)
 
 
@@ -78,9 +79,9 @@ def summarize_years(
         F.count(cutoff).alias("counted"),
         round_cutoff.alias("cutoff"),
     )
-    # Partitioning by offering serves this aggregation and the windows across years.
+    # Partitioning by college serves this aggregation, the windows across years and the name join.
     return (
-        rounds.repartition(*OFFERING_IDS)
+        rounds.repartition("college_id")
         .groupBy(*OFFERING_IDS, "year")
         .agg(
             F.bool_or("has_cohort").alias("has_cohort"),
@@ -175,6 +176,17 @@ def history_changes(before: DataFrame, after: DataFrame) -> DataFrame:
     return compared.select(*HISTORY.names, change.alias("change"))
 
 
+def _without_excluded(star: Star, rules: HistoryRules) -> DataFrame:
+    """Drop the facts of excluded colleges at the scan, if their ids are few enough to broadcast.
+
+    Otherwise they fall away with the names, which costs less than shuffling all facts once more.
+    """
+    excluded = college_names(star.colleges).where(is_excluded(rules)).select("college_id")
+    if excluded.count() * ROW_BYTES > session_broadcast_limit(excluded.sparkSession):
+        return star.rankings
+    return star.rankings.join(F.broadcast(excluded), "college_id", "left_anti")
+
+
 def _with_earlier_years(summaries: DataFrame, rules: HistoryRules) -> DataFrame:
     def earlier(column: str, years: int) -> Column:
         return F.max(column).over(years_back(OFFERING_IDS, years))

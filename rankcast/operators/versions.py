@@ -8,7 +8,7 @@ from collections.abc import Sequence
 from functools import reduce
 from operator import and_, or_
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rankcast.functions.joins import lookup_join
@@ -30,6 +30,38 @@ def latest_in_files(accepted: DataFrame) -> DataFrame:
     return accepted.groupBy(*CUTOFF_KEY).agg(*ranks).select(*CUTOFF_VALUES)
 
 
+def republished(stored: DataFrame, checked: DataFrame) -> DataFrame:
+    """The cut-offs of the lists that the checked records publish, after all their editions.
+
+    An edition is a file with an accepted record of the list, and ``stored`` is the oldest one. A
+    cut-off has its last accepted ranks, provided that every later edition still names it.
+    """
+    file = ["modified_at", "path"]
+    ranks = F.when(F.col("reason").isNull(), F.struct("record_no", *RANKS))
+    named = checked.where(F.col("record_no") > 1).groupBy(*CUTOFF_KEY, *file)
+    named = materialize(named.agg(F.max(ranks).alias("last")))
+    newest_first = Window.partitionBy(*PUBLISHED_LIST).orderBy(*map(F.desc, file))
+    editions = named.where(F.col("last").isNotNull()).select(*PUBLISHED_LIST, *file).distinct()
+    editions = editions.withColumn("age", F.row_number().over(newest_first))
+    oldest = editions.groupBy(*PUBLISHED_LIST).agg((F.max("age") + 1).alias("age"))
+
+    before = stored.withColumn("last", F.struct(F.lit(0).alias("record_no"), *RANKS))
+    columns = [*CUTOFF_KEY, "age", "last"]
+    mentions = lookup_join(named, editions, [*PUBLISHED_LIST, *file]).select(*columns)
+    mentions = mentions.union(lookup_join(before, oldest, PUBLISHED_LIST).select(*columns))
+    accepted = mentions.where(F.col("last").isNotNull()).groupBy(*CUTOFF_KEY)
+    accepted = accepted.agg(F.min(F.struct("age", "last")).alias("newest"))
+    faulty = mentions.where(F.col("last").isNull()).drop("last")
+    return (
+        lookup_join(accepted, faulty, CUTOFF_KEY, "left")
+        .groupBy(*CUTOFF_KEY, "newest")
+        .agg(F.count_if(F.col("age") < F.col("newest.age")).alias("named_since"))
+        .where(F.col("named_since") == F.col("newest.age") - 1)
+        .select(*CUTOFF_KEY, "newest.last.*")
+        .select(*CUTOFF_VALUES)
+    )
+
+
 def compact(cutoffs: DataFrame) -> DataFrame:
     """The latest version of each cut-off, how many there were, and whether their ranks differed."""
 

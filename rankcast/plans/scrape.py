@@ -3,16 +3,23 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rankcast.functions.joins import lookup_join
 from rankcast.operators import pages as page_tables
 from rankcast.operators.snapshots import text_records
-from rankcast.plans.load import LoadReport, not_yet_loaded, write_load
-from rankcast.schemas import ADDRESS, INT, PORTAL_PAGES, STRING, schema
+from rankcast.plans.load import LoadReport, write_load
+from rankcast.schemas import ADDRESS, INT, LONG, PORTAL_PAGES, STRING, TIMESTAMP, schema
+from rankcast.sources.change_log import ChangeLog, record_change
 from rankcast.sources.file_tree import write_files
 from rankcast.sources.scratch import materialize
 from rankcast.sources.tables import spread
 from rankcast.sources.warehouse import Table, Warehouse
 
 UNUSABLE_ADDRESSES = Table("unusable_addresses", schema(url=STRING, year=INT, round=INT))
+LOADED_PAGES = ChangeLog(
+    "loaded_pages",
+    schema(UNUSABLE_ADDRESSES.schema, fetched_at=TIMESTAMP, page_id=LONG),
+    key=ADDRESS,
+)
 
 
 def scrape_to_folder(
@@ -33,15 +40,27 @@ def scrape_to_folder(
 def load_pages(warehouse: Warehouse, pages_location: str) -> LoadReport:
     """Load the latest usable page of every address, and list the addresses that have none.
 
-    A page counts as the file that ``scrape_to_folder`` would write for it, so it is loaded once.
+    A page counts as the file that ``scrape_to_folder`` would write for it. A later page takes the
+    place of the rows that its address has, so any number of runs end like one over all pages.
     """
     scraped = _scrape(warehouse.spark, pages_location)
     latest = page_tables.current_snapshots(scraped.where(page_tables.is_ok()))
-    addresses = scraped.groupBy(*ADDRESS).agg(F.bool_or(page_tables.is_ok()).alias("usable"))
+    fetch = F.struct("fetched_at", "page_id")
     with warehouse.begin() as transaction:
-        transaction.replace(UNUSABLE_ADDRESSES, addresses.where(~F.col("usable")))
-        sources = not_yet_loaded(transaction, _as_sources(latest))
-        return write_load(transaction, text_records(sources, F.col("snapshot_text")))
+        loaded = transaction.read(LOADED_PAGES).select(
+            *ADDRESS, fetch.alias("old_fetch"), page_tables.snapshot_path().alias("old_path")
+        )
+        pages = lookup_join(latest, loaded, ADDRESS, "left")
+        is_newer = F.col("old_fetch").isNull() | (fetch > F.col("old_fetch"))
+        sources = materialize(_as_sources(pages.where(is_newer)))
+        record_change(transaction, LOADED_PAGES, sources)
+
+        tried = transaction.read(UNUSABLE_ADDRESSES).union(scraped.select(*ADDRESS)).distinct()
+        unusable = lookup_join(tried, transaction.stored_rows(LOADED_PAGES), ADDRESS, "left_anti")
+        transaction.replace(UNUSABLE_ADDRESSES, unusable)
+        records = text_records(sources, F.col("snapshot_text"))
+        refetched = sources.select("path", "old_path").dropna()
+        return write_load(transaction, records, superseded=refetched)
 
 
 def _scrape(spark: SparkSession, pages_location: str) -> DataFrame:

@@ -4,19 +4,65 @@ import os
 import re
 import uuid
 from collections.abc import Iterator
+from itertools import batched
+from typing import NamedTuple
 
 import pyarrow as pa
-from pyarrow.fs import FileSystem, LocalFileSystem
+from pyarrow.fs import FileSelector, FileSystem, LocalFileSystem, S3FileSystem
 
 Batches = Iterator[pa.RecordBatch]
 
 _LINE_END = re.compile(rb"\n|\r(?=[^\n])")
 _LOOKAHEAD_BYTES = 2**16
+_BATCH_BYTES = 4 * 2**20
+_BATCH_FILES = 10_000
 
+# Hadoop's settings for S3, and the arguments of Arrow's file system that mean the same.
+S3_SETTINGS = {
+    "fs.s3a.access.key": "access_key",
+    "fs.s3a.secret.key": "secret_key",
+    "fs.s3a.session.token": "session_token",
+    "fs.s3a.endpoint": "endpoint_override",
+    "fs.s3a.endpoint.region": "region",
+}
 
-def save_files(root: str, batches: Batches) -> Batches:
+
+class Root(NamedTuple):
+    """A folder's Hadoop URI, and those of ``S3_SETTINGS`` that the session has for it."""
+
+    uri: str
+    s3_arguments: dict[str, str]
+
+    def connect(self) -> tuple[FileSystem, str]:
+        """Arrow's file system and path. For HDFS, Arrow reads the cluster's own settings."""
+        scheme, _, rest = self.uri.partition(":")
+        if scheme == "file":
+            return LocalFileSystem(), rest
+        if scheme == "s3a":
+            return S3FileSystem(**self.s3_arguments), rest.lstrip("/")
+        return FileSystem.from_uri(self.uri)
+
+
+def list_folders(root: Root, batches: Batches) -> Batches:
+    """The files directly in each ``folder``, with their times and sizes."""
+    store, base = root.connect()
+    for folder in (name for batch in batches for name in batch["folder"].to_pylist()):
+        if store.get_file_info(f"{base}/{folder}").is_file:
+            continue
+        entries = store.get_file_info(FileSelector(f"{base}/{folder}", allow_not_found=True))
+        for files in batched((entry for entry in entries if entry.is_file), _BATCH_FILES):
+            yield pa.record_batch(
+                {
+                    "path": [f"{folder}/{file.base_name}" for file in files],
+                    "micros": [file.mtime_ns // 1000 for file in files],
+                    "size": [file.size for file in files],
+                }
+            )
+
+
+def save_files(root: Root, batches: Batches) -> Batches:
     """Save each row as a file. One that is already there stays, so a task can be repeated."""
-    store, folder = _connect(root)
+    store, folder = root.connect()
     for batch in batches:
         for file in batch.to_pylist():
             if ".." in file["path"].split("/"):
@@ -31,28 +77,28 @@ def save_files(root: str, batches: Batches) -> Batches:
         yield batch.select(["path"])
 
 
-def read_ranges(root: str, strict: bool, batches: Batches) -> Batches:
-    """Add each range's whole lines, holding one range in memory at a time."""
-    store, folder = _connect(root)
+def read_ranges(root: Root, batches: Batches) -> Batches:
+    """Add each range's whole lines, or null if that fails. A few megabytes are held at a time."""
+    store, folder = root.connect()
     for batch in batches:
-        for position, wanted in enumerate(batch.select(["path", "start", "end"]).to_pylist()):
-            try:
-                with store.open_input_file(f"{folder}/{wanted['path']}") as file:
-                    start, end = (_line_start(file, wanted[edge]) for edge in ("start", "end"))
-                    lines = file.read_at(end - start, start)
-            except OSError:
-                if strict:
-                    raise
-                lines = None
-            yield batch.slice(position, 1).append_column("content", pa.array([lines], pa.binary()))
-
-
-def _connect(uri: str) -> tuple[FileSystem, str]:
-    """Arrow's file system and path for a Hadoop URI."""
-    scheme, _, rest = uri.partition(":")
-    if scheme == "file":
-        return LocalFileSystem(), rest
-    return FileSystem.from_uri(f"s3:{rest}" if scheme == "s3a" else uri)
+        contents, held = [], 0
+        for done, wanted in enumerate(batch.select(["path", "start", "end"]).to_pylist(), 1):
+            lines = _read_lines(store, f"{folder}/{wanted['path']}", wanted["start"], wanted["end"])
+            contents.append(lines)
+            held += len(lines or b"")
+            if held >= _BATCH_BYTES or done == batch.num_rows:
+                rows = batch[done - len(contents) : done]
+                yield rows.append_column("content", pa.array(contents, pa.binary()))
+                contents, held = [], 0
+
+
+def _read_lines(store: FileSystem, path: str, start: int, end: int) -> bytes | None:
+    try:
+        with store.open_input_file(path) as file:
+            start, end = _line_start(file, start), _line_start(file, end)
+            return file.read_at(end - start, start)
+    except OSError:
+        return None
 
 
 def _create(store: FileSystem, target: str, content: bytes, modified_micros: int) -> None:

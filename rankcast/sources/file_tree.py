@@ -1,5 +1,6 @@
 """A folder tree of files as a DataFrame, with paths relative to its root."""
 
+import re
 from functools import partial
 
 from pyspark import cloudpickle
@@ -10,6 +11,7 @@ from rankcast.schemas import BINARY, LONG, STRING, TIMESTAMP, schema
 from rankcast.session import derived_session
 from rankcast.sources import file_tasks
 from rankcast.sources.filesystem import Location
+from rankcast.sources.tables import small_table
 
 # The task functions travel with their tasks, so executors don't need this package installed.
 cloudpickle.register_pickle_by_value(file_tasks)
@@ -26,25 +28,34 @@ _READ_OPTIONS = {
     "fs.file.impl.disable.cache": True,
 }
 
-# Spark counts every file as at least 4 MB, which makes a task of every 32 files, however small.
-PACK_SMALL_FILES = {"spark.sql.files.openCostInBytes": "16k"}
-
 # A file stream normally passes over files that are a week older than the newest one it has seen.
-_ANY_AGE = "36500d"
+ANY_AGE = "36500d"
+
+END_OF_FILE = 2**62
 
 
 def read_files(spark: SparkSession, root: str) -> DataFrame:
     """One row per non-empty ``.psv`` file: ``path``, ``modified_at``, ``size`` and ``content``.
 
-    Content is read only where it is selected and the filters on time and size pass. A file that
-    can't be read then gives no row.
+    This takes in a whole tree at any depth. A file that can't be read gives no row.
     """
     return _as_files(spark.read.format("binaryFile").options(**_READ_OPTIONS).load(root), root)
 
 
 def list_files(spark: SparkSession, root: str) -> DataFrame:
-    """``read_files`` without the content, so that no file is opened."""
-    return read_files(spark, root).drop("content")
+    """The ``path``, ``modified_at`` and ``size`` of the non-empty files in the year folders.
+
+    Each year folder is listed by a task, and no file is opened.
+    """
+    top = Location(spark, root)
+    if not top.exists():
+        raise ValueError(f"Path does not exist: {root}")
+    years = [(name,) for name in top.child_names() if re.fullmatch("[0-9]{4}", name)]
+    folders = small_table(spark, years, schema(folder=STRING)).repartition(max(1, len(years)))
+    list_folders = partial(file_tasks.list_folders, _for_tasks(spark, root))
+    files = folders.mapInArrow(list_folders, schema(path=STRING, micros=LONG, size=LONG))
+    modified_at = F.timestamp_micros("micros").alias("modified_at")
+    return files.where(F.col("size") > 0).select("path", modified_at, "size")
 
 
 def watch_files(spark: SparkSession, root: str, max_batch_bytes: int) -> DataFrame:
@@ -53,17 +64,16 @@ def watch_files(spark: SparkSession, root: str, max_batch_bytes: int) -> DataFra
     cores = spark.sparkContext.defaultParallelism
     settings = {"spark.sql.sources.parallelPartitionDiscovery.parallelism": cores}
     reader = derived_session(spark, settings).readStream.format("binaryFile").schema(_BINARY_FILES)
-    reader.options(**_READ_OPTIONS, maxFileAge=_ANY_AGE, maxBytesPerTrigger=max_batch_bytes)
+    reader.options(**_READ_OPTIONS, maxFileAge=ANY_AGE, maxBytesPerTrigger=max_batch_bytes)
     return _as_files(reader.load(root), root).drop("content")
 
 
-def read_ranges(ranges: DataFrame, root: str, strict: bool = True) -> DataFrame:
+def read_ranges(ranges: DataFrame, root: str) -> DataFrame:
     """Add as ``content`` the lines of ``path`` that begin from byte ``start`` to before ``end``.
 
-    Unless ``strict``, a range that can't be read gets null instead of failing the job.
+    Exactly these files are opened. A range that can't be read gets null.
     """
-    base = Location(ranges.sparkSession, root).resolved()
-    read = partial(file_tasks.read_ranges, base, strict)
+    read = partial(file_tasks.read_ranges, _for_tasks(ranges.sparkSession, root))
     return ranges.mapInArrow(read, schema(ranges.schema, content=BINARY))
 
 
@@ -73,10 +83,17 @@ def write_files(files: DataFrame, root: str) -> None:
     Spark's own writers can't choose file names. Where the file system allows it, a file's
     modification time is set to ``modified_at``.
     """
-    folder = Location(files.sparkSession, root)
-    folder.make_folder()
+    Location(files.sparkSession, root).make_folder()
+    save = partial(file_tasks.save_files, _for_tasks(files.sparkSession, root))
     timed = files.select("path", F.unix_micros("modified_at").alias("micros"), "content")
-    timed.mapInArrow(partial(file_tasks.save_files, folder.resolved()), "path string").count()
+    timed.mapInArrow(save, "path string").count()
+
+
+def _for_tasks(spark: SparkSession, root: str) -> file_tasks.Root:
+    uri = Location(spark, root).resolved()
+    hadoop = spark._jsparkSession.sessionState().newHadoopConf()
+    wanted = file_tasks.S3_SETTINGS if uri.startswith("s3a:") else {}
+    return file_tasks.Root(uri, {to: hadoop.get(key) for key, to in wanted.items() if hadoop.get(key)})
 
 
 def _as_files(binary_files: DataFrame, root: str) -> DataFrame:

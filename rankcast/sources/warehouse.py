@@ -6,9 +6,10 @@ a DataFrame keeps showing the state it was read in, and nothing is ever overwrit
 A warehouse takes one writing job at a time.
 
     <location>/_commits/0000000007.json
-    <location>/cutoffs/write=<token>/year=2024/round=1/part-....parquet
+    <location>/cutoffs/write=<tier>-<token>/year=2024/round=1/part-....parquet
 """
 
+import re
 import uuid
 from collections import Counter
 from collections.abc import Sequence
@@ -29,7 +30,7 @@ class Table:
     """A table's name and columns, and how it is partitioned.
 
     ``partition_by`` names non-null integer columns. Below them, a hash of ``bucket_by`` splits the
-    rows further, so that a small change rewrites a small part of a large table.
+    rows further, and files are sorted by it, so that a few values are found without a full scan.
     """
 
     name: str
@@ -37,6 +38,18 @@ class Table:
     partition_by: tuple[str, ...] = ()
     bucket_by: str | None = None
 
+    @property
+    def stored_schema(self) -> StructType:
+        return self.schema
+
+    def compacted(self, stored: DataFrame) -> DataFrame:
+        """What must be kept of some stored rows, whatever the others are."""
+        return stored
+
+    def current(self, stored: DataFrame) -> DataFrame:
+        """What a reader sees of the stored rows."""
+        return stored
+
 
 @dataclass(frozen=True)
 class Warehouse:
@@ -83,6 +96,9 @@ class Transaction:
 
     def read(self, table: Table, like: DataFrame | None = None) -> DataFrame:
         """The table with this transaction's changes, or only the partitions of rows ``like``."""
+        return table.current(self.stored_rows(table, like))
+
+    def stored_rows(self, table: Table, like: DataFrame | None = None) -> DataFrame:
         folders = self._stored(table) if like is None else self._holding(table, like)
         return self._scan(table, folders)
 
@@ -110,20 +126,21 @@ class Transaction:
         kept = lookup_join(self._scan(table, outdated), changed, changed.columns, "left_anti")
         self._swap(table, outdated, self._write(table, kept.unionByName(rows.to(table.schema))))
 
-    def compact(self, table: Table, max_folders: int = 16) -> None:
-        """Rewrite the partitions that appends have scattered over more than ``max_folders``."""
-        stored = self._stored(table)
-        counts = Counter(map(_partition, stored))
-        scattered = [folder for folder in stored if counts[_partition(folder)] > max_folders]
-        if scattered:
-            self._swap(table, scattered, self._write(table, self._scan(table, scattered)))
+    def compact(self, table: Table, max_folders: int = 8) -> None:
+        """Where a partition has more than ``max_folders`` of a tier, merge them into the next tier.
 
-    def unused_folders(self, table: Table) -> list[str]:
-        """The table's folders that were replaced or never published, for a retention job."""
-        base = f"{self._location}/{table.name}"
-        in_use = {folder.partition("/")[0] for folder in self._stored(table)}
-        written = Location(self._spark, base).child_names()
-        return [f"{base}/{name}" for name in written if name not in in_use]
+        Older tiers stay in place, so a row is rewritten only a logarithmic number of times.
+        """
+        for tier in sorted(set(map(_tier, self._stored(table)))):
+            stored = [folder for folder in self._stored(table) if _tier(folder) == tier]
+            counts = Counter(map(_partition, stored))
+            if full := [folder for folder in stored if counts[_partition(folder)] > max_folders]:
+                merged = table.compacted(self._scan(table, full))
+                self._swap(table, full, self._write(table, merged, tier + 1))
+
+    def folders_in_use(self) -> dict[str, list[str]]:
+        """For each table by name, the folders below its own that make it up."""
+        return dict(self._folders)
 
     def commit(self) -> None:
         """Publish all changes. Raises ``FileExistsError`` if another job committed meanwhile."""
@@ -135,13 +152,13 @@ class Transaction:
 
     def _stored(self, table: Table) -> list[str]:
         stored_schema = self._schemas.get(table.name)
-        if stored_schema not in (None, table.schema.simpleString()):
+        if stored_schema not in (None, table.stored_schema.simpleString()):
             raise ValueError(f"table {table.name} was created with other columns: {stored_schema}")
         return self._folders.get(table.name, [])
 
     def _swap(self, table: Table, outdated: Sequence[str], written: Sequence[str]) -> None:
         self._folders[table.name] = sorted({*self._stored(table), *written} - {*outdated})
-        self._schemas[table.name] = table.schema.simpleString()
+        self._schemas[table.name] = table.stored_schema.simpleString()
 
     def _partitioned(self, table: Table, rows: DataFrame) -> tuple[DataFrame, list[str]]:
         """``rows`` with their bucket, and those partition columns that they determine."""
@@ -167,18 +184,20 @@ class Transaction:
 
     def _scan(self, table: Table, folders: Sequence[str]) -> DataFrame:
         if not folders:
-            return small_table(self._spark, [], table.schema)
+            return small_table(self._spark, [], table.stored_schema)
         base = f"{self._location}/{table.name}"
-        reader = self._spark.read.schema(table.schema).option("basePath", base)
+        reader = self._spark.read.schema(table.stored_schema).option("basePath", base)
         paths = [f"{base}/{folder}" for folder in folders]
-        return reader.parquet(*paths).select(*table.schema.names)
+        return reader.parquet(*paths).select(*table.stored_schema.names)
 
-    def _write(self, table: Table, rows: DataFrame) -> list[str]:
+    def _write(self, table: Table, rows: DataFrame, tier: int = 0) -> list[str]:
         base = f"{self._location}/{table.name}"
-        folders = [f"write=w{uuid.uuid4().hex}"]
-        rows, columns = self._partitioned(table, rows.to(table.schema))
+        folders = [f"write={tier}-w{uuid.uuid4().hex}"]
+        rows, columns = self._partitioned(table, rows.to(table.stored_schema))
         # Rebalancing merges small partitions into few files and splits large ones over many tasks.
-        rows.hint("rebalance", *columns).write.partitionBy(*columns).parquet(f"{base}/{folders[0]}")
+        rows = rows.hint("rebalance", *columns)
+        rows = rows.sortWithinPartitions(*columns, table.bucket_by) if table.bucket_by else rows
+        rows.write.partitionBy(*columns).parquet(f"{base}/{folders[0]}")
         for column in columns:
             folders = [
                 f"{folder}/{name}"
@@ -191,3 +210,7 @@ class Transaction:
 
 def _partition(folder: str) -> str:
     return folder.partition("/")[2]
+
+
+def _tier(folder: str) -> int:
+    return int(re.match(r"write=(\d*)", folder)[1] or 0)

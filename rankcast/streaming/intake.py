@@ -4,14 +4,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from rankcast.operators.pages import current_snapshots, merge_current_snapshots, scrape
-from rankcast.plans.load import not_yet_loaded, write_listed_files
+from rankcast.plans.load import UNREAD_FILES, not_yet_loaded, retry_unread, write_listed_files
 from rankcast.schemas import ADDRESS, INT, LONG, PERIOD, PORTAL_PAGES, STRING, TIMESTAMP, schema
+from rankcast.sources.change_log import ChangeLog
 from rankcast.sources.file_tree import watch_files
 from rankcast.sources.tables import spread
-from rankcast.sources.warehouse import Table, Transaction, Warehouse
+from rankcast.sources.warehouse import Transaction, Warehouse
 from rankcast.streaming.runner import Pace, fold_into, read_inbox, start_stream
 
-CURRENT_SNAPSHOTS = Table(
+CURRENT_SNAPSHOTS = ChangeLog(
     "current_snapshots",
     schema(
         url=STRING,
@@ -25,15 +26,23 @@ CURRENT_SNAPSHOTS = Table(
     ),
     PERIOD,
     bucket_by="url",
+    key=ADDRESS,
 )
 
 
 def watch_snapshots(warehouse: Warehouse, root: str, pace: Pace = Pace()) -> StreamingQuery:
-    """Load every file that appears under ``root``, into the same tables as a batch load."""
+    """Load every file that appears under ``root``, into the same tables as a batch load.
+
+    Spark offers a file only once. One that can't be read then is tried again with every later
+    batch, and whenever the stream starts.
+    """
 
     def load(transaction: Transaction, listing: DataFrame) -> None:
-        write_listed_files(transaction, root, not_yet_loaded(transaction, listing))
+        waiting = transaction.read(UNREAD_FILES)
+        new = not_yet_loaded(transaction, listing).join(waiting, "path", "left_anti")
+        write_listed_files(transaction, root, new.unionByName(waiting))
 
+    retry_unread(warehouse, root)
     new_files = watch_files(warehouse.spark, root, pace.max_batch_bytes)
     return start_stream(new_files, warehouse, "snapshots", load, pace)
 
@@ -43,7 +52,7 @@ def watch_pages(warehouse: Warehouse, inbox: str, pace: Pace = Pace()) -> Stream
 
     def upsert(transaction: Transaction, pages: DataFrame) -> None:
         fetched = current_snapshots(scrape(spread(pages, "page_id")))
-        fold_into(transaction, CURRENT_SNAPSHOTS, ADDRESS, fetched, merge_current_snapshots)
+        fold_into(transaction, CURRENT_SNAPSHOTS, fetched, merge_current_snapshots)
 
     pages = read_inbox(warehouse.spark, inbox, PORTAL_PAGES, pace)
     return start_stream(pages, warehouse, CURRENT_SNAPSHOTS.name, upsert, pace)

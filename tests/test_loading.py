@@ -1,24 +1,28 @@
 """The loads agree with a plain Python loader, and every file counts exactly once."""
 
 import os
-from collections import Counter
-from itertools import groupby
+from collections import Counter, defaultdict
+from datetime import UTC, datetime
+from itertools import count, groupby
+from unittest.mock import Mock
 
 import pytest
 from pyspark.sql import functions as F
 
+from rankcast.operators import records as readers
 from rankcast.operators.records import stored_records
 from rankcast.plans import load
 from rankcast.plans.load import AUDIT, CURRENT_CUTOFFS, FLAT_TABLE, QUARANTINE, LoadMode, LoadReport
 from rankcast.queries import inputs, loading, streams
-from rankcast.schemas import CUTOFF_VALUES
-from rankcast.sources.file_tree import list_files
+from rankcast.schemas import CUTOFF_VALUES, SNAPSHOT_FILES
+from rankcast.sources.file_tree import list_files, read_ranges
 from rankcast.sources.scratch import materialize
-from rankcast.sources.tables import read_input
+from rankcast.sources.tables import read_input, small_table
 from rankcast.sources.warehouse import Transaction
 from tests.brute_force import accepted_records, file_records, snapshot_texts, split_text, table_rows
 from tests.builders import record, save_snapshot
 from tests.compare import assert_same_rows, tuples
+from tests.messy_data import HEADER
 
 
 def stored_rows(data_dir: str) -> list[tuple]:
@@ -117,13 +121,40 @@ def test_upserting_again_changes_nothing(spark, warehouse, messy_dir):
     assert_same_rows(warehouse.read(CURRENT_CUTOFFS), once)
 
 
-def test_a_republished_list_replaces_only_its_own_cutoffs(spark, messy_dir):
-    old, new = old_and_new_ranks(messy_dir)
-    republished = {(key[0], *key[5:]) for key in new}
-    kept = {key: ranks for key, ranks in old.items() if (key[0], *key[5:]) not in republished}
-    assert kept and old.keys() - kept.keys() - new.keys()
-    expected = [(*key[:5], *ranks, *key[5:]) for key, ranks in (kept | new).items()]
-    assert_same_rows(loading.snapshot_replace_lists(spark, messy_dir), expected)
+def test_republished_lists_act_one_file_after_another(spark, data_dir):
+    lists = defaultdict(dict)
+    for key, ranks in old_and_new_ranks(data_dir)[0].items():
+        lists[key[0], *key[5:]][key] = ranks
+    for _, records in groupby(file_records(data_dir), lambda r: r.source):
+        records = [((*r.fields[:5], *r.period), r) for r in records]
+        named = {key for key, _ in records}
+        sound = [((key[0], *r.period), key, r.values[5:7]) for key, r in records if not r.fault]
+        for name in {name for name, *_ in sound}:
+            lists[name] = {key: ranks for key, ranks in lists[name].items() if key in named}
+        for name, key, ranks in sound:
+            lists[name][key] = ranks
+    expected = [(*k[:5], *ranks, *k[5:]) for each in lists.values() for k, ranks in each.items()]
+    assert_same_rows(loading.snapshot_replace_lists(spark, data_dir), expected)
+
+
+@pytest.mark.parametrize("batches", [[[0, 1, 2]], [[0], [1, 2]], [[0, 1], [2]]])
+def test_a_revision_withdraws_what_it_omits_but_not_what_it_garbles(spark, warehouse, batches):
+    editions = [
+        [("A", "Civil", 10), ("A", "Mining", 20), ("A", "Textile", 30), ("B", "Civil", 40)],
+        [("A", "Civil", 11), ("A", "Mining", "20P")],
+        [("A", "Civil", 12), ("A", "Civil", 13), ("A", "Mining", "20P"), ("A", "Textile", "N/A")],
+    ]
+
+    def file(number: int) -> tuple:
+        lines = [record(name, rank).replace("Civil", program) for name, program, rank in editions[number]]
+        saved_at = datetime(2024, 7, 1 + number, tzinfo=UTC)
+        return f"2024/round1_{9 - number}.psv", saved_at, "\n".join([HEADER, *lines]).encode()
+
+    for batch in batches:
+        load.replace_lists(warehouse, small_table(spark, map(file, batch), SNAPSHOT_FILES))
+    current = warehouse.read(CURRENT_CUTOFFS).select(*CUTOFF_VALUES[:2], "closing_rank")
+    assert tuples(current) == [("A", "Civil", 13), ("A", "Mining", 20), ("B", "Civil", 40)]
+    assert tuples(warehouse.read(QUARANTINE).select("bad_value")) == [("20P",), ("20P",), ("N/A",)]
 
 
 def test_revisions(spark, data_dir):
@@ -200,3 +231,45 @@ def test_a_file_that_cannot_be_read_waits_for_the_next_run(spark, warehouse, tmp
     save_snapshot(root, "2024/round2.psv", record("B", 20))
     load.load_folder(warehouse, str(root))
     assert cutoffs_of(warehouse) == [("A", 10), ("B", 20)]
+
+
+def test_a_load_lists_once_and_opens_only_the_files_that_are_due(warehouse, tmp_path, monkeypatch):
+    root, opened = tmp_path / "tree", []
+    os.utime(save_snapshot(root, "2022/round1.psv", record("A", 10)), (10**9, 10**9))
+    load.load_folder(warehouse, str(root))
+    os.utime(save_snapshot(root, "2020/round1.psv", record("B", 20)), (1, 1))
+    save_snapshot(root, "2024/round1.psv", record("C", 30))
+
+    def noting(ranges, folder):
+        opened.extend(row.path for row in ranges.collect())
+        return read_ranges(ranges, folder)
+
+    listing = Mock(wraps=list_files)
+    monkeypatch.setattr(load, "list_files", listing)
+    monkeypatch.setattr(readers, "read_ranges", noting)
+    assert load.load_folder(warehouse, str(root)).files == 2
+    assert (listing.call_count, sorted(opened)) == (1, ["2020/round1.psv", "2024/round1.psv"])
+
+
+@pytest.mark.parametrize(("chunk_bytes", "failing_read"), [(10**6, 1), (50, 2), (50, 3)])
+def test_files_of_any_size_that_fail_while_rounds_are_replaced_count_once(
+    warehouse, tmp_path, monkeypatch, chunk_bytes, failing_read
+):
+    root, reads = tmp_path / "tree", count(1)
+    for college, name in zip("ABC", ("round1", "round1_shaky", "round2_shaky"), strict=True):
+        save_snapshot(root, f"2024/{name}.psv", record(college, 10))
+    load.load_folder(warehouse, str(root))
+
+    def failing_once(ranges, folder):
+        fails = F.col("path").contains("shaky") & F.lit(next(reads) == failing_read)
+        return read_ranges(ranges, folder).withColumn("content", F.when(~fails, F.col("content")))
+
+    monkeypatch.setattr(readers, "read_ranges", failing_once)
+    report = load.load_folder(warehouse, str(root), LoadMode.REPLACE_ROUNDS, chunk_bytes)
+    assert (report.files, report.unread) == (1, 2)
+    waiting = warehouse.read(load.UNREAD_FILES).select("path")
+    assert tuples(waiting) == [("2024/round1_shaky.psv",), ("2024/round2_shaky.psv",)]
+
+    load.load_folder(warehouse, str(root))
+    assert cutoffs_of(warehouse) == [("A", 10), ("B", 10), ("C", 10)]
+    assert warehouse.read(load.UNREAD_FILES).isEmpty()

@@ -1,15 +1,19 @@
 """The page jobs agree with the standard library's HTML parser."""
 
 from collections import Counter
+from datetime import UTC, datetime
 from itertools import pairwise
 
+import pytest
+
 from rankcast.operators.pages import page_id_in
 from rankcast.plans.load import FLAT_TABLE, QUARANTINE, load_folder
 from rankcast.plans.scrape import UNUSABLE_ADDRESSES, load_pages, scrape_to_folder
 from rankcast.queries import pages, streams
-from rankcast.schemas import CUTOFF_VALUES
-from rankcast.sources.tables import input_location
+from rankcast.schemas import CUTOFF_VALUES, PORTAL_PAGES
+from rankcast.sources.tables import input_location, small_table
 from tests.brute_force import Record, pages_by_address, scraped_pages, text_records
+from tests.builders import record
 from tests.compare import assert_same_rows
 
 
@@ -101,3 +105,22 @@ def test_the_stream_keeps_the_latest_usable_page(spark, messy_dir):
         latest = (good[-1]["page_id"], good[-1]["text"]) if good else (None, None)
         expected.append((*address, len(fetches), len(fetches) - len(good), *latest))
     assert_same_rows(streams.stream_page_scrape(spark, messy_dir), expected)
+
+
+@pytest.mark.parametrize("runs", [[[1, 2, 3, 4]], [[1, 4], [2, 3]], [[2, 4], [1, 3]]])
+def test_a_refetched_address_has_only_its_latest_rows(spark, warehouse, tmp_path, runs):
+    fetches = {1: ("a", 10), 2: ("a", 11), 3: ("b", None), 4: ("b", 20)}
+
+    def page(page_id: int) -> tuple:
+        name, cutoff = fetches[page_id]
+        html = f"<table><tr><th>Ranks<tr><td>{record(name, cutoff)}</table>" if cutoff else None
+        fetched_at = datetime(2024, 7, page_id, tzinfo=UTC)
+        return page_id, f"https://ranks.example/{name}", 2024, 1, fetched_at, html
+
+    for number, page_ids in enumerate(runs):
+        location = str(tmp_path / f"pages{number}")
+        small_table(spark, map(page, page_ids), PORTAL_PAGES).write.parquet(location)
+        load_pages(warehouse, location)
+    cutoffs = warehouse.read(FLAT_TABLE).select("institute", "closing_rank")
+    assert_same_rows(cutoffs, [("a", 11), ("b", 20)])
+    assert warehouse.read(UNUSABLE_ADDRESSES).isEmpty()

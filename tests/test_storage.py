@@ -1,5 +1,6 @@
 """The warehouse, CSV exports and the shared folder."""
 
+import shutil
 from itertools import product
 from unittest.mock import Mock
 
@@ -8,7 +9,9 @@ from pyspark.sql import functions as F
 
 from rankcast.plans.star import COLLEGES, add_new_names, write_star
 from rankcast.schemas import DOUBLE, INT, STRING, schema
+from rankcast.sources.change_log import ChangeLog, record_change, rows_like
 from rankcast.sources.csv_files import read_csv, write_csv
+from rankcast.sources.retention import unused_folders
 from rankcast.sources.scratch import new_workspace, shared_folder
 from rankcast.sources.tables import read_input, small_table
 from rankcast.sources.warehouse import Table, Warehouse
@@ -38,7 +41,7 @@ def test_a_failed_transaction_leaves_the_old_state(warehouse, notes):
         raise ConnectionError
     assert_same_rows(warehouse.read(NOTES), STORED)
     assert warehouse.mark("done") is None
-    assert len(warehouse.begin().unused_folders(NOTES)) == 1
+    assert len(unused_folders(warehouse)) == 1
 
 
 def test_a_reader_keeps_its_state_while_partitions_are_replaced(warehouse, notes):
@@ -67,6 +70,37 @@ def test_compaction_keeps_the_rows_in_fewer_files(warehouse, notes):
     assert len(warehouse.read(NOTES).inputFiles()) < len(scattered.inputFiles())
 
 
+def test_changes_are_appended_and_merged_in_tiers_without_losing_a_deletion(spark, warehouse):
+    log = ChangeLog("log", NOTES.schema, ("year",), "name", key=("name", "year"))
+
+    def rows(*values: tuple):
+        return small_table(spark, values, log.schema)
+
+    with warehouse.begin() as transaction:
+        record_change(transaction, log, rows(*STORED))
+        for _ in range(2):
+            transaction.compact(log, max_folders=0)
+        older_tier = set(transaction.read(log).inputFiles())
+        record_change(transaction, log, rows(("a", 2024, 5), (None, 2024, 6)), rows(*STORED[1:]))
+        record_change(transaction, log, rows(("a", 2024, 7), ("a", 2024, 8)), rows(STORED[2]))
+        transaction.compact(log, max_folders=1)
+    expected = [(None, 2024, 6), ("a", 2023, 1), ("a", 2024, 7), ("a", 2024, 8)]
+    assert older_tier < set(warehouse.read(log).inputFiles())
+    assert tuples(warehouse.read(log)) == expected
+    wanted = rows(*STORED[2:]).select("name")
+    assert tuples(rows_like(warehouse.begin(), log, wanted)) == expected[:1]
+
+
+def test_exactly_the_replaced_partitions_can_be_reclaimed(warehouse, notes):
+    with warehouse.begin() as transaction:
+        transaction.replace_partitions(NOTES, notes(("a", 2023, 9)))
+    (replaced,) = unused_folders(warehouse)
+    assert replaced.endswith("year=2023")
+    shutil.rmtree(replaced)
+    assert unused_folders(warehouse) == []
+    assert_same_rows(warehouse.read(NOTES), [("a", 2023, 9), *STORED[1:]])
+
+
 def test_the_second_of_two_writers_is_refused(warehouse):
     first, second = warehouse.begin(), warehouse.begin()
     first.commit()

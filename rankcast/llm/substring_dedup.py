@@ -19,7 +19,7 @@ import ahocorasick
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -31,11 +31,15 @@ _CLEANED = (
     "text string, n_words bigint, n_removed bigint,"
     " removed_spans array<struct<start: bigint, end: bigint>>"
 )
-_SIGHTING = "shard int, place int, repeats boolean, opens boolean, fingerprint bigint"
+_SIGHTING = "shard int, place int, uses int, fingerprint bigint"
 
 # An automaton is freed by recursion along its passages, so longer ones are cut, with overlap.
 _MAX_CHAIN = 1024
 
+# The windows under one anchor travel together, which keeps the shuffle small. Those under an anchor
+# with more occurrences than this are spread by their fingerprints instead.
+_HOT_ANCHOR = 100
+
 
 def remove_repeated_passages(
     docs: DataFrame, window: int = 35, shard_bytes: int = 4 * 2**20
@@ -61,25 +65,26 @@ def remove_repeated_passages(
     shards = dealt(shards, "shard", count)
 
     anchors = shards.groupBy("shard").applyInArrow(lambda rows: _propose(window, rows), _SIGHTING)
-    proposed = _recurring(anchors, ["fingerprint"])
-    schema = f"{_SIGHTING}, anchor int"
+    is_hot = F.col("occurrences") > _HOT_ANCHOR
+    proposed = dealt(_recurring(anchors, ["fingerprint"], is_hot), "shard", count)
+    schema = f"{_SIGHTING}, opens boolean, route int"
     windows = paired_groups(shards, proposed, ["shard"], partial(_confirm, window), schema)
-    confirmed = _recurring(windows, ["fingerprint", "anchor"])
+    confirmed = _recurring(windows.repartition("route"), ["route", "fingerprint"], F.col("opens"))
+    confirmed = dealt(confirmed, "shard", count)
     schema = StructType([shards.schema["rest"], *added])
     cleaned = paired_groups(shards, confirmed, ["shard"], partial(_locate, window), schema)
     names = [*docs.drop(*added.names[1:]).columns, *added.names[1:]]
     return cleaned.select("rest.*", *added.names).select(*map(column, names))
 
 
-def _recurring(sightings: DataFrame, key: list[str]) -> DataFrame:
-    """Per shard, bitmaps of the places of those keys that occur more than once in the corpus."""
-    occurrences = F.sum(F.col("repeats").cast("int") + 1).over(Window.partitionBy(*key))
+def _recurring(sightings: DataFrame, key: list[str], flag: Column) -> DataFrame:
+    """Per shard, bitmaps of the ``places`` of keys that recur in the corpus, and of their ``flags``."""
     bit = F.expr("shiftleft(1L, place % 64)")
     return (
-        sightings.withColumn("occurrences", occurrences)
+        sightings.withColumn("occurrences", F.sum("uses").over(Window.partitionBy(*key)))
         .where("occurrences > 1")
         .groupBy("shard", F.shiftright("place", 6).alias("block"))
-        .agg(F.bit_or(bit).alias("places"), F.bit_or(bit * F.col("opens").cast("int")).alias("opens"))
+        .agg(F.bit_or(bit).alias("places"), F.bit_or(bit * flag.cast("int")).alias("flags"))
     )
 
 
@@ -90,8 +95,7 @@ def _propose(window: int, docs: pa.Table) -> pa.Table:
     places = np.flatnonzero(words.room >= window)
     places = places[~pd.Index(anchors[places]).duplicated()]
     uses = pd.Index(anchors[places]).get_indexer(runs)
-    repeats = np.bincount(uses[uses >= 0], minlength=len(places)) > 1
-    return _sightings(docs, places, repeats, np.ones(len(places), bool), anchors)
+    return _sightings(docs, places, np.bincount(uses[uses >= 0], minlength=len(places)), anchors)
 
 
 def _confirm(window: int, docs: pa.Table, proposed: pa.Table) -> pa.Table:
@@ -111,8 +115,11 @@ def _confirm(window: int, docs: pa.Table, proposed: pa.Table) -> pa.Table:
     in_step = (np.diff(places) == 1) & (np.diff(witness) == 1) & (words.room[places[:-1]] > window)
     together = np.bincount(kind[1:][in_step], minlength=len(first))
     opens = (together != counts) | (together != counts[kind[first - 1]])
-    found = _sightings(docs, places[first], counts > 1, opens, fingerprints)
-    return found.append_column("anchor", pa.array(anchors[places[first]].astype(np.int32)))
+
+    places = places[first]
+    is_hot = pd.Index(anchors[places]).isin(anchors[_bitmap(proposed, "flags", len(anchors))])
+    routes = (anchors[places] ^ fingerprints[places] * is_hot).astype(np.int32)
+    return _sightings(docs, places, counts, fingerprints, opens=opens, route=routes)
 
 
 def _locate(window: int, docs: pa.Table, confirmed: pa.Table) -> pa.Table:
@@ -130,7 +137,7 @@ def _locate(window: int, docs: pa.Table, confirmed: pa.Table) -> pa.Table:
 
 def _compile(words: Words, confirmed: pa.Table, window: int) -> ahocorasick.Automaton:
     """An automaton over word numbers that knows each chain of confirmed windows."""
-    recurs, opens = (_bitmap(confirmed, name, len(words.ids) + 1) for name in ("places", "opens"))
+    recurs, opens = (_bitmap(confirmed, name, len(words.ids) + 1) for name in ("places", "flags"))
     opens[::_MAX_CHAIN] = True
     continues = recurs & np.roll(recurs, 1) & ~opens
     starts = np.flatnonzero(recurs & ~continues)
@@ -186,15 +193,15 @@ def _anchors(words: Words, window: int) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _sightings(
-    docs: pa.Table, places: np.ndarray, repeats: np.ndarray, opens: np.ndarray, hashes: np.ndarray
+    docs: pa.Table, places: np.ndarray, uses: np.ndarray, hashes: np.ndarray, **more: np.ndarray
 ) -> pa.Table:
     return pa.table(
         {
             "shard": pa.repeat(docs["shard"][0], len(places)),
             "place": places.astype(np.int32),
-            "repeats": repeats,
-            "opens": opens,
+            "uses": uses.astype(np.int32),
             "fingerprint": hashes[places].view(np.int64),
+            **more,
         }
     )
 

@@ -93,7 +93,8 @@ def _for_tasks(spark: SparkSession, root: str) -> file_tasks.Root:
     uri = Location(spark, root).resolved()
     hadoop = spark._jsparkSession.sessionState().newHadoopConf()
     wanted = file_tasks.S3_SETTINGS if uri.startswith("s3a:") else {}
-    return file_tasks.Root(uri, {to: hadoop.get(key) for key, to in wanted.items() if hadoop.get(key)})
+    arguments = {name: hadoop.get(key) for key, name in wanted.items() if hadoop.get(key)}
+    return file_tasks.Root(uri, arguments)
 
 
 def _as_files(binary_files: DataFrame, root: str) -> DataFrame:

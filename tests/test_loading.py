@@ -146,7 +146,7 @@ def test_a_revision_withdraws_what_it_omits_but_not_what_it_garbles(spark, wareh
     ]
 
     def file(number: int) -> tuple:
-        lines = [record(name, rank).replace("Civil", program) for name, program, rank in editions[number]]
+        lines = [record(name, x).replace("Civil", course) for name, course, x in editions[number]]
         saved_at = datetime(2024, 7, 1 + number, tzinfo=UTC)
         return f"2024/round1_{9 - number}.psv", saved_at, "\n".join([HEADER, *lines]).encode()
 

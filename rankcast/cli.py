@@ -3,26 +3,31 @@
 import argparse
 import logging
 from collections.abc import Callable, Sequence
+from dataclasses import fields
 from pkgutil import resolve_name
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from rankcast.functions.colleges import COLLEGE_TYPES
+from rankcast.functions.statistics import describe_measures
+from rankcast.ml.trees import ForestSettings
 from rankcast.operators.trends import catalog
 from rankcast.plans.end_to_end import STAGES, ForecastRun
+from rankcast.plans.forecast import read_measures
 from rankcast.plans.history import read_history
 from rankcast.plans.load import LoadMode, load_folder
+from rankcast.plans.scorecard import score_forecasts
 from rankcast.plans.scrape import scrape_to_folder
 from rankcast.plans.trends import save_trend_view
+from rankcast.queries import inputs
 from rankcast.session import build_session
-from rankcast.settings import Cohort, HistoryRules, Split, Target
+from rankcast.settings import LAST_SEASON, Cohort, HistoryRules, Split, Target
+from rankcast.sources.retention import unused_folders
 from rankcast.sources.warehouse import Warehouse
 from rankcast.streaming.intake import watch_snapshots
 from rankcast.streaming.runner import Pace
 
-_SHOWN_ROWS = 500
-
 
 def main(argv: Sequence[str] | None = None) -> None:
     """Run one command. A faulty argument or location ends it with a one-line message."""
@@ -61,12 +66,28 @@ def run(spark: SparkSession, arguments: argparse.Namespace) -> None:
         arguments.root,
         rules=HistoryRules(cohort, arguments.excluded_name or None),
         split=Split(tuple(arguments.train_years), arguments.test_year),
+        forest=_forest_settings(arguments),
         target=Target(arguments.year, arguments.round),
     )
     job.run(arguments.until)
+    if STAGES.index(arguments.until) >= STAGES.index("model"):
+        measures = read_measures(spark, job.location("model")).first()
+        print(describe_measures(f"hold-out year {arguments.test_year}, in z-scores", measures))
     print(job.location(arguments.until))
 
 
+def scorecard(spark: SparkSession, arguments: argparse.Namespace) -> None:
+    """Remake both forecasts for a past season from a folder of tables, and show their errors."""
+    star, target = inputs.star(spark, arguments.data_dir), Target(arguments.year, arguments.round)
+    score_forecasts(star, arguments.output, target, _forest_settings(arguments))
+
+
+def unused(spark: SparkSession, arguments: argparse.Namespace) -> None:
+    """List the folders of a warehouse's tables that can be deleted while no job uses it."""
+    for folder in unused_folders(Warehouse(spark, arguments.warehouse)):
+        print(folder)
+
+
 def branches(spark: SparkSession, arguments: argparse.Namespace) -> None:
     """List the programs of an exported history with their branch numbers."""
     _show(catalog(read_history(spark, arguments.history)).orderBy("branch_number"))
@@ -92,7 +113,22 @@ def _named_query(name: str) -> Callable[[SparkSession, str], DataFrame]:
 
 
 def _show(rows: DataFrame) -> None:
-    rows.show(_SHOWN_ROWS, truncate=False)
+    """Print all rows, separated by tabs. They are fetched one partition at a time."""
+    print(*rows.columns, sep="\t")
+    for row in rows.toLocalIterator():
+        print(*("" if value is None else value for value in row), sep="\t")
+
+
+def _forest_settings(arguments: argparse.Namespace) -> ForestSettings:
+    return ForestSettings(*(getattr(arguments, setting.name) for setting in fields(ForestSettings)))
+
+
+def _add_forecast_options(options: argparse.ArgumentParser, target: Target) -> None:
+    options.add_argument("--year", type=int, default=target.year)
+    options.add_argument("--round", type=int, default=target.round)
+    for setting in fields(ForestSettings):
+        flag = f"--{setting.name.replace('_', '-')}"
+        options.add_argument(flag, type=setting.type, default=setting.default)
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -111,6 +147,7 @@ def _parser() -> argparse.ArgumentParser:
         "--mode", choices=[mode.value for mode in LoadMode], default=LoadMode.NEW_FILES.value
     )
     add(watch, "root", "warehouse").add_argument("--interval", default="1 minute")
+    add(unused, "warehouse")
 
     options = add(run, "root", "warehouse")
     options.add_argument("--until", choices=STAGES[1:], default=STAGES[-1])
@@ -120,8 +157,8 @@ def _parser() -> argparse.ArgumentParser:
     options.add_argument("--excluded-name", default=HistoryRules.excluded_name)
     options.add_argument("--train-years", type=int, nargs="+", default=Split.train_years)
     options.add_argument("--test-year", type=int, default=Split.test_year)
-    options.add_argument("--year", type=int, default=Target.year)
-    options.add_argument("--round", type=int, default=Target.round)
+    _add_forecast_options(options, Target())
+    _add_forecast_options(add(scorecard, "data_dir", "output"), LAST_SEASON)
 
     add(branches, "history")
     options = add(trend, "history", "folder")

@@ -1,6 +1,6 @@
 """Aggregates for measuring spread and forecast error."""
 
-from pyspark.sql import Column
+from pyspark.sql import Column, Row
 from pyspark.sql import functions as F
 
 
@@ -23,3 +23,11 @@ def error_measures(actual: Column, predicted: Column) -> list[Column]:
         F.sqrt(mse).alias("rmse"),
         (1 - F.try_divide(mse, variance(actual))).alias("r2"),
     ]
+
+
+def describe_measures(title: str, measures: Row) -> str:
+    """One line with the four ``error_measures``, and any error of a simple guess."""
+    names = ("mae", "mse", "rmse", "r2", "baseline_mae", "last_year_mae")
+    values = {name: measures[name] for name in names if name in measures}
+    shown = (f"{name}={'none' if x is None else format(x, '.6g')}" for name, x in values.items())
+    return f"{title}: {' '.join(shown)}"

@@ -11,15 +11,13 @@ from rankcast.sources.scratch import materialize
 
 BOUNDS = {"low_rank": 0.1, "mid_rank": 0.5, "high_rank": 0.9}
 
-# A round with fewer training rows borrows the factors of all rounds together.
-_MIN_ROUND_ROWS = 50
 
-
-def forecast_intervals(rows: DataFrame, year: int) -> DataFrame:
+def forecast_intervals(rows: DataFrame, year: int, pooled_rows: int = 50) -> DataFrame:
     """The ``BOUNDS`` for the ``model_rows`` of ``year``, and whether they cover the cut-off.
 
     A bound is the row's typical past cut-off times a quantile of the factor by which cut-offs of
-    the same round exceeded theirs in earlier years. No distribution is assumed.
+    the same round exceeded theirs in earlier years. No distribution is assumed. A round's quantiles
+    are blended with those of all rounds, which weigh as much as ``pooled_rows`` of its own rows.
     """
     factors = rows.where(F.col("year") < year).select(
         F.explode(F.array("round", F.lit(None))).alias("round"),
@@ -31,10 +29,13 @@ def forecast_intervals(rows: DataFrame, year: int) -> DataFrame:
     if overall is None:
         raise ValueError(f"there are no rows before {year} to learn from")
 
-    well_known = learned.where(F.col("row_count") >= _MIN_ROUND_ROWS)
-    per_round = broadcast_if_small(well_known, learned.count() * ROW_BYTES)
-    typical = typical_past_cutoff()
-    bounds = {name: typical * F.coalesce(name, F.lit(overall[name])) for name in BOUNDS}
+    per_round = broadcast_if_small(learned, learned.count() * ROW_BYTES)
+    trust = F.col("row_count") / (F.col("row_count") + pooled_rows)
+    bounds = {
+        name: typical_past_cutoff()
+        * (overall[name] + F.zeroifnull(trust * (F.col(name) - overall[name])))
+        for name in BOUNDS
+    }
     covered = F.col("cutoff").between(F.col("low_rank"), F.col("high_rank")).alias("covered")
     return (
         rows.where(F.col("year") == year)

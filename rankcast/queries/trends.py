@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rankcast.operators import trend_requests, trends
+from rankcast.operators import choices, trend_requests, trends
 from rankcast.operators.history import history_offerings
 from rankcast.plans.history import export_history
 from rankcast.plans.trends import save_trend_view
@@ -48,6 +48,12 @@ def trend_request_reach(spark: SparkSession, data_dir: str) -> DataFrame:
     return trend_requests.reach(*_valid_requests_and_points(spark, data_dir), Target.year - 1)
 
 
+def applicant_choice_list(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every request, ambitious, likely and safe colleges with the chance of getting in."""
+    requests, _ = _valid_requests_and_points(spark, data_dir)
+    return choices.choice_lists(requests, inputs.finals(spark, data_dir), Target.year - 1)
+
+
 def _summaries(spark: SparkSession, data_dir: str, points: DataFrame) -> DataFrame:
     requests = read_input(spark, data_dir, "trend_requests")
     return trend_requests.summarize_requests(requests, program_catalog(spark, data_dir), points)

@@ -39,3 +39,7 @@ class Target:
 
     year: int = 2025
     round: int = 6
+
+
+# The last round of the latest season that is over.
+LAST_SEASON = Target(2024, 5)

@@ -7,17 +7,20 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
+from rankcast import cli
 from rankcast.ml import backtests
 from rankcast.ml.clusters import cluster_trajectories
 from rankcast.ml.effects import college_and_program_effects
+from rankcast.ml.in_season import forecast_last_round
 from rankcast.ml.intervals import forecast_intervals
 from rankcast.ml.linear import least_squares
 from rankcast.ml.trees import ForestSettings, TreeModel
-from rankcast.operators.leak_free import KEY
+from rankcast.operators.leak_free import KEY, round_cutoffs
+from rankcast.plans.scorecard import score_forecasts
 from rankcast.queries import history, inputs, models
 from rankcast.schemas import OFFERING
 from rankcast.sources.tables import small_table
-from tests.builders import FINALS
+from tests.builders import FINALS, fact, star
 from tests.compare import assert_same_rows, read_export, spearman, stated_result
 
 
@@ -46,6 +49,9 @@ def assert_good_forecasts(predictions: pd.DataFrame, usable: pd.DataFrame, error
         mae = (rows.cutoff - rows.predicted_cutoff).abs().mean(skipna=False)
         assert mae < (rows.cutoff - rows.baseline_rank).abs().mean() / 2
         assert errors.set_index("year").mae[year] == pytest.approx(mae)
+        season = usable[usable.year == year]
+        copying = (season.cutoff - season.same_round_last_year.fillna(season.last_year_final)).abs()
+        assert errors.set_index("year").last_year_mae[year] == pytest.approx(copying.mean())
 
 
 def test_replayed_seasons(spark, medium_dir, usable, workspace):
@@ -109,6 +115,60 @@ def test_neither_the_test_year_nor_the_row_order_affects_a_forecast(spark, messy
     assert_same_rows(*[forecast(each).drop("cutoff", "covered") for each in (rows, altered)])
 
 
+def test_names_alone_forecast_better_than_either_name_s_mean(spark, medium_dir, features, capsys):
+    rows = models.forecast_from_names(spark, medium_dir).toPandas()
+    training, expected = features.query("year < 2024"), features.query("year == 2024").copy()
+    known = set(zip(training.college_name, training.academic_program_name, strict=True))
+    expected["is_new"] = [tuple(names) not in known for names in expected[list(OFFERING)].values]
+    for name, mean in zip(OFFERING, ("college_mean", "program_mean"), strict=True):
+        expected[mean] = expected[name].map(training.groupby(name).cutoff.mean())
+    copied = rows.columns[:-1]
+    assert_same_rows(rows[copied].fillna(0).values, expected[copied].fillna(0).values)
+    assert rows.predicted_cutoff.between(training.cutoff.min(), training.cutoff.max()).all()
+    errors = rows.dropna().iloc[:, -3:].sub(rows.cutoff, axis=0).abs().mean()
+    assert errors.predicted_cutoff < 0.8 * min(errors.college_mean, errors.program_mean)
+    assert "rmse=" in capsys.readouterr().out
+
+
+def test_the_scorecard_measures_its_own_reports(spark, medium_dir, usable, tmp_path, capsys):
+    cli.main(["scorecard", medium_dir, str(tmp_path), "--trees", "10"])
+    cases, printed = usable.query("year == 2024 and round == 5"), capsys.readouterr().out
+    copying, spread = (cases.cutoff - cases.last_year_final).abs().mean(), cases.cutoff.var(ddof=0)
+    expected = []
+    for method in ("forecast_report", "next_year_forecast"):
+        scored = cases.merge(read_export(tmp_path / method / "report"), on=list(KEY))
+        errors = scored.cutoff - scored.predicted_closing_rank
+        mae, mse = errors.abs().mean(), (errors**2).mean()
+        measures = mae, mse, mse**0.5, 1 - mse / spread, mae < copying
+        expected.append((method, len(cases), spread, copying, *measures))
+        assert mae < 2 * copying and f"{method}: mae={mae:.6g}" in printed
+    assert_same_rows(spark.read.parquet(str(tmp_path / "scorecard")), expected)
+
+
+def test_a_scorecard_without_cases_has_only_its_methods(spark, tmp_path):
+    card = score_forecasts(star(spark, [fact(2024, 5, 100.0)]), str(tmp_path))
+    methods = ("forecast_report", "next_year_forecast")
+    assert_same_rows(card, [(method, 0, *[None] * 7) for method in methods])
+
+
+def test_a_running_season_is_forecast_without_its_later_rounds(spark, medium_dir):
+    rows = models.in_season_forecast(spark, medium_dir).toPandas()
+    errors = rows[["predicted_final", "cutoff"]].sub(rows.final_cutoff, axis=0).abs().mean()
+    assert errors.predicted_final < 0.9 * errors.cutoff
+    so_far = round_cutoffs(inputs.star(spark, medium_dir)).where("year < 2024 or round <= 2")
+    early = rows.query("round <= 2").drop(columns="final_cutoff")
+    assert_same_rows(forecast_last_round(so_far, 2024, 5).drop("final_cutoff"), early.values)
+
+
+def test_a_round_s_own_quantiles_gain_weight_with_its_rows(spark):
+    past = [(2023, 1, 100.0)] * 200 + [(2023, 2, 200.0)] * 10 + [(2023, 3, 200.0)] * 50
+    season = [(2024, round_number, 1.0) for round_number in (2, 3, 4)]
+    rows = [("A", "B", *row, 100.0, 100.0, 100.0) for row in past + season]
+    columns = [*KEY, "cutoff", "same_round_last_year", "last_year_final", "past_mean"]
+    bounds = forecast_intervals(spark.createDataFrame(rows, columns), 2024)
+    assert_same_rows(bounds.select("round", "mid_rank"), [(2, 100 + 100 / 6), (3, 150), (4, 100)])
+
+
 def test_the_linear_rule_equals_numpy(spark, medium_dir, features):
     rows = features.query("year < 2024").dropna(subset=list(models.LINEAR_INPUTS))
     design = rows.assign(intercept=1)[["intercept", *models.LINEAR_INPUTS]]

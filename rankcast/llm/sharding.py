@@ -46,21 +46,24 @@ def shuffle_into_shards(
     cuts = F.from_json(F.lit(json.dumps(matrix.cumsum(axis=1).tolist())), "array<array<bigint>>")
     routes = rows.sparkSession.range(1).select(F.posexplode(cuts).alias("block", "cuts"))
 
-    destination = {
-        "shard": F.size(F.filter("cuts", lambda cut: cut <= F.col("rank"))),
-        "lane": F.pmod(F.hash(F.lit(seed), "block", "rank"), F.lit(math.ceil(4 * blocks / shards))),
-    }
+    def routed(ranked: DataFrame) -> DataFrame:
+        """Find each rank's shard by a binary search in its block's cuts, and draw its lane."""
+        ranked, shard = ranked.withColumn("shard", F.lit(0)), F.col("shard")
+        for step in (2**bit for bit in reversed(range(shards.bit_length()))):
+            is_beyond = F.get("cuts", shard + step - 1) <= F.col("rank")
+            ranked = ranked.withColumn("shard", F.when(is_beyond, shard + step).otherwise(shard))
+        lane = F.pmod(F.hash(F.lit(seed), "block", "rank"), F.lit(math.ceil(4 * blocks / shards)))
+        return ranked.withColumn("lane", lane).drop("cuts")
+
     rank = F.row_number().over(Window.partitionBy("block").orderBy("draw")).cast("long") - 1
-    sent = placed.withColumn("rank", rank).join(F.broadcast(routes), "block")
-    sent = sent.withColumns(destination).drop("cuts", "draw")
+    sent = routed(placed.withColumn("rank", rank).join(F.broadcast(routes), "block"))
 
     # Where a row goes follows from its block and rank, so lanes are sized without reading a row.
     size = F.element_at("cuts", -1)
     ranks = F.explode(F.sequence(F.lit(0), size - 1))
     census = routes.where(size > 0).repartition(max(1, blocks // 64)).withColumn("rank", ranks)
     order = [F.xxhash64(F.lit(seed), "block", "rank"), "block", "rank"]
-    numbered = with_slots(sent, "shard", order, census.withColumns(destination))
-    return numbered.select("row.*", "shard", "slot")
+    return with_slots(sent, "shard", order, routed(census)).select("row.*", "shard", "slot")
 
 
 def write_shards(sharded: DataFrame, location: str) -> None:
@@ -69,7 +72,7 @@ def write_shards(sharded: DataFrame, location: str) -> None:
 
 
 def communication_matrix(block_sizes: list[int], shards: int, seed: int) -> np.ndarray:
-    """How many rows each block sends to each shard, when a block draws the free places at random."""
+    """How many rows each block sends to each shard, if it draws the free places at random."""
     random = np.random.default_rng(seed)
     even, rest = divmod(sum(block_sizes), shards)
     free = even + (np.arange(shards) < rest)

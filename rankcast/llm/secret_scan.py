@@ -1,20 +1,21 @@
 """Finding and masking credentials, with all rules in one pass of one automaton.
 
-The pass finds every match of every rule. Only around those do a rule's own automata read back to the
-start and on to the end, so the cost of a clean text doesn't depend on the number of rules.
+The pass finds every match of every rule. Only around those do a rule's own automata read back to
+the start and on to the end, so the cost of a clean text doesn't depend on the number of rules.
 """
 
 import re
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rankcast.llm import arrays, automaton
-from rankcast.llm.frames import per_text, spare_name
+from rankcast.llm.frames import per_text
 from rankcast.llm.words import framed
 
 _FIELDS = "start", "end", "secret_start", "secret_end"
@@ -69,38 +70,18 @@ def find_secrets(docs: DataFrame, rules: Sequence[Rule] = RULES) -> DataFrame:
     scanned by itself, so repeated rows agree, and an empty table stays empty. Other columns pass
     through; one named ``findings`` is replaced.
     """
-    return docs.withColumn("findings", _findings(rules))
+    return docs.withColumn("findings", per_text(Scanner(rules).scan, _FINDINGS)("text"))
 
 
-def mask_secrets(docs: DataFrame, rules: Sequence[Rule] = RULES, mask: str = "[SECRET]") -> DataFrame:
+def mask_secrets(
+    docs: DataFrame, rules: Sequence[Rule] = RULES, mask: str = "[SECRET]"
+) -> DataFrame:
     """``docs`` with each secret in ``text`` replaced by ``mask``, and overlapping ones by one.
 
     All rows and other columns stay as they are, and so do texts without findings, null included.
     """
-    name, text = spare_name(docs, "_findings"), F.col("text")
-
-    def advance(done: Column, span: Column) -> Column:
-        start, end = span[0], span[1]
-        passed = F.concat(text.substr(done["end"] + 1, start - done["end"]), F.lit(mask))
-        parts = F.when(start >= done["end"], F.array_append(done["parts"], passed))
-        return _progress(parts.otherwise(done["parts"]), F.greatest(done["end"], end))
-
-    def finish(done: Column) -> Column:
-        return F.concat(F.array_join(done["parts"], ""), F.substr(text, done["end"] + 1))
-
-    spans = F.transform(name, lambda found: F.array(found["secret_start"], found["secret_end"]))
-    nothing = _progress(F.array().cast("array<string>"), F.lit(0))
-    masked = F.aggregate(F.sort_array(spans), nothing, advance, finish)
-    found = docs.withColumn(name, _findings(rules))
-    return found.withColumn("text", F.when(F.size(name) > 0, masked).otherwise(text)).drop(name)
-
-
-def _progress(parts: Column, end: Column) -> Column:
-    return F.struct(parts.alias("parts"), end.alias("end"))
-
-
-def _findings(rules: Sequence[Rule]) -> Column:
-    return per_text(Scanner(rules).scan, _FINDINGS)("text")
+    masked = per_text(partial(Scanner(rules).mask, mask.encode()), "binary")("text")
+    return docs.withColumn("text", F.coalesce(masked.cast("string"), "text"))
 
 
 class Scanner:
@@ -113,6 +94,31 @@ class Scanner:
         self.matchers = [automaton.matcher(rule.pattern) for rule in rules]
 
     def scan(self, texts: pa.Array) -> pa.Array:
+        """The findings of each text."""
+        data, bounds, found = self._find(texts)
+        spans, offsets = np.delete(found, 1, axis=1), np.searchsorted(found[:, 0], bounds)
+        continuations = np.flatnonzero(data & 0xC0 == 0x80)
+        spans -= np.searchsorted(continuations, spans)
+        spans -= (bounds - np.searchsorted(continuations, bounds))[arrays.owners(offsets), None]
+        kinds = pa.array([rule.kind for rule in self.rules]).take(found[:, 1])
+        findings = pa.StructArray.from_arrays([kinds, *spans.T.astype(np.int32)], type=_FINDING)
+        return pa.ListArray.from_arrays(offsets, findings)
+
+    def mask(self, mask: bytes, texts: pa.Array) -> pa.Array:
+        """Each text without its secrets; null if it has none."""
+        data, bounds, found = self._find(texts)
+        offsets, masked = np.searchsorted(found[:, 0], bounds), [None] * len(texts)
+        for row in np.flatnonzero(np.diff(offsets)):
+            kept, position = [], bounds[row]
+            for start, end in sorted(found[offsets[row] : offsets[row + 1], 3:].tolist()):
+                if start >= position:
+                    kept.append(data[position:start])
+                position = max(position, end)
+            masked[row] = mask.join([*kept, data[position : bounds[row + 1] - 1]])
+        return pa.array(masked, pa.binary())
+
+    def _find(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The texts' bytes and offsets, and each match's start, rule, end and secret's span."""
         data, bounds = arrays.byte_rows(framed(texts, b"", bytes([automaton.BARRIER])))
         states = self.searcher.run(data)
         hits = np.flatnonzero((self.searcher.accepts > 0)[states])
@@ -122,15 +128,7 @@ class Scanner:
             for number in range(len(self.rules))
             for span in self._matches(number, data, hits[matched >> number & 1 > 0])
         )
-        found = np.array(found, np.int64).reshape(-1, 5)
-        spans, offsets = np.delete(found, 1, axis=1), np.searchsorted(found[:, 0], bounds)
-
-        continuations = np.flatnonzero(data & 0xC0 == 0x80)
-        spans -= np.searchsorted(continuations, spans)
-        spans -= (bounds - np.searchsorted(continuations, bounds))[arrays.owners(offsets), None]
-        kinds = pa.array([rule.kind for rule in self.rules]).take(found[:, 1])
-        findings = pa.StructArray.from_arrays([kinds, *spans.T.astype(np.int32)], type=_FINDING)
-        return pa.ListArray.from_arrays(offsets, findings)
+        return data, bounds, np.array(found, np.int64).reshape(-1, 5)
 
     def _matches(self, number: int, data: np.ndarray, hits: np.ndarray) -> Iterator[tuple]:
         """The byte spans of a rule's matches and their secrets, from where the pass found them."""

@@ -33,6 +33,7 @@ EXAMPLES = {
     "private_key": "-----BEGIN PRIVATE KEY-----\nxxxx\n-----END PRIVATE KEY-----",
 }
 FRAGMENTS = ["token", "PassWd", "ſecret", "=", ":", " ", "'", '"', "é😀", "\n", "abc12", "AKIA", "x"]
+TEXT_PARTS = st.lists(st.sampled_from([*FRAGMENTS * 3, *EXAMPLES.values()]), max_size=30)
 
 
 @pytest.fixture(scope="module")
@@ -56,7 +57,7 @@ def scanned(scanner, texts):
 
 
 @settings(deadline=None, max_examples=200)
-@given(st.lists(st.lists(st.sampled_from([*FRAGMENTS * 3, *EXAMPLES.values()]), max_size=30), min_size=1, max_size=4))
+@given(st.lists(TEXT_PARTS, min_size=1, max_size=4))
 def test_one_pass_finds_what_each_expression_finds(scanner, parts):
     texts = list(map("".join, parts))
     assert scanned(scanner, texts) == list(map(brute_force, texts))

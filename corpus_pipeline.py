@@ -5,16 +5,22 @@ last return the columns of ``docs``, whatever their names. Nulls in any column,
 long texts are handled as each stage says, and an empty table stays empty throughout.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rankcast.llm.frames import column, stage, word_count
+from rankcast.llm.frames import column
 from rankcast.llm.jaccard_join import JoinRules, drop_near_duplicates
 from rankcast.llm.language import UNDETERMINED, fit_language_model
 from rankcast.llm.packing import plan_batches
 from rankcast.llm.queries import read_table
 from rankcast.llm.secret_scan import mask_secrets
+from rankcast.llm.segmentation import count_pieces, load_vocabulary
 from rankcast.llm.substring_dedup import remove_repeated_passages
+from rankcast.session import build_session
+from rankcast.sources.scratch import new_workspace
+from rankcast.sources.tables import publish, spread
 
 MIN_LANGUAGE_SCORE = 0.5
 
@@ -56,8 +62,8 @@ def hide_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 
 def pack_batches(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Place every row's words and end token in batches. A null or empty text is just its end."""
-    return plan_batches(docs, word_count("text") + 1)
+    """Place every row's pieces and end token in batches. A null or empty text is just its end."""
+    return plan_batches(docs, count_pieces("text", load_vocabulary()) + 1)
 
 
 STAGES = [
@@ -69,14 +75,29 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to ``documents``. Each result is written to the shared folder and reread."""
-    docs = read_table(spark, sf_dir)
+def run(spark: SparkSession, sf_dir: str, location: str | None = None) -> DataFrame:
+    """Apply the stages to ``documents``, and return the last one's result.
+
+    Each result is written as ``<location>/<stage>`` and reread; by default in the shared folder.
+    """
+    location = location or new_workspace(spark, "corpus")
+    docs = spread(read_table(spark, sf_dir), "doc_id")
     for name, function in STAGES:
-        docs = stage(function(spark, docs, sf_dir), name)
+        docs = publish(function(spark, docs, sf_dir), f"{location}/{name}")
     return docs
 
 
+def main() -> None:
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("tables", help="the folder that holds documents.parquet")
+    parser.add_argument("output", help="a new folder for the result of each stage")
+    arguments = parser.parse_args()
+    spark = build_session()
+    run(spark, arguments.tables, arguments.output)
+    for name, _ in STAGES:
+        print(f"{name}: {spark.read.parquet(f'{arguments.output}/{name}').count()} rows")
+
+
 def _wrapped(docs: DataFrame) -> DataFrame:
     """Put the columns out of reach of those that an operator adds."""
     return docs.select("doc_id", "text", F.struct(*map(column, docs.columns)).alias("row"))
@@ -89,3 +110,7 @@ def _unwrapped(rows: DataFrame) -> DataFrame:
         length = F.when(F.col("text") != F.col("row.text"), F.length("text"))
         row = row.withField("n_chars", F.coalesce(length, "row.n_chars"))
     return rows.select(row.alias("row")).select("row.*")
+
+
+if __name__ == "__main__":
+    main()

@@ -72,7 +72,7 @@ class Automaton:
 
 
 def searcher(patterns: Sequence[str]) -> Automaton:
-    """An automaton that accepts as soon as a match of one of the patterns, from any start, is whole.
+    """An automaton that accepts as soon as a match of any pattern, from any start, is whole.
 
     Following matches any further would need a state for every combination of open ones.
     """
@@ -123,7 +123,7 @@ class _Positions:
         return [0 if whole >> at & 1 else following for at, following in enumerate(self.follow)]
 
     def _sequence(self, items: Sequence, flags: int) -> tuple[bool, int, int]:
-        """Add parsed items. Returns whether they may be empty, and their first and last positions."""
+        """Add parsed items. Returns if they may be empty, and their first and last positions."""
         may_be_empty, first, last = True, 0, 0
         for item in items:
             is_optional, opens, closes = self._item(*item, flags)

@@ -5,12 +5,11 @@ from collections.abc import Callable, Iterator, Sequence
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from rankcast.functions.joins import ROW_BYTES, broadcast_if_small
 from rankcast.llm.words import CHUNK_BYTES, chunks
-from rankcast.sources.scratch import new_workspace
-from rankcast.sources.tables import publish
 
 WORD = r"[^\x20\x09-\x0D]+"
 
@@ -57,11 +56,6 @@ def word_count(text: Column | str) -> Column:
     return F.zeroifnull(F.regexp_count(text, F.lit(WORD)))
 
 
-def stage(rows: DataFrame, purpose: str) -> DataFrame:
-    """Compute ``rows`` once into a Parquet table in the shared folder, and read them from there."""
-    return publish(rows, new_workspace(rows.sparkSession, purpose))
-
-
 def measured(table: DataFrame, row_bytes: Column | int = ROW_BYTES) -> DataFrame:
     """A staged table as the side of a join: broadcast if it proves small, shuffled otherwise."""
     return broadcast_if_small(table, table.select(F.sum(F.lit(row_bytes))).first()[0] or 0)
@@ -117,8 +111,11 @@ def paired_groups(
     schema: StructType | str,
 ) -> DataFrame:
     """Apply ``function`` to the rows of both sides that agree in ``keys``."""
-    right = right.toDF(*right.columns)
-    return left.groupBy(*keys).cogroup(right.groupBy(*keys)).applyInArrow(function, schema)
+    schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+    # Timestamps arrive in the session's time zone, but must go back in UTC.
+    expected = to_arrow_schema(schema)
+    groups = left.groupBy(*keys).cogroup(right.toDF(*right.columns).groupBy(*keys))
+    return groups.applyInArrow(lambda mine, other: function(mine, other).cast(expected), schema)
 
 
 def with_slots(rows: DataFrame, group: str, order: Sequence, census: DataFrame) -> DataFrame:

@@ -23,13 +23,15 @@ from pyspark.sql import functions as F
 from rankcast.functions.joins import lookup_join
 from rankcast.llm import arrays, frames
 from rankcast.llm.components import connected_components
-from rankcast.llm.frames import measured, stage
+from rankcast.llm.frames import measured
 from rankcast.llm.shingle_sets import Sets, signatures
 from rankcast.llm.voronoi import CORE, HOME, join_regions, split_region
+from rankcast.sources.scratch import stage
 
 _MAX_PIVOTS = 32
 _MEMBER_BYTES = 1024
 _PLACED = "region bigint, key binary, copies bigint, shingles binary, role int, cell bigint"
+_LINKS = "node binary, other binary, links bigint"
 
 
 @dataclass(frozen=True)
@@ -215,12 +217,12 @@ def _leaf_links(members: DataFrame, rules: JoinRules) -> DataFrame:
         members.withColumn("slice", F.explode(visits))
         .repartition("region", "slice")
         .sortWithinPartitions("region", "slice")
-        .mapInArrow(partial(join_regions, rules.similarity), "node binary, other binary, links long")
+        .mapInArrow(partial(join_regions, rules.similarity), _LINKS)
     )
 
 
 def _core_links(cores: DataFrame) -> DataFrame:
     """Every member of a core is linked with all others, which needs only their number."""
-    totals = cores.groupBy("region").agg(F.min("key").alias("other"), F.sum("copies").alias("total"))
-    joined = lookup_join(cores, totals, ["region"])
+    totals = cores.groupBy("region").agg(F.min("key"), F.sum("copies"))
+    joined = lookup_join(cores, totals.toDF("region", "other", "total"), ["region"])
     return joined.selectExpr("key as node", "other", "total - copies as links")

@@ -69,7 +69,7 @@ def nearest_neighbours(
 
     def tiled(rows: DataFrame, own: str, owns: int, other: str, others: int) -> DataFrame:
         rows = rows.withColumn(own, F.pmod(F.xxhash64("vec_id", "embedding"), F.lit(owns)))
-        rows = rows.withColumn(other, F.explode(F.sequence(F.lit(0).cast("long"), F.lit(others - 1))))
+        rows = rows.withColumn(other, F.expr(f"explode(sequence(0L, {others - 1}))"))
         task = ((F.col("block") * batches + F.col("batch")) % tasks).cast("int")
         return dealt(rows.withColumn("task", task), "task", tasks)
 

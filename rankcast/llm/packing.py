@@ -1,15 +1,17 @@
 """Batches of similar lengths, from the length buckets that waste the least padding."""
 
-import math
+from bisect import bisect_left
 from dataclasses import dataclass
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rankcast.llm.frames import stage, with_slots
+from rankcast.llm.frames import with_slots
+from rankcast.sources.scratch import stage
 
-_MIN_LANES = 64
+# A bucket is numbered in lanes, as many as its share of the sequences calls for.
+_MIN_LANES = 1024
 _LANE_ROWS = 1_000_000
 
 
@@ -41,13 +43,15 @@ def plan_batches(docs: DataFrame, length: Column, rules: BatchRules = BatchRules
     """
     lengths = stage(docs.select("doc_id", length.cast("long").alias("length")), "lengths")
     starts = F.sequence(F.lit(0), F.col("length") - 1, F.lit(rules.max_length))
-    size = F.least(F.col("length") - F.col("token_start"), F.lit(rules.max_length)).cast("int")
+    tokens = F.least(F.col("length") - F.col("token_start"), F.lit(rules.max_length)).cast("int")
     sequences = lengths.where("length > 0").withColumn("token_start", F.explode(starts))
-    sequences = sequences.select("doc_id", "token_start", size.alias("n_tokens"))
+    sequences = sequences.select("doc_id", "token_start", tokens.alias("n_tokens"))
 
     histogram = dict(sequences.groupBy("n_tokens").count().collect())
     limits = optimal_limits(histogram, rules.buckets) or [rules.max_length]
-    counts = np.bincount(np.searchsorted(limits, list(histogram)), list(histogram.values()))
+    counts = np.zeros(len(limits), np.int64)
+    for size, count in histogram.items():
+        counts[bisect_left(limits, size)] += count
     capacities = [rules.token_budget // limit for limit in limits]
     first_batches = [0, *np.cumsum(np.ceil(counts / capacities), dtype=np.int64).tolist()]
 
@@ -56,10 +60,11 @@ def plan_batches(docs: DataFrame, length: Column, rules: BatchRules = BatchRules
 
     identity = sequences.columns
     draw = F.xxhash64(F.lit(rules.seed), *identity)
-    lanes = [max(_MIN_LANES * len(limits) * count / counts.sum(), count / _LANE_ROWS) for count in counts]
+    lane_rows = min(_LANE_ROWS, counts.sum() // _MIN_LANES + 1)
+    lanes = [int(count // lane_rows) + 1 for count in counts]
     bucket = F.size(F.filter(F.lit(limits), lambda limit: limit < F.col("n_tokens")))
     sequences = sequences.withColumn("bucket", bucket)
-    sequences = sequences.withColumn("lane", F.pmod(draw, of_bucket([*map(math.ceil, lanes), 1])))
+    sequences = sequences.withColumn("lane", F.pmod(draw, of_bucket(lanes)))
     numbered = with_slots(sequences, "bucket", [draw, *identity], sequences)
     return numbered.withColumn("capacity", of_bucket(capacities)).select(
         *identity,

@@ -12,8 +12,9 @@ from pyspark.sql import functions as F
 
 from rankcast.functions.joins import ROW_BYTES
 from rankcast.llm import arrays, frames
-from rankcast.llm.frames import measured, stage
+from rankcast.llm.frames import measured
 from rankcast.llm.words import Words
+from rankcast.sources.scratch import stage
 
 SYMBOLS = b"#*$%&|<>"
 

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rankcast.llm import segmentation
-from rankcast.llm.frames import single_spaced, word_count
+from rankcast.llm.frames import single_spaced
 from rankcast.llm.jaccard_join import JoinRules, similarity_classes
 from rankcast.llm.language import fit_language_model
 from rankcast.llm.neighbours import nearest_neighbours
@@ -14,7 +14,7 @@ from rankcast.llm.secret_scan import find_secrets
 from rankcast.llm.sharding import shuffle_into_shards
 from rankcast.llm.substring_dedup import remove_repeated_passages
 from rankcast.llm.suffix_tree import SuffixTree
-from rankcast.sources.tables import input_location
+from rankcast.sources.tables import input_location, spread
 
 BASE_SECRET_KINDS = "assign", "access", "hex"
 
@@ -25,7 +25,7 @@ def read_table(spark: SparkSession, data_dir: str, name: str = "documents") -> D
 
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """What is left of each document without the 35-word windows that occur twice in the corpus."""
-    cleaned = remove_repeated_passages(_texts(spark, data_dir), window=35)
+    cleaned = remove_repeated_passages(read_table(spark, data_dir).select("doc_id", "text"), 35)
     digest = F.sha2(single_spaced(F.coalesce("text", F.lit(""))), 256).alias("kept_sha256")
     return cleaned.select("doc_id", "n_words", "n_removed", digest, "removed_spans")
 
@@ -59,7 +59,8 @@ def shuffled_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     no ``grown_shard`` is given.
     """
     content = F.coalesce("text", F.lit("")).cast("binary")
-    return shuffle_into_shards(_texts(spark, data_dir), shards=40).select(
+    docs = read_table(spark, data_dir).select("doc_id", "text")
+    return shuffle_into_shards(docs, shards=40).select(
         "doc_id",
         (F.length(content).cast("long") + 16).alias("size"),
         F.crc32(content).alias("text_crc32"),
@@ -86,8 +87,9 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def length_batches(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The training batches for all documents, each counted as its words and an end token."""
-    return plan_batches(_texts(spark, data_dir), word_count("text") + 1)
+    """The training batches for all documents, each counted as its pieces and an end token."""
+    pieces = segmentation.count_pieces("text", segmentation.load_vocabulary())
+    return plan_batches(_texts(spark, data_dir), pieces + 1)
 
 
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -100,7 +102,7 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's measures, and whether enough is left without its source's shared lines."""
-    return apply_quality_rules(read_table(spark, data_dir), host="source").select(
+    return apply_quality_rules(_texts(spark, data_dir, "source"), host="source").select(
         "doc_id",
         "n_words",
         "word_chars",
@@ -138,8 +140,8 @@ def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def _texts(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir).select("doc_id", "text")
+def _texts(spark: SparkSession, data_dir: str, *more: str) -> DataFrame:
+    return spread(read_table(spark, data_dir).select("doc_id", "text", *more), "doc_id")
 
 
 def _fold(folds: int) -> Column:

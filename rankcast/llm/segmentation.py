@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from rankcast.llm import arrays
 from rankcast.llm.frames import per_text, with_fields
 from rankcast.llm.lattice import NO_PATH, UNITS_PER_NAT, Lattice, Vocabulary
-from rankcast.llm.words import CHUNK_BYTES
+from rankcast.llm.words import CHUNK_BYTES, chunks
 
 _SEGMENTED = (
     "ids array<int>, score double, alternatives array<struct<score: double,"
@@ -78,13 +78,19 @@ def segment(docs: DataFrame, vocabulary: Vocabulary, n_best: int = 4) -> DataFra
 
 
 def count_pieces(text: Column | str, vocabulary: Vocabulary) -> Column:
-    """The length of a text's best segmentation; 0 for null."""
+    """The length of a text's best segmentation; 0 for null.
+
+    No lattice has to be kept for this, so chunks can be larger and share more of their words.
+    """
 
     def counts(texts: pa.Array) -> pa.Array:
-        lattice, words, offsets = _lattice_of(vocabulary, texts)
-        return pa.array(arrays.row_sums(np.diff(lattice.id_offsets)[words], offsets))
+        distinct, words, offsets = _spaced_words(texts)
+        sizes = np.zeros(len(distinct), np.int32)
+        for part in chunks(distinct):
+            sizes[part] = np.diff(Lattice(vocabulary, distinct[part]).id_offsets)
+        return pa.array(arrays.row_sums(sizes[words], offsets))
 
-    return per_text(counts, "bigint")(text)
+    return per_text(counts, "bigint", 8 * CHUNK_BYTES)(text)
 
 
 def apply_edits(ids: Column, edits: Column) -> Column:
@@ -114,15 +120,16 @@ def decode(ids: Column | str, vocabulary: Vocabulary) -> Column:
 def _decode(spellings: pa.Array, lists: pa.Array, sizes: np.ndarray) -> pa.Array:
     blank = len(spellings) - 1
     ids = lists.flatten().fill_null(blank).to_numpy()
-    data, offsets = arrays.byte_rows(spellings.take(np.where((ids < 0) | (ids > blank), blank, ids)))
+    ids = np.where((ids < 0) | (ids > blank), blank, ids)
+    data, offsets = arrays.byte_rows(spellings.take(ids))
     offsets = offsets[arrays.offsets_of(sizes)]
     starts = offsets[:-1][np.diff(offsets) > 0]
     spaces = starts[data[starts] == 0x20]
     return arrays.binary_array(np.delete(data, spaces), offsets - np.searchsorted(spaces, offsets))
 
 
-def _lattice_of(vocabulary: Vocabulary, texts: pa.Array) -> tuple[Lattice, np.ndarray, np.ndarray]:
-    """The lattice of the distinct words, each with the spaces before it, and the texts' words."""
+def _spaced_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
+    """The distinct words, each with the spaces before it, and the texts as their numbers."""
     data, bounds = arrays.byte_rows(texts)
     is_filled = np.diff(bounds) > 0
     data = np.insert(data, bounds[:-1][is_filled], 0x20)
@@ -132,12 +139,12 @@ def _lattice_of(vocabulary: Vocabulary, texts: pa.Array) -> tuple[Lattice, np.nd
     begins[bounds[:-1][is_filled]] = True
     starts = np.flatnonzero(begins)
     words = arrays.binary_array(data, np.append(starts, len(data))).dictionary_encode()
-    lattice = Lattice(vocabulary, words.dictionary)
-    return lattice, words.indices.to_numpy(), np.searchsorted(starts, bounds)
+    return words.dictionary, words.indices.to_numpy(), np.searchsorted(starts, bounds)
 
 
 def _segment(vocabulary: Vocabulary, n_best: int, texts: pa.Array) -> pa.Array:
-    lattice, words, offsets = _lattice_of(vocabulary, texts)
+    distinct, words, offsets = _spaced_words(texts)
+    lattice = Lattice(vocabulary, distinct)
     sizes = np.diff(lattice.id_offsets)[words]
     ids = lattice.ids[arrays.ranges(lattice.id_offsets[words], sizes)]
     id_offsets, margins = arrays.offsets_of(sizes), lattice.margins[words]

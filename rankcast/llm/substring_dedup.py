@@ -78,7 +78,7 @@ def remove_repeated_passages(
 
 
 def _recurring(sightings: DataFrame, key: list[str], flag: Column) -> DataFrame:
-    """Per shard, bitmaps of the ``places`` of keys that recur in the corpus, and of their ``flags``."""
+    """Per shard, bitmaps of the ``places`` of recurring keys, and of their ``flags``."""
     bit = F.expr("shiftleft(1L, place % 64)")
     return (
         sightings.withColumn("occurrences", F.sum("uses").over(Window.partitionBy(*key)))
@@ -161,7 +161,8 @@ def _cut_out(texts: pa.ChunkedArray, words: Words, removed: np.ndarray) -> dict:
         kept, position = [], words.bounds[doc]
         for start, end in edges.reshape(-1, 2) + first:
             is_tail = end == last and start > first
-            kept.append(words.data[position : words.ends[start - 1] if is_tail else words.starts[start]])
+            until = words.ends[start - 1] if is_tail else words.starts[start]
+            kept.append(words.data[position:until])
             position = words.starts[end] if end < last else words.ends[end - 1]
         cleaned[doc] = b"".join([*kept, words.data[position : words.bounds[doc + 1] - 1]])
     span = pa.struct({"start": pa.int64(), "end": pa.int64()})

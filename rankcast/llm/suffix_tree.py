@@ -20,8 +20,9 @@ from pyspark.sql import functions as F
 
 from rankcast.functions.joins import lookup_join
 from rankcast.llm import arrays
-from rankcast.llm.frames import map_texts, per_text, stage
+from rankcast.llm.frames import map_texts, per_text
 from rankcast.llm.words import Words, chunks, framed
+from rankcast.sources.scratch import stage
 
 # Tokens are in lower case, so no word can be taken for the end of a text.
 END = b"END"
@@ -89,7 +90,8 @@ class Contexts:
         above = self.depths[-1]
         context, suffixes = np.divmod(keys, len(self.alphabet))
         if above.keys is not None:
-            suffixes = above.keys.get_indexer(above.suffixes[context] * len(self.alphabet) + suffixes)
+            suffix_keys = above.suffixes[context] * len(self.alphabet) + suffixes
+            suffixes = above.keys.get_indexer(suffix_keys)
 
         def per_context(values: np.ndarray | None) -> np.ndarray:
             return np.bincount(context, values, len(above.counts))

@@ -5,6 +5,7 @@ import re
 import string
 from collections.abc import Sequence
 
+import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
@@ -52,6 +53,12 @@ def sample_docs(data_dir: str) -> list[Doc]:
     return list(zip(table["doc_id"].to_pylist(), table["text"].to_pylist(), strict=True))
 
 
+def stated(data_dir: str, sql: str) -> pa.Table:
+    with duckdb.connect() as connection:
+        connection.read_parquet(f"{data_dir}/documents.parquet").create_view("documents")
+        return connection.sql(sql).to_arrow_table()
+
+
 def frame(spark: SparkSession, docs: Sequence[tuple], *more: str) -> DataFrame:
     """Rows of ``doc_id``, ``text`` and the text columns ``more``."""
     schema = pa.schema({"doc_id": pa.int64()} | dict.fromkeys(("text", *more), pa.string()))

@@ -9,7 +9,7 @@ import pandas as pd
 import pyarrow as pa
 import pytest
 
-from rankcast.llm import queries, voronoi
+from rankcast.llm import queries, statements, voronoi
 from rankcast.llm.components import connected_components
 from rankcast.llm.jaccard_join import JoinRules, drop_near_duplicates, similarity_classes
 from rankcast.llm.shingle_sets import Sets, overlaps, signatures
@@ -25,8 +25,8 @@ def shingles(text, width):
 
 def linked_pairs(sets, percent):
     pairs = combinations(enumerate(sets), 2)
-    shared = ((i, j, len(a & b), len(a) + len(b)) for (i, a), (j, b) in pairs)
-    return {(i, j) for i, j, both, total in shared if both and 100 * both >= percent * (total - both)}
+    shared = ((i, j, len(a & b), len(a) + len(b)) for (i, a), (j, b) in pairs if a and b)
+    return {(i, j) for i, j, both, total in shared if 100 * both >= percent * (total - both)}
 
 
 def brute_force(docs, width, percent):
@@ -122,6 +122,7 @@ def test_contraction_finds_the_components_of_paths_and_stars(spark):
     assert sorted(groups) == [list(range(61)), list(range(100, 300))]
 
 
-def test_the_query_matches_all_pairs(spark, small_dir):
-    expected = brute_force(corpora.sample_docs(small_dir), 3, 90)
-    assert_same_rows(queries.near_duplicate_classes(spark, small_dir), expected)
+def test_the_query_matches_its_statement(spark, odd_dir):
+    expected = corpora.stated(odd_dir, statements.NEAR_DUPLICATE_CLASSES)
+    assert_same_rows(queries.near_duplicate_classes(spark, odd_dir), expected)
+    assert_same_rows(expected, brute_force(corpora.sample_docs(odd_dir), 3, 90))

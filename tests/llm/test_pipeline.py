@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 import corpus_pipeline
 from rankcast.llm import queries
-from rankcast.llm.frames import stage
+from rankcast.llm.segmentation import load_vocabulary, segment
+from rankcast.sources.scratch import stage
 from tests.llm import corpora
 from tests.llm.corpora import edited, frame, prose
 
@@ -16,7 +17,8 @@ from tests.llm.corpora import edited, frame, prose
 def empty_dir(spark, small_dir, tmp_path_factory):
     folder = tmp_path_factory.mktemp("empty")
     for name in ("documents", "embeddings"):
-        queries.read_table(spark, small_dir, name).limit(0).write.parquet(f"{folder}/{name}.parquet")
+        no_rows = queries.read_table(spark, small_dir, name).limit(0)
+        no_rows.write.parquet(f"{folder}/{name}.parquet")
     return str(folder)
 
 
@@ -53,7 +55,7 @@ def test_each_stage_catches_its_cases_and_leaves_the_rest_alone(spark, small_dir
     assert [cut[n] for n in (1, 2, 5, 6, 8)] == [texts[1], original, a, b, texts[8]]
     assert [masked[n] for n in (1, 8)] == [texts[1], "w1 password: [SECRET] w2"]
     plan = corpus_pipeline.pack_batches(spark, rows, small_dir).collect()
-    tokens = sum(len(corpora.words_of(row.text)) + 1 for row in results[-1])
+    tokens = sum(len(row.ids) + 1 for row in segment(rows, load_vocabulary(), 1).collect())
     assert sum(row.n_tokens for row in plan) == tokens
 
 

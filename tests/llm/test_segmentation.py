@@ -84,5 +84,6 @@ def test_ids_that_spell_nothing_or_half_a_character_decode(spark, vocabulary):
 def test_the_sentencepiece_library_reads_the_query_s_ids(spark, small_dir):
     model = sentencepiece.SentencePieceProcessor(model_file=segmentation.default_model_file())
     found = queries.best_segmentations(spark, small_dir).collect()
-    assert {row.doc_id: model.decode(row.ids) for row in found} == dict(corpora.sample_docs(small_dir))
+    decoded = {row.doc_id: model.decode(row.ids) for row in found}
+    assert decoded == dict(corpora.sample_docs(small_dir))
     assert all(row.round_trip for row in found)

@@ -6,7 +6,7 @@ from collections import Counter
 
 import pytest
 
-from rankcast.llm import queries
+from rankcast.llm import queries, statements
 from rankcast.llm.substring_dedup import remove_repeated_passages
 from tests.compare import assert_same_rows
 from tests.llm import corpora
@@ -43,6 +43,7 @@ def test_odd_rows_and_parts_of_a_hot_passage(spark):
     docs = [(n, f"{prose(rng, n % 7)} {part} {prose(rng, n % 5)}") for n, part in enumerate(parts)]
     docs += [*corpora.odd_docs(), (700, long), (701, f"before {long} after")]
     rows = corpora.with_clashes(frame(spark, docs), "n_words", "shard")
+    rows = rows.selectExpr("*", "map('id', doc_id) as tags", "now() as seen", "null as nothing")
     found = remove_repeated_passages(rows, shard_bytes=80_000).collect()
     assert_same_rows(summary(found), brute_force(docs, 35))
     assert corpora.clashes_survive(found)
@@ -50,15 +51,18 @@ def test_odd_rows_and_parts_of_a_hot_passage(spark):
 
 
 def test_kept_words_keep_their_white_space(spark):
-    docs = [(1, " a\tb x y z\nc\n"), (2, "x y z  d"), (3, "e\n\nx  y z\n"), (4, "x y z"), (5, "X y z")]
+    docs = list(enumerate([" a\tb x y z\nc\n", "x y z  d", "e\n\nx  y z\n", "x y z", "X y z"]))
     found = remove_repeated_passages(frame(spark, docs), window=3).orderBy("doc_id").collect()
     assert [row.text for row in found] == [" a\tb c\n", "d", "e\n", "", "X y z"]
     assert [row.removed_spans for row in found] == [[(2, 5)], [(0, 3)], [(1, 4)], [(0, 3)], []]
 
 
-def test_the_query_digests_what_is_kept(spark, small_dir):
+def test_the_query_digests_what_is_kept(spark, odd_dir):
     expected = [
         (*counts, hashlib.sha256(kept.encode()).hexdigest())
-        for *counts, kept in brute_force(corpora.sample_docs(small_dir), 35)
+        for *counts, kept in brute_force(corpora.sample_docs(odd_dir), 35)
     ]
-    assert_same_rows(queries.repeated_passages(spark, small_dir).drop("removed_spans"), expected)
+    found = queries.repeated_passages(spark, odd_dir).toArrow()
+    assert_same_rows(found.drop_columns("removed_spans"), expected)
+    stated = corpora.stated(odd_dir, statements.REPEATED_PASSAGES)
+    assert sorted(map(str, found.to_pylist())) == sorted(map(str, stated.to_pylist()))

@@ -129,7 +129,9 @@ def _neighbourhoods(texts: DataFrame, rules: JoinRules) -> DataFrame:
     common = counts.orderBy(F.desc("texts"), "shingle").limit(rules.common_shingles).toArrow()
     common = pd.Index(common["shingle"].to_numpy().view(np.uint64))
 
-    signed = frames.map_texts(texts, partial(_sign, rules, common), "signature bigint, node bigint")
+    # What a chunk reports depends on its rows, so a repeated task must form the same chunks.
+    ordered = texts.sortWithinPartitions("node")
+    signed = frames.map_texts(ordered, partial(_sign, rules, common), "signature long, node long")
     edges = signed.selectExpr("node", "min(node) over (partition by signature) as other")
     regions = measured(connected_components(edges)).toDF("node", "region")
     packed = frames.per_text(lambda texts: Sets.of_texts(texts, width).to_arrow(), "binary")

@@ -4,6 +4,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
+from rankcast.functions import joins
 from tests.llm import corpora
 
 
@@ -14,3 +15,9 @@ def odd_dir(small_dir: str, tmp_path_factory: pytest.TempPathFactory) -> str:
     ids, texts = zip(*corpora.sample_docs(small_dir), *corpora.odd_docs(), strict=True)
     pq.write_table(pa.table({"doc_id": ids, "text": texts}), folder / "documents.parquet")
     return str(folder)
+
+
+@pytest.fixture
+def nothing_is_small(as_if_large: None, monkeypatch: pytest.MonkeyPatch) -> None:
+    """Makes every measured table take the way of one that is too large to broadcast."""
+    monkeypatch.setattr(joins, "BROADCAST_LIMIT_BYTES", -1)

@@ -106,7 +106,7 @@ def test_regions_that_are_split_among_tasks_give_exact_classes_for_odd_rows(spar
     assert corpora.clashes_survive(found)
 
 
-def test_one_row_of_each_group_stays(spark):
+def test_one_row_of_each_group_stays(spark, nothing_is_small):
     rng = random.Random(5)
     a, b, c, d = (prose(rng, 100) for _ in range(4))
     docs = [(3, a), (2, a.upper()), (None, a), (4, edited(rng, a, 1)), (5, b), (5, b), (6, d)]

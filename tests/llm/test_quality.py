@@ -46,7 +46,7 @@ def brute_force(docs):
         yield doc_id, words, *others, failed, kept, len(lines) - len(left), lost, cleaned
 
 
-def test_shared_lines_go_per_host_and_depleted_documents_are_rejected(spark):
+def test_shared_lines_go_per_host_and_depleted_documents_are_rejected(spark, nothing_is_small):
     rng = random.Random(1)
 
     def line(words):

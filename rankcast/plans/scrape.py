@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from rankcast.functions.joins import lookup_join
 from rankcast.operators import pages as page_tables
 from rankcast.operators.snapshots import text_records
-from rankcast.plans.load import LoadReport, write_load
+from rankcast.plans.load import LoadReport, not_yet_loaded, write_load
 from rankcast.schemas import ADDRESS, INT, LONG, PORTAL_PAGES, STRING, TIMESTAMP, schema
 from rankcast.sources.change_log import ChangeLog, record_change
 from rankcast.sources.file_tree import write_files
@@ -58,7 +58,7 @@ def load_pages(warehouse: Warehouse, pages_location: str) -> LoadReport:
         tried = transaction.read(UNUSABLE_ADDRESSES).union(scraped.select(*ADDRESS)).distinct()
         unusable = lookup_join(tried, transaction.stored_rows(LOADED_PAGES), ADDRESS, "left_anti")
         transaction.replace(UNUSABLE_ADDRESSES, unusable)
-        records = text_records(sources, F.col("snapshot_text"))
+        records = text_records(not_yet_loaded(transaction, sources), F.col("snapshot_text"))
         refetched = sources.select("path", "old_path").dropna()
         return write_load(transaction, records, superseded=refetched)
 

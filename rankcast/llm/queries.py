@@ -41,15 +41,8 @@ def best_segmentations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's four best segmentations, and whether the best decodes to the text."""
     vocabulary = segmentation.load_vocabulary()
     encoded = segmentation.segment(_texts(spark, data_dir), vocabulary, n_best=4)
-    round_trip = segmentation.decode("ids", vocabulary).eqNullSafe(F.col("text"))
-    return encoded.select(
-        "doc_id",
-        F.array_size("ids").cast("long").alias("n_pieces"),
-        "ids",
-        "score",
-        "alternatives",
-        round_trip.alias("round_trip"),
-    )
+    pieces = F.array_size("ids").cast("long").alias("n_pieces")
+    return encoded.select("doc_id", pieces, "ids", "score", "alternatives", "round_trip")
 
 
 def shuffled_shards(spark: SparkSession, data_dir: str) -> DataFrame:

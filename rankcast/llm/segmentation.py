@@ -12,6 +12,7 @@ from itertools import islice, pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import sentencepiece
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -22,7 +23,7 @@ from rankcast.llm.lattice import NO_PATH, UNITS_PER_NAT, Lattice, Vocabulary
 from rankcast.llm.words import CHUNK_BYTES, chunks
 
 _SEGMENTED = (
-    "ids array<int>, score double, alternatives array<struct<score: double,"
+    "ids array<int>, score double, round_trip boolean, alternatives array<struct<score: double,"
     " edits: array<struct<start: int, length: int, ids: array<int>>>>>"
 )
 _EDIT = pa.struct({"start": pa.int32(), "length": pa.int32(), "ids": pa.list_(pa.int32())})
@@ -66,7 +67,8 @@ def segment(docs: DataFrame, vocabulary: Vocabulary, n_best: int = 4) -> DataFra
 
     A score is a natural log probability. The alternatives are the next ``n_best - 1``, best first,
     or all that exist. Each is stored as its edits to ``ids``; ``apply_edits`` spells it out. Texts
-    get a leading space and are not normalised, so ``decode`` gives back exactly the input.
+    get a leading space and are not normalised, so ``decode`` gives back exactly the input. The
+    same pass decodes every text's ids, and ``round_trip`` says whether that held.
 
     A null text gives nulls, an empty one no ids and the score 0. Texts of any length are encoded
     whole. Among equal scores, the longer last piece comes first. Each row is encoded by itself, so
@@ -105,24 +107,23 @@ def apply_edits(ids: Column, edits: Column) -> Column:
 
 def decode(ids: Column | str, vocabulary: Vocabulary) -> Column:
     """The text that ids spell. Null stays null; control, unknown and null ids spell nothing."""
-    spellings = pa.concat_arrays([vocabulary.spellings, pa.array([b""])])
+    spellings = vocabulary.spellings
 
     def decoded(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for lists in batches:
             sizes = lists.value_lengths().fill_null(0).to_numpy()
             for chunk in arrays.bounded_slices(sizes, CHUNK_BYTES):
-                yield _decode(spellings, lists[chunk], sizes[chunk])
+                yield _decode(spellings, lists[chunk])
 
     text = F.make_valid_utf8(F.arrow_udf(decoded, "binary")(ids).cast("string"))
     return F.when(F.isnotnull(ids), text)
 
 
-def _decode(spellings: pa.Array, lists: pa.Array, sizes: np.ndarray) -> pa.Array:
-    blank = len(spellings) - 1
-    ids = lists.flatten().fill_null(blank).to_numpy()
-    ids = np.where((ids < 0) | (ids > blank), blank, ids)
+def _decode(spellings: pa.Array, lists: pa.Array) -> pa.Array:
+    ids = lists.flatten().fill_null(-1).to_numpy()
+    ids = pa.array(ids, mask=(ids < 0) | (ids >= len(spellings)))
     data, offsets = arrays.byte_rows(spellings.take(ids))
-    offsets = offsets[arrays.offsets_of(sizes)]
+    offsets = offsets[arrays.offsets_of(lists.value_lengths().fill_null(0).to_numpy())]
     starts = offsets[:-1][np.diff(offsets) > 0]
     spaces = starts[data[starts] == 0x20]
     return arrays.binary_array(np.delete(data, spaces), offsets - np.searchsorted(spaces, offsets))
@@ -158,9 +159,11 @@ def _segment(vocabulary: Vocabulary, n_best: int, texts: pa.Array) -> pa.Array:
         alternatives.append(
             [(-(cost + loss) / UNITS_PER_NAT, _edits(starts, best, new)) for loss, new in others]
         )
+    encoded = pa.ListArray.from_arrays(id_offsets[offsets], ids)
     fields = {
-        "ids": pa.ListArray.from_arrays(id_offsets[offsets], ids),
+        "ids": encoded,
         "score": pa.array(-costs / UNITS_PER_NAT),
+        "round_trip": pc.equal(_decode(vocabulary.spellings, encoded), texts.cast(pa.binary())),
         "alternatives": pa.array(alternatives, _ALTERNATIVES),
     }
     return pa.StructArray.from_arrays(list(fields.values()), list(fields), mask=texts.is_null())

@@ -64,6 +64,7 @@ def test_odd_texts_get_their_best_segmentations_and_all_decode(spark, vocabulary
         if row.text is None:
             assert (row.ids, row.score, row.alternatives, row.size) == (None, None, None, 0)
             continue
+        assert row.round_trip
         expected = lowest_costs(vocabulary, f" {row.text}" if row.text else "", 6)
         scores = [row.score, *(other.score for other in row.alternatives)]
         assert [-score * UNITS_PER_NAT for score in scores] == expected

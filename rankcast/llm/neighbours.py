@@ -16,7 +16,6 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from rankcast.llm import arrays
 from rankcast.llm.frames import dealt, paired_groups
 
 _FOUND = pa.schema({"query_id": pa.int64(), "vec_id": pa.int64(), "score": pa.float64()})
@@ -31,7 +30,7 @@ class SearchRules:
     miss_probability: float = 0.05
     """The chance that a vector right at the search radius has too few collisions."""
     growth: float = 1.15
-    """The factor by which the radius grows once vectors come close to the threshold."""
+    """The least factor by which the radius grows in a step."""
     block_vectors: int = 8192
     block_queries: int = 8192
     seed: int = 42
@@ -96,7 +95,10 @@ def _usable(rows: DataFrame) -> DataFrame:
 
 
 class CollisionIndex:
-    """A block of vectors with one sorted array for each random projection."""
+    """A block of vectors with one sorted array for each random projection.
+
+    The arrays are scaled and laid end to end, so that one binary search serves them all.
+    """
 
     def __init__(self, ids: np.ndarray, vectors: np.ndarray, rules: SearchRules):
         self.ids, self.vectors, self.rules = ids, vectors, rules
@@ -104,23 +106,25 @@ class CollisionIndex:
         self.verified = 0
         random = np.random.default_rng(rules.seed)
         self.directions = random.standard_normal((rules.projections, vectors.shape[1]))
-        projected = self.directions @ vectors.T
+        projected = np.nan_to_num(self.directions @ vectors.T)
         order = np.argsort(projected, axis=1)
-        self.members = order.ravel()
-        self.values = _tagged(np.take_along_axis(projected, order, axis=1)).ravel()
+        self.members = order.ravel().astype(np.min_scalar_type(len(ids)))
+        self.extent = np.abs(projected).max() or 1.0
+        self.origins = 8.0 * np.arange(rules.projections)[:, None]
+        self.keys = self._keys(np.take_along_axis(projected, order, axis=1)).ravel()
 
     def search(self, query_id: int, query: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Widen the windows until enough verified vectors lie within the radius, or all do."""
-        centres = (self.directions @ query)[:, None]
-        low = high = np.searchsorted(self.values, _tagged(centres)[:, 0])
+        centres = np.nan_to_num(self.directions @ query)[:, None]
+        low = high = np.searchsorted(self.keys, self._keys(centres)[:, 0])
         collisions, is_done = np.zeros(len(self.ids), np.int64), self.ids == query_id
         ids, scores = np.empty(0, np.int64), np.empty(0)
-        radius = self._first_radius(centres[:, 0], low)
+        radius = self._first_radius(low)
         while True:
             reach = self.rules.window * radius
-            wider = np.searchsorted(self.values, _tagged(centres + [-reach, reach])).T
-            starts, ends = np.append(wider[0], high), np.append(low, wider[1])
-            entered = self.members[arrays.ranges(starts, ends - starts)]
+            wider = np.searchsorted(self.keys, self._keys(centres + [-reach, reach])).T
+            starts, ends = np.append(wider[0], high).tolist(), np.append(low, wider[1]).tolist()
+            entered = np.concatenate([self.members[part] for part in map(slice, starts, ends)])
             collisions += np.bincount(entered, minlength=len(self.ids))
             low, high = wider
             is_last = not math.isfinite(reach)
@@ -128,39 +132,42 @@ class CollisionIndex:
             if len(fresh):
                 is_done[fresh] = True
                 ids, scores = self._verify(fresh, query, ids, scores)
-            needed = scores[-1] if len(ids) == self.rules.neighbours else math.inf
+            needed = self._needed(scores)
             if needed <= radius or is_done.all():
                 return ids, scores
-            is_far = 2 * collisions[~is_done].max() < self.threshold
-            radius = min(needed, radius * (2 if is_far else self.rules.growth))
+            # Collisions grow about as the radius does, so radii without a candidate are skipped.
+            shortfall = self.threshold / max(4, (collisions * ~is_done).max())
+            radius = min(needed, radius * max(shortfall, self.rules.growth))
+
+    def _needed(self, scores: np.ndarray) -> float:
+        """The distance within which a vector must lie to be among the nearest so far."""
+        return scores[-1] if len(scores) == self.rules.neighbours else math.inf
 
-    def _first_radius(self, centres: np.ndarray, places: np.ndarray) -> float:
+    def _keys(self, projected: np.ndarray) -> np.ndarray:
+        return self.origins + (projected / self.extent).clip(-2, 2)
+
+    def _first_radius(self, places: np.ndarray) -> float:
         """A radius at which a typical window holds about a hundredth of the block."""
         size = len(self.ids)
-        firsts = np.arange(len(centres)) * size
-        reached = np.minimum(places + size // 200, firsts + size - 1)
-        gap = np.median(np.abs(self.values[reached].imag - centres))
-        return float(np.nan_to_num(max(gap, 1e-9 * np.abs(centres).max(), 1e-300), nan=math.inf))
+        lasts = np.arange(1, len(places) + 1) * size - 1
+        near, far = (self.keys[np.minimum(places + step, lasts)] for step in (0, size // 200))
+        return float(max(np.median(far - near), 1e-9) * self.extent) or math.inf
 
     def _verify(
         self, rows: np.ndarray, query: np.ndarray, ids: np.ndarray, scores: np.ndarray
     ) -> tuple[np.ndarray, np.ndarray]:
         self.verified += len(rows)
+        bound, differences = self._needed(scores), self.vectors[rows]
+        differences -= query
         ids = np.append(ids, self.ids[rows])
-        scores = np.append(scores, np.sqrt(np.square(self.vectors[rows] - query).sum(axis=1)))
-        order = np.lexsort((ids, scores))
+        scores = np.append(scores, np.sqrt(np.square(differences, out=differences).sum(axis=1)))
+        order = np.flatnonzero(scores <= bound)
+        order = order[np.lexsort((ids[order], scores[order]))]
         _, firsts = np.unique(ids[order], return_index=True)
         best = order[np.sort(firsts)[: self.rules.neighbours]]
         return ids[best], scores[best]
 
 
-def _tagged(values: np.ndarray) -> np.ndarray:
-    """Rows of values as complex numbers that sort by row first, so one search serves all rows."""
-    tagged = np.empty(values.shape, complex)
-    tagged.real, tagged.imag = np.arange(len(values))[:, None], np.nan_to_num(values)
-    return tagged
-
-
 def _search_block(rules: SearchRules, vectors: pa.Table, queries: pa.Table) -> pa.Table:
     if not (vectors.num_rows and queries.num_rows):
         return _FOUND.empty_table()

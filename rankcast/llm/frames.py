@@ -1,5 +1,6 @@
 """DataFrame steps that several corpus operators share."""
 
+import gc
 from collections.abc import Callable, Iterator, Sequence
 
 import pyarrow as pa
@@ -77,6 +78,7 @@ def per_text(
         for texts in batches:
             for chunk in chunks(texts, chunk_bytes):
                 yield function(texts[chunk])
+            _release_memory()
 
     # The mark keeps Spark from copying the call into a filter and so running it twice.
     return F.arrow_udf(in_chunks, returns).asNondeterministic()
@@ -94,6 +96,7 @@ def map_texts(
         for batch in batches:
             for chunk in chunks(batch["text"], chunk_bytes):
                 yield pa.record_batch(function(batch[chunk]))
+            _release_memory()
 
     return rows.mapInArrow(in_chunks, schema)
 
@@ -130,3 +133,10 @@ def with_slots(rows: DataFrame, group: str, order: Sequence, census: DataFrame)
     place = F.row_number().over(Window.partitionBy(group, "lane").orderBy(*order)) - 1
     numbered = rows.withColumn("slot", place).join(starts.hint("merge"), [group, "lane"])
     return numbered.withColumn("slot", F.col("slot") + F.col("count")).drop("count")
+
+
+def _release_memory() -> None:
+    """Workers are reused, and would keep earlier tasks' models and the most they ever needed."""
+    gc.collect()
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()

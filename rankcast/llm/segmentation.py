@@ -82,15 +82,20 @@ def segment(docs: DataFrame, vocabulary: Vocabulary, n_best: int = 4) -> DataFra
 def count_pieces(text: Column | str, vocabulary: Vocabulary) -> Column:
     """The length of a text's best segmentation; 0 for null.
 
-    No lattice has to be kept for this, so chunks can be larger and share more of their words.
+    No lattice has to be kept for this, so several chunks share that of their distinct words.
     """
 
     def counts(texts: pa.Array) -> pa.Array:
-        distinct, words, offsets = _spaced_words(texts)
-        sizes = np.zeros(len(distinct), np.int32)
-        for part in chunks(distinct):
-            sizes[part] = np.diff(Lattice(vocabulary, distinct[part]).id_offsets)
-        return pa.array(arrays.row_sums(sizes[words], offsets))
+        split = [_spaced_words(texts[chunk]) for chunk in chunks(texts)]
+        shared = pa.concat_arrays([distinct for distinct, *_ in split]).dictionary_encode()
+        sizes = np.zeros(len(shared.dictionary), np.int32)
+        for part in chunks(shared.dictionary):
+            sizes[part] = np.diff(Lattice(vocabulary, shared.dictionary[part]).id_offsets)
+        sizes, totals = sizes[shared.indices.to_numpy()], []
+        for distinct, words, offsets in split:
+            totals.append(arrays.row_sums(sizes[words], offsets))
+            sizes = sizes[len(distinct) :]
+        return pa.array(np.concatenate(totals))
 
     return per_text(counts, "bigint", 8 * CHUNK_BYTES)(text)
 

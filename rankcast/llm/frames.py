@@ -9,12 +9,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from rankcast.functions.joins import ROW_BYTES, broadcast_if_small
+from rankcast.functions.joins import ROW_BYTES, broadcast_if_small, lookup_join
 from rankcast.llm.words import CHUNK_BYTES, chunks
+from rankcast.sources.scratch import materialize, stage
 
 WORD = r"[^\x20\x09-\x0D]+"
 
 _MAX_TASKS = 200_000
+_LANE_BITS = 16
 
 
 def column(name: str) -> Column:
@@ -39,12 +41,30 @@ def with_fields(rows: DataFrame, struct: Column) -> DataFrame:
 
 
 def row_hash(rows: DataFrame, *seeds: object) -> Column:
-    """A hash of all columns. Types that Spark doesn't hash go in as text."""
+    """A hash of all columns, nulls included. Types that Spark doesn't hash go in as text."""
     values = [
         column(name).cast("string") if "map<" in kind or "variant" in kind else column(name)
         for name, kind in rows.dtypes
     ]
-    return F.xxhash64(*map(F.lit, seeds), *values)
+    return F.xxhash64(*map(F.lit, seeds), *values, *map(F.isnull, values))
+
+
+def with_copy_numbers(rows: DataFrame) -> DataFrame:
+    """Add ``copy``, which numbers the rows of each ``key`` from 0, however many they are.
+
+    No hash of their values can tell repeated rows apart; a hash of key and copy can. Only rows
+    whose key repeats are numbered, by positions that are stored first, so a repeated task agrees.
+    """
+    first = F.lit(0).cast("long")
+    repeats = stage(rows.groupBy("key").count().where("count > 1").select("key"), "repeats")
+    if repeats.isEmpty():
+        return rows.withColumn("copy", first)
+    repeats = measured(repeats)
+    repeated = lookup_join(rows, repeats, ["key"], "semi")
+    repeated = materialize(repeated.withColumn("position", F.monotonically_increasing_id()))
+    repeated = repeated.withColumn("lane", F.shiftright("position", _LANE_BITS))
+    numbered = with_slots(repeated, "key", ["position"], repeated).select(*rows.columns, "slot")
+    return lookup_join(rows, repeats, ["key"], "anti").withColumn("copy", first).union(numbered)
 
 
 def single_spaced(text: Column) -> Column:

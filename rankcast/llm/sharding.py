@@ -13,7 +13,7 @@ import numpy as np
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from rankcast.llm.frames import column, row_hash, with_slots
+from rankcast.llm.frames import column, row_hash, with_copy_numbers, with_slots
 
 _MIN_BLOCKS = 256
 _MAX_CELLS = 4_000_000
@@ -27,8 +27,8 @@ def shuffle_into_shards(
     Shard sizes are at most one row apart. The result depends on the rows' values and the arguments
     only, not on their order or partitioning, so a repeated task places its rows as before.
 
-    Nulls, empty and long texts are values like any other. A repeated row gets a slot for each of
-    its occurrences. An empty table stays empty. Columns named ``shard`` or ``slot`` are replaced.
+    Nulls, empty and long texts are values like any other. Each copy of a repeated row is placed
+    independently. An empty table stays empty. Columns named ``shard`` or ``slot`` are replaced.
     Only the matrix passes through the calling process and is broadcast; it has at most four million
     cells, and beyond that blocks hold more than ``block_rows``.
     """
@@ -36,11 +36,10 @@ def shuffle_into_shards(
         raise ValueError(f"the number of shards must be from 1 to {_MAX_CELLS}")
     rows = rows.drop("shard", "slot")
     blocks = min(max(_MIN_BLOCKS, math.ceil(rows.count() / block_rows)), _MAX_CELLS // shards)
-    placed = rows.select(
-        F.struct(*map(column, rows.columns)).alias("row"),
-        F.pmod(row_hash(rows, seed, "block"), F.lit(blocks)).cast("int").alias("block"),
-        row_hash(rows, seed, "order").alias("draw"),
-    )
+    row = F.struct(*map(column, rows.columns)).alias("row")
+    placed = with_copy_numbers(rows.select(row, row_hash(rows, seed).alias("key")))
+    drawn_block = F.pmod(F.xxhash64(F.lit("block"), "key", "copy"), F.lit(blocks))
+    placed = placed.withColumn("block", drawn_block.cast("int"))
     counts = dict(placed.groupBy("block").count().collect())
     matrix = communication_matrix([counts.get(block, 0) for block in range(blocks)], shards, seed)
     cuts = F.from_json(F.lit(json.dumps(matrix.cumsum(axis=1).tolist())), "array<array<bigint>>")
@@ -55,7 +54,8 @@ def shuffle_into_shards(
         lane = F.pmod(F.hash(F.lit(seed), "block", "rank"), F.lit(math.ceil(4 * blocks / shards)))
         return ranked.withColumn("lane", lane).drop("cuts")
 
-    rank = F.row_number().over(Window.partitionBy("block").orderBy("draw")).cast("long") - 1
+    permuted = Window.partitionBy("block").orderBy(F.hash("key", "copy"), "key", "copy")
+    rank = F.row_number().over(permuted).cast("long") - 1
     sent = routed(placed.withColumn("rank", rank).join(F.broadcast(routes), "block"))
 
     # Where a row goes follows from its block and rank, so lanes are sized without reading a row.

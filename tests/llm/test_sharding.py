@@ -56,6 +56,19 @@ def test_the_order_is_mixed_and_depends_on_the_seed_alone(spark, tmp_path):
     assert np.abs(correlations - np.eye(5)).max() < 0.06
 
 
+def test_the_copies_of_a_repeated_row_are_mixed_like_other_rows(spark):
+    rows = spark.range(3000).selectExpr("if(id % 3 = 0, 0, id) as id")
+    found = shuffle_into_shards(rows, 10).collect()
+    assert_even_and_gapless(found, 10)
+    assert_same_rows(shuffle_into_shards(rows.repartition(7), 10), found)
+    per_shard = Counter(row.shard for row in found if row.id == 0)
+    assert all(60 < per_shard[shard] < 140 for shard in range(10))
+
+    twice = shuffle_into_shards(spark.range(4000).selectExpr("id div 2 as id"), 10)
+    together = 4000 - twice.select("id", "shard").distinct().count()
+    assert together / 2000 == pytest.approx(1 / 10, abs=0.03)
+
+
 def test_the_query_runs_no_python_and_keeps_every_text(spark, small_dir):
     result = queries.shuffled_shards(spark, small_dir)
     found = result.collect()

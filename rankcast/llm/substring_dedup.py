@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from rankcast.llm import arrays
-from rankcast.llm.frames import column, dealt, paired_groups
+from rankcast.llm.frames import column, dealt, paired_groups, with_copy_numbers
 from rankcast.llm.words import Words
 
 _CLEANED = (
@@ -51,8 +51,9 @@ def remove_repeated_passages(
     the input, ``n_removed`` and ``removed_spans``, in word positions from 0 with exclusive ends.
 
     Null and empty texts, and those shorter than a window, stay as they are. Texts of any length are
-    read whole. Repeated rows are copies of each other. Ids may be null or repeat. An empty table
-    stays empty. Other columns pass through, unless they are named like an added one.
+    read whole. Repeated rows are copies of each other, and are spread over the shards. Ids may be
+    null or repeat. An empty table stays empty. Other columns pass through, unless they are named
+    like an added one.
     """
     if window < 1:
         raise ValueError("a window needs at least one word")
@@ -60,9 +61,10 @@ def remove_repeated_passages(
     carried = docs.drop(*added.names).columns
     size = docs.select(F.sum(F.zeroifnull(F.octet_length("text")) + 64)).first()[0] or 1
     count = max(math.ceil(size / shard_bytes), docs.sparkSession.sparkContext.defaultParallelism)
-    shard = F.pmod(F.xxhash64("doc_id", "text"), F.lit(count)).cast("int").alias("shard")
-    shards = docs.select(shard, "text", F.struct(*map(column, carried)).alias("rest"))
-    shards = dealt(shards, "shard", count)
+    rest = F.struct(*map(column, carried)).alias("rest")
+    rows = with_copy_numbers(docs.select(F.xxhash64("doc_id", "text").alias("key"), "text", rest))
+    shard = F.pmod(F.xxhash64("key", "copy"), F.lit(count)).cast("int").alias("shard")
+    shards = dealt(rows.select(shard, "text", "rest"), "shard", count)
 
     anchors = shards.groupBy("shard").applyInArrow(lambda rows: _propose(window, rows), _SIGHTING)
     is_hot = F.col("occurrences") > _HOT_ANCHOR

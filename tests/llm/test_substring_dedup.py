@@ -50,6 +50,17 @@ def test_odd_rows_and_parts_of_a_hot_passage(spark):
     assert all((row.doc_id, row.text) in docs for row in found if not row.n_removed)
 
 
+def test_a_row_that_repeats_throughout_is_spread_over_the_shards(spark, nothing_is_small):
+    rng = random.Random(3)
+    repeated = prose(rng, 50)
+    docs = [(None, repeated)] * 300 + [(n, prose(rng, 50)) for n in range(600)]
+    docs.append((600, f"before {repeated} after"))
+    cleaned = remove_repeated_passages(frame(spark, docs), shard_bytes=32_000)
+    found = cleaned.selectExpr("*", "spark_partition_id() as task").collect()
+    assert_same_rows(summary(found), brute_force(docs, 35))
+    assert max(Counter(row.task for row in found).values()) < 150
+
+
 def test_kept_words_keep_their_white_space(spark):
     docs = list(enumerate([" a\tb x y z\nc\n", "x y z  d", "e\n\nx  y z\n", "x y z", "X y z"]))
     found = remove_repeated_passages(frame(spark, docs), window=3).orderBy("doc_id").collect()

@@ -83,10 +83,13 @@ def measured(table: DataFrame, row_bytes: Column | int = ROW_BYTES) -> DataFrame
 
 
 def look_up(rows: DataFrame, key: Column, table: DataFrame, name: str) -> DataFrame:
-    """Add the row of ``table`` whose column ``key`` matches, as a struct; null if there is none."""
+    """Add the row of ``table`` whose column ``key`` matches, as a struct; null if there is none.
+
+    The key is computed before the join, so a shuffle carries no text that only the key needs.
+    """
     wanted = spare_name(rows, f"{name}_key")
     packed = table.select(F.col("key").alias(wanted), F.struct(*table.columns[1:]).alias(name))
-    return rows.join(packed, key == F.col(wanted), "left").drop(wanted)
+    return rows.withColumn(wanted, key).join(packed, wanted, "left").drop(wanted)
 
 
 def per_text(

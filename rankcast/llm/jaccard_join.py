@@ -69,12 +69,13 @@ def similarity_classes(docs: DataFrame, rules: JoinRules = JoinRules()) -> DataF
     sizes = frames.per_text(
         lambda texts: pa.array(Sets.of_texts(texts, rules.shingle_words).sizes), "bigint"
     )
+    sized = docs.withColumn("n_shingles", sizes("text"))
     added = {
-        "n_shingles": sizes("text"),
         "n_links": F.zeroifnull(F.col(found)["n_links"]),
         "component_id": F.coalesce(F.col(found)["component_id"], "doc_id"),
     }
-    return _with_class(docs, rules, found).withColumns(added).drop(found)
+    rows = frames.look_up(sized, _text_key(), _classes(docs, rules), found)
+    return rows.withColumns(added).drop(found)
 
 
 def drop_near_duplicates(docs: DataFrame, rules: JoinRules = JoinRules()) -> DataFrame:
@@ -84,22 +85,24 @@ def drop_near_duplicates(docs: DataFrame, rules: JoinRules = JoinRules()) -> Dat
     all stay, and the columns are those of ``docs``.
     """
     found = frames.spare_name(docs, "_class")
-    rows = _with_class(docs, rules, found)
+    rows = frames.look_up(docs, _text_key(), _classes(docs, rules), found)
+    is_alone = F.col(found).isNull()
+    is_first = F.col("doc_id").eqNullSafe(F.col(found)["component_id"])
+    # Only rows that share an id can tie, and only a tie needs a second pass over the texts.
+    if docs.groupBy("doc_id").count().where("count > 1").isEmpty():
+        return rows.where(is_alone | is_first).drop(found)
     row = F.struct(*map(frames.column, docs.columns))
-    leaders = rows.where(
-        F.col(found).isNotNull() & F.col("doc_id").eqNullSafe(F.col(found)["component_id"])
-    )
-    leaders = leaders.groupBy(F.col(found)["root"])
+    leaders = rows.where(~is_alone & is_first).groupBy(F.col(found)["root"])
     leaders = leaders.agg(F.min_by(row, frames.row_hash(docs)).alias("row")).select("row.*")
-    return rows.where(F.col(found).isNull()).drop(found).union(leaders)
+    return rows.where(is_alone).drop(found).union(leaders)
 
 
 def _text_key() -> Column:
     return F.substring(F.unhex(F.sha2(F.coalesce("text", F.lit("")), 256)), 1, 16)
 
 
-def _with_class(docs: DataFrame, rules: JoinRules, name: str) -> DataFrame:
-    """Add a struct of ``root``, ``component_id`` and ``n_links``; null for a row without links.
+def _classes(docs: DataFrame, rules: JoinRules) -> DataFrame:
+    """The ``root``, ``n_links`` and ``component_id`` for the ``key`` of each text that has links.
 
     Equal texts are one node of the join, weighted by their number.
     """
@@ -117,7 +120,7 @@ def _with_class(docs: DataFrame, rules: JoinRules, name: str) -> DataFrame:
     texts = stage(texts.select(F.col("node").alias("key"), root, "first_id", "n_links"), "linked")
     smallest = texts.groupBy("root").agg(F.min("first_id").alias("component_id"))
     classes = lookup_join(texts, smallest, ["root"]).drop("first_id")
-    return frames.look_up(docs, _text_key(), measured(stage(classes, "classes"), 128), name)
+    return measured(stage(classes, "classes"), 128)
 
 
 def _neighbourhoods(texts: DataFrame, rules: JoinRules) -> DataFrame:

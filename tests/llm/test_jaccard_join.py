@@ -115,6 +115,14 @@ def test_one_row_of_each_group_stays(spark, nothing_is_small):
     assert_same_rows(drop_near_duplicates(frame(spark, docs)), expected)
 
 
+def test_with_distinct_ids_the_smallest_of_each_component_stays(spark, nothing_is_small):
+    rng = random.Random(8)
+    a, b = prose(rng, 200), prose(rng, 200)
+    docs = [(3, a), (2, a.upper()), (None, a), (4, edited(rng, a, 1)), (5, b), (6, None)]
+    expected = [(2, a.upper()), (5, b), (6, None)]
+    assert_same_rows(drop_near_duplicates(frame(spark, docs)), expected)
+
+
 def test_contraction_finds_the_components_of_paths_and_stars(spark):
     edges = [(n, n + 1) for n in range(60)] + [(100, n) for n in range(101, 300)] + [(7, 7)]
     found = connected_components(spark.createDataFrame(edges, "node long, other long"), 12)

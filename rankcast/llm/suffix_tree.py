@@ -4,203 +4,90 @@ A node is a context of up to a few words. It is retained if what follows it dive
 follows its suffix, and a token is predicted by the longest retained suffix of the words before it.
 Every distribution is smoothed by discounting its counts in favour of the suffix's distribution.
 
-The root's distribution covers the whole vocabulary and stays a table. The deeper nodes hold only
-word sequences of a minimum probability, which bounds their number, and go to every task.
+The whole tree stays a table, in which a sequence of words is known by a 64-bit hash, its ``key``.
+Its ``context`` is the key without its last word, and its ``suffix`` the key without its first. A
+text's log probability is a sum of weights over its sequences, so scoring is a join with that table.
 """
 
 from collections.abc import Iterator
-from dataclasses import dataclass, field
+from dataclasses import dataclass
+from functools import partial, reduce
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rankcast.functions.joins import lookup_join
 from rankcast.llm import arrays
-from rankcast.llm.frames import map_texts, per_text
-from rankcast.llm.words import Words, chunks, framed
+from rankcast.llm.frames import dealt, map_texts, per_text
+from rankcast.llm.key_filter import KeyFilter
+from rankcast.llm.words import Words, framed, hash_each
 from rankcast.sources.scratch import stage
 
 # Tokens are in lower case, so no word can be taken for the end of a text.
 END = b"END"
 
-_SCORES = "n_tokens long, n_known long, base_score double, score double"
+_SHARD_TOKENS = 1_000_000
+_PACKED = "shard int, context array<long>, suffix array<long>, count array<int>"
+_SEQUENCES = "key long, context long, suffix long, count long"
+_SCORES = (
+    "n_tokens long, n_known long, base_score double, score double, "
+    "keys array<long>, uses array<long>"
+)
 
 
 @dataclass(frozen=True)
 class TreeRules:
     max_depth: int = 3
     """The most words in a context."""
-    min_probability: float = 1e-6
-    """A context or a continuation needs this share of all tokens, so a depth has at most the
-    inverse of it. Rarer continuations are predicted by the suffix."""
     min_count: int = 5
-    """It also needs so many occurrences."""
+    """A context or a continuation needs so many occurrences, in a corpus of any size. Rarer
+    continuations are predicted by the suffix."""
     penalty: float = 0.5
     """The divergence of a context, times its count, must exceed this for each continuation, times
     the logarithm of the count. One half is the Bayesian information criterion."""
     discount: float = 0.75
+    head_size: int = 1_000_000
+    """At most so many of the most frequent sequences are sent to all tasks, and the others are
+    joined. This changes the cost, never the result."""
 
     def __post_init__(self) -> None:
-        if not (0 < self.discount < 1 and self.min_probability > 0):
-            raise ValueError("the discount must lie between 0 and 1, and the probability above 0")
+        if not 0 < self.discount < 1:
+            raise ValueError("the discount must lie between 0 and 1")
 
 
-@dataclass
-class _Depth:
-    """The frequent sequences of one length: a context of the depth above, and a next symbol."""
-
-    counts: np.ndarray
-    probabilities: np.ndarray
-    keys: pd.Index | None = None
-    suffixes: np.ndarray | None = None
-    """The number of each sequence without its first word, in the depth above."""
-    gains: np.ndarray | None = None
-    """Per sequence, the decimal logarithm of its probability over that of its suffix."""
-    backoffs: np.ndarray | None = None
-    """Per context, the same for all symbols that it has no sequence for."""
-    retained: np.ndarray | None = None
-    """Per context, whether it is a node of the tree."""
-
-
-@dataclass
-class Contexts:
-    """The part of the tree that tasks hold: the frequent words and the nodes below the root."""
-
+@dataclass(frozen=True)
+class SuffixTree:
     rules: TreeRules
     tokens: int
     types: int
-    alphabet: pa.Array
-    depths: list[_Depth] = field(default_factory=list)
-
-    @property
-    def spare_count(self) -> float:
-        """What the root's discount leaves for each word, and for one more that is unknown."""
-        return self.rules.discount * self.types / (self.types + 1) or 1.0
-
-    def root_probability(self, counts: np.ndarray) -> np.ndarray:
-        seen = np.maximum(counts - self.rules.discount, 0)
-        return (seen + self.spare_count) / max(self.tokens, 1)
-
-    def grow(self, keys: np.ndarray, counts: np.ndarray) -> None:
-        """Add a depth from the counts of its sequences, and test their contexts."""
-        above = self.depths[-1]
-        context, suffixes = np.divmod(keys, len(self.alphabet))
-        if above.keys is not None:
-            suffix_keys = above.suffixes[context] * len(self.alphabet) + suffixes
-            suffixes = above.keys.get_indexer(suffix_keys)
-
-        def per_context(values: np.ndarray | None) -> np.ndarray:
-            return np.bincount(context, values, len(above.counts))
-
-        totals, expected = above.counts, above.probabilities[suffixes]
-        probabilities = (counts - self.rules.discount) / totals[context]
-        rest, rest_expected = totals - per_context(counts), 1 - per_context(expected)
-        divergence = per_context(counts * np.log(counts / (totals[context] * expected)))
-        divergence += rest * np.log(np.maximum(rest, 1) / (totals * rest_expected))
-        retained = divergence > self.rules.penalty * per_context(None) * np.log(totals)
-        backoffs = np.log10((1 - per_context(probabilities)) / rest_expected)
-        gains = np.log10(probabilities / expected)
-        self.depths.append(
-            _Depth(counts, probabilities, pd.Index(keys), suffixes, gains, backoffs, retained)
-        )
-        for depth in reversed(range(2, len(self.depths))):
-            shorter = self.depths[depth - 1]
-            shorter.retained[shorter.suffixes[self.depths[depth].retained]] = True
-
-    def count_longer(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Count the sequences of the next depth whose context and suffix are both frequent."""
-        for batch in batches:
-            found = [np.empty(0, np.int64)]
-            for chunk in chunks(batch["text"]):
-                words = _tokens(batch["text"][chunk])
-                symbols = self._symbols(words)[words.ids]
-                *_, (sequences, contexts) = self._walk(words, symbols)
-                keys = contexts * len(self.alphabet) + symbols
-                found.append(keys[(contexts >= 0) & (sequences >= 0)])
-            keys, counts = np.unique_counts(np.concatenate(found))
-            yield pa.record_batch({"key": keys, "count": counts})
-
-    def score(self, texts: pa.Array) -> pa.Array:
-        """The scores of texts if every word outside the alphabet were unknown."""
-        words = _tokens(texts)
-        symbols = self._symbols(words)
-        counts = np.append(self.depths[0].counts, 0)[symbols]
-        base = np.log10((counts + 1) / (self.tokens + self.types + 1))
-        logs, symbols = np.log10(self.root_probability(counts))[words.ids], symbols[words.ids]
-        steps = self._walk(words, symbols)
-        _, contexts = next(steps)
-        for depth, (sequences, longer) in zip(self.depths[1:], steps, strict=True):
-            places = np.flatnonzero(np.append(depth.retained, False)[contexts])
-            stored, backoffs = sequences[places], depth.backoffs[contexts[places]]
-            logs[places] += np.where(stored >= 0, depth.gains[stored], backoffs)
-            contexts = longer
-        return arrays.struct_array(
-            n_tokens=words.counts,
-            n_known=arrays.row_sums(symbols >= 0, words.offsets),
-            base_score=arrays.row_sums(base[words.ids], words.offsets),
-            score=arrays.row_sums(logs, words.offsets),
-        )
-
-    def rare_words(self, chunk: pa.RecordBatch) -> dict:
-        """A row for each token outside the alphabet."""
-        words = _tokens(chunk["text"])
-        is_rare = (self._symbols(words) < 0)[words.ids]
-        rows = arrays.owners(words.offsets)[is_rare]
-        found = {name: chunk[name].take(rows) for name in ("doc_id", "text_hash")}
-        return found | {"word": words.distinct.take(words.ids[is_rare])}
-
-    def _symbols(self, words: Words) -> np.ndarray:
-        """The number of each distinct word in the alphabet, or -1."""
-        return pc.index_in(words.distinct, self.alphabet).fill_null(-1).to_numpy().astype(np.int64)
-
-    def _walk(self, words: Words, symbols: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """Per depth, the frequent sequences that end at each token and just before it, or -1.
-
-        The end of a text also stands for the start of the next, and no context reaches beyond it.
-        """
-        contexts = np.roll(symbols, 1)
-        yield symbols, contexts
-        sequences = symbols
-        for depth in self.depths[1:]:
-            places = np.flatnonzero((contexts >= 0) & (sequences >= 0))
-            keys = contexts[places] * len(self.alphabet) + symbols[places]
-            sequences = np.full(len(symbols), -1)
-            sequences[places] = depth.keys.get_indexer(keys)
-            contexts = np.roll(sequences, 1)
-            contexts[words.offsets[:-1]] = -1
-            yield sequences, contexts
-
-
-@dataclass(frozen=True)
-class SuffixTree:
-    vocabulary: DataFrame
-    """Every ``word`` of the training texts, in UTF-8, with its ``count``."""
-    contexts: Contexts
+    weights: DataFrame
+    """Per ``key``, its ``count``, and the ``base_gain`` and ``gain`` that each occurrence adds to
+    the scores of a text of unknown words. Exactly the single words have a positive base gain."""
 
     @classmethod
     def fit(cls, docs: DataFrame, rules: TreeRules = TreeRules()) -> "SuffixTree":
         """Count all texts, once per depth. Tokens are words with A-Z in lower case, then an end."""
-        texts, total = docs.select("text"), F.sum("count").alias("count")
-        counts = map_texts(texts, _count_words, "word binary, count long")
-        vocabulary = stage(counts.groupBy("word").agg(total), "vocabulary")
-        tokens, types = vocabulary.agg(total, F.count("*")).first()
-        is_frequent = F.col("count") >= max(rules.min_count, rules.min_probability * (tokens or 0))
-
-        frequent = vocabulary.where(is_frequent).toArrow().sort_by("word")
-        contexts = Contexts(rules, tokens or 0, types, frequent["word"].combine_chunks())
-        counts = frequent["count"].to_numpy()
-        contexts.depths.append(_Depth(counts, contexts.root_probability(counts)))
-        for _ in range(rules.max_depth):
-            counts = texts.mapInArrow(contexts.count_longer, "key long, count long")
-            frequent = counts.groupBy("key").agg(total).where(is_frequent).toArrow().sort_by("key")
-            if not frequent.num_rows:
-                break
-            contexts.grow(frequent["key"].to_numpy(), frequent["count"].to_numpy())
-        return cls(vocabulary, contexts)
+        texts, count, total = docs.select("text"), F.col("count"), F.sum("count").alias("count")
+        counts = map_texts(texts, _count_words, "key long, count long")
+        words = stage(counts.groupBy("key").agg(total), "vocabulary")
+        tokens, types = words.agg(F.zeroifnull(F.sum(count)), F.count("*")).first()
+        spare = _spare_count(rules, types)
+        smoothed = count - rules.discount + spare
+        weights = words.withColumns(
+            {"base_gain": F.log10(count + 1), "gain": F.log10(smoothed / spare)}
+        )
+        if tokens and rules.max_depth > 0:
+            sequences = _frequent_sequences(texts, words, tokens, rules)
+            root = words.withColumn("probability", smoothed / tokens)
+            deeper = _node_weights(_with_probabilities(sequences, root, rules), rules)
+            weights = weights.unionByName(deeper.withColumn("base_gain", F.lit(0.0)))
+            sums = weights.groupBy("key").agg(F.max(count), F.sum("base_gain"), F.sum("gain"))
+            weights = stage(sums.toDF(*weights.columns), "weights")
+        return cls(rules, tokens, types, weights)
 
     def score(self, docs: DataFrame) -> DataFrame:
         """For each row: ``doc_id``, ``n_tokens``, ``n_known``, ``base_score`` and ``score``.
@@ -213,33 +100,206 @@ class SuffixTree:
         or repeat, and repeated rows each get their result. An empty table gives no rows. Other
         columns are neither read nor returned.
         """
-        key, contexts = ["doc_id", "text_hash"], self.contexts
-        docs = docs.select("doc_id", F.xxhash64("text").alias("text_hash"), "text")
-        schema = docs.select(*key, F.lit(None).cast("binary").alias("word")).schema.toNullable()
-        count = F.col("count")
-        gain = F.log10(1 + (count - contexts.rules.discount) / contexts.spare_count)
-        rare = (
-            map_texts(docs, contexts.rare_words, schema)
-            .join(self.vocabulary, "word")
-            .groupBy(*key)
-            .agg(F.count("*"), F.sum(F.log10(count + 1)), F.sum(gain))
-            .toDF(*key, "known", "base_gain", "gain")
+        is_hot = _most_frequent(self.weights, self.rules.head_size)
+        hot, tail = self.weights.where(is_hot).drop("count").toArrow(), self.weights.where(~is_hot)
+        head = _Head(
+            keys=pd.Index(hot["key"].to_numpy()),
+            base_gains=np.append(hot["base_gain"].to_numpy(), 0),
+            gains=np.append(hot["gain"].to_numpy(), 0),
+            tail=KeyFilter.of(tail),
+            max_depth=self.rules.max_depth,
+            unknown_base=np.log10(1 / (self.tokens + self.types + 1)),
+            unknown=np.log10(_spare_count(self.rules, self.types) / max(self.tokens, 1)),
+        )
+        scored = docs.select("doc_id", per_text(head.score, _SCORES)("text").alias("scores"))
+        # The row numbers are stored before they are used, so both sides of the join agree on them.
+        row = F.monotonically_increasing_id().alias("row")
+        scored = stage(scored.select(row, "doc_id", "scores.*"), "head-scores")
+        wanted = scored.select("row", F.inline(F.arrays_zip("keys", "uses")).alias("key", "uses"))
+        uses = F.col("uses")
+        rest = (
+            lookup_join(wanted, tail, ["key"])
+            .groupBy("row")
+            .agg(
+                F.sum(F.when(F.col("base_gain") > 0, uses)).alias("known"),
+                F.sum(uses * F.col("base_gain")).alias("base_gain"),
+                F.sum(uses * F.col("gain")).alias("gain"),
+            )
         )
-        rare = lookup_join(rare, docs.groupBy(*key).count(), key)
-        scored = docs.select(*key, per_text(contexts.score, _SCORES)("text").alias("scores"))
-        return lookup_join(scored.select(*key, "scores.*"), rare, key, "left").selectExpr(
+        return scored.join(rest, "row", "left").selectExpr(
             "doc_id",
             "n_tokens",
-            "n_known + zeroifnull(known div count) as n_known",
-            "base_score + zeroifnull(base_gain / count) as base_score",
-            "score + zeroifnull(gain / count) as score",
+            "n_known + zeroifnull(known) as n_known",
+            "base_score + zeroifnull(base_gain) as base_score",
+            "score + zeroifnull(gain) as score",
         )
 
 
+@dataclass(frozen=True)
+class _Head:
+    """The weights that tasks hold. Both kinds of gains end in a 0 for any other key."""
+
+    keys: pd.Index
+    base_gains: np.ndarray
+    gains: np.ndarray
+    tail: KeyFilter
+    max_depth: int
+    unknown_base: float
+    unknown: float
+
+    def score(self, texts: pa.Array) -> pa.Array:
+        """Each text's scores by these weights, and the ``uses`` of other ``keys`` to look up."""
+        words = _tokens(texts)
+        owners, size = arrays.owners(words.offsets), len(texts)
+        scores, wanted = words.counts * self.unknown, []
+        for depth, (keys, fits) in enumerate(_walk(words, self.max_depth)):
+            rows, keys = owners[fits], keys[fits]
+            found = self.keys.get_indexer(keys)
+            scores += np.bincount(rows, self.gains[found], size)
+            if depth == 0:
+                base_gains = self.base_gains[found]
+            missed = np.flatnonzero(found < 0)
+            missed = missed[self.tail.passes(keys[missed])]
+            wanted.append(pa.table({"row": rows[missed], "key": keys[missed]}))
+        wanted = _tally(pa.concat_tables(wanted)).sort_by("row")
+        offsets = arrays.offsets_of(np.bincount(wanted["row"].to_numpy(), minlength=size))
+        return arrays.struct_array(
+            n_tokens=words.counts,
+            n_known=arrays.row_sums(base_gains > 0, words.offsets),
+            base_score=arrays.row_sums(base_gains + self.unknown_base, words.offsets),
+            score=scores,
+            keys=pa.ListArray.from_arrays(offsets, wanted["key"].to_numpy()),
+            uses=pa.ListArray.from_arrays(offsets, wanted["count_all"].to_numpy()),
+        )
+
+
+def _spare_count(rules: TreeRules, types: int) -> float:
+    """What the root's discount leaves for each word, and for one more that is unknown."""
+    return rules.discount * types / (types + 1) or 1.0
+
+
+def _frequent_sequences(
+    texts: DataFrame, words: DataFrame, tokens: int, rules: TreeRules
+) -> DataFrame:
+    """All sequences of a context and a next word that reach the minimum count.
+
+    Counts travel packed by shard. Shards follow the hash of the whole sequence and grow in number
+    with the corpus, so neither a common word nor more text makes one larger.
+    """
+    shards, depths = tokens // _SHARD_TOKENS + 1, []
+    shorter = words.where(F.col("count") >= rules.min_count)
+    for depth in range(1, rules.max_depth + 1):
+        count = partial(_count_sequences, depth, KeyFilter.of(shorter), shards)
+        packed = dealt(map_texts(texts, count, _PACKED), "shard", shards).groupBy("shard")
+        summed = packed.applyInArrow(lambda shard: _sum_shard(rules.min_count, shard), _SEQUENCES)
+        shorter = stage(summed, "sequences")
+        depths.append(shorter)
+    return reduce(DataFrame.unionByName, depths)
+
+
+def _with_probabilities(sequences: DataFrame, root: DataFrame, rules: TreeRules) -> DataFrame:
+    """Add the context's ``total`` and its suffix, the ``parent``, and how likely the last word is
+    after each of the two: ``probability`` and ``expected``."""
+    contexts = root.select("key", "count", F.lit(None).cast("long"))
+    contexts = contexts.union(sequences.select("key", "count", "suffix"))
+    sequences = lookup_join(sequences, contexts.toDF("context", "total", "parent"), ["context"])
+    probability = (F.col("count") - rules.discount) / F.col("total")
+    sequences = stage(sequences.withColumn("probability", probability), "probabilities")
+    suffixes = root.select("key", "probability").union(sequences.select("key", "probability"))
+    sequences = lookup_join(sequences, suffixes.toDF("suffix", "expected"), ["suffix"])
+    return stage(sequences.drop("suffix"), "continuations")
+
+
+def _retained_nodes(sequences: DataFrame, rules: TreeRules) -> DataFrame:
+    """The ``total`` and ``backoff`` of each ``context`` that diverges, or ends one that does."""
+    count, total, expected = F.col("count"), F.col("total"), F.col("expected")
+    rest, rest_expected = total - F.sum(count), 1 - F.sum(expected)
+    divergence = F.sum(count * F.log(count / (total * expected)))
+    divergence += rest * F.log(F.greatest(rest, F.lit(1)) / (total * rest_expected))
+    tested = sequences.groupBy("context", "parent", "total").agg(
+        (divergence > rules.penalty * F.count("*") * F.log(total)).alias("diverges"),
+        F.log10((1 - F.sum("probability")) / rest_expected).alias("backoff"),
+    )
+    tested = stage(tested, "contexts")
+    found = [tested.where("diverges")]
+    for _ in range(1, rules.max_depth):
+        parents = found[-1].select(F.col("parent").alias("context")).distinct()
+        found.append(lookup_join(tested, parents, ["context"], "semi"))
+    nodes = reduce(DataFrame.unionByName, found).select("context", "total", "backoff")
+    return stage(nodes.distinct(), "nodes")
+
+
+def _node_weights(sequences: DataFrame, rules: TreeRules) -> DataFrame:
+    """A node adds its backoff wherever it occurs. A stored continuation swaps it for its gain."""
+    nodes = _retained_nodes(sequences, rules)
+    gain = F.log10(F.col("probability") / F.col("expected")) - F.col("backoff")
+    stored = lookup_join(sequences, nodes.drop("total"), ["context"])
+    return stored.select("key", "count", gain.alias("gain")).union(nodes)
+
+
+def _most_frequent(weights: DataFrame, most: int) -> Column:
+    """A condition on ``count`` that no more than ``most`` rows meet, found without sorting them."""
+    level = F.floor(8 * F.log2("count"))
+    for value, rows in sorted(weights.groupBy(level).count().collect(), reverse=True):
+        most -= rows
+        if most < 0:
+            return level > value
+    return F.lit(True)
+
+
 def _tokens(texts: pa.Array) -> Words:
     return Words(framed(pc.ascii_lower(texts), b"", b" " + END))
 
 
+def _walk(words: Words, max_depth: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Per depth from 0, the key of the sequence that ends at each token, and if it fits its text.
+
+    The end of a text also stands for the start of the next, and no context reaches beyond it.
+    """
+    keys = words.hashes
+    before = np.arange(len(keys)) - np.repeat(words.offsets[:-1], words.counts) + 1
+    for depth in range(max_depth + 1):
+        if depth:
+            keys = arrays.combine(np.roll(keys, 1), keys)
+        yield keys.view(np.int64), before >= depth
+
+
+def _keys(sequences: pa.Table) -> np.ndarray:
+    parts = (sequences[name].to_numpy().view(np.uint64) for name in ("context", "suffix"))
+    return arrays.combine(*parts).view(np.int64)
+
+
+def _tally(rows: pa.Table) -> pa.Table:
+    """The distinct rows, with how often each occurs as ``count_all``."""
+    return rows.group_by(rows.column_names, use_threads=False).aggregate([([], "count_all")])
+
+
 def _count_words(chunk: pa.RecordBatch) -> dict:
     words = _tokens(chunk["text"])
-    return {"word": words.distinct, "count": np.bincount(words.ids)}
+    return {"key": hash_each(words.distinct).view(np.int64), "count": np.bincount(words.ids)}
+
+
+def _count_sequences(depth: int, shorter: KeyFilter, shards: int, chunk: pa.RecordBatch) -> dict:
+    """A chunk's counts by shard. No sequence is more frequent than its context or its suffix."""
+    *_, (suffixes, _), (_, fits) = _walk(_tokens(chunk["text"]), depth)
+    is_frequent = shorter.passes(suffixes)
+    places = np.flatnonzero(fits & is_frequent & np.roll(is_frequent, 1))
+    counts = _tally(pa.table({"context": suffixes[places - 1], "suffix": suffixes[places]}))
+    shard = (_keys(counts) % shards).astype(np.min_scalar_type(shards))
+    order = np.argsort(shard, kind="stable")
+    numbers, sizes = np.unique_counts(shard.astype(np.int32))
+    pack = partial(pa.ListArray.from_arrays, arrays.offsets_of(sizes))
+    return {
+        "shard": numbers,
+        "context": pack(counts["context"].to_numpy()[order]),
+        "suffix": pack(counts["suffix"].to_numpy()[order]),
+        "count": pack(counts["count_all"].to_numpy()[order].astype(np.int32)),
+    }
+
+
+def _sum_shard(min_count: int, packed: pa.Table) -> pa.Table:
+    counts = {name: pc.list_flatten(packed[name]) for name in ("context", "suffix", "count")}
+    sums = pa.table(counts).group_by(["context", "suffix"], use_threads=False)
+    sums = sums.aggregate([("count", "sum")]).rename_columns({"count_sum": "count"})
+    frequent = sums.filter(pc.greater_equal(sums["count"], min_count))
+    return frequent.add_column(0, "key", pa.array(_keys(frequent)))

@@ -7,7 +7,7 @@ from collections import Counter, defaultdict
 
 import pytest
 
-from rankcast.llm import queries
+from rankcast.llm import key_filter, queries
 from rankcast.llm.suffix_tree import SuffixTree, TreeRules
 from tests.compare import assert_same_rows
 from tests.llm import corpora
@@ -31,16 +31,16 @@ class PlainTree:
 
     def __init__(self, texts, rules=TreeRules()):
         self.rules, self.followers = rules, defaultdict(Counter)
-        for before, token in (step for text in texts for step in steps(text, rules.max_depth)):
-            for start in range(len(before) + 1):
-                self.followers[before[start:]][token] += 1
+        for text, copies in Counter(texts).items():
+            for before, token in steps(text, rules.max_depth):
+                for start in range(len(before) + 1):
+                    self.followers[before[start:]][token] += copies
         self.counts = self.followers.pop((), Counter())
         self.total, self.types = self.counts.total(), len(self.counts)
-        least = max(rules.min_count, rules.min_probability * self.total)
         self.stored = {
             context: frequent
             for context, counts in self.followers.items()
-            if (frequent := {token: n for token, n in counts.items() if n >= least})
+            if (frequent := {token: n for token, n in counts.items() if n >= rules.min_count})
         }
         self.totals = {context: self.followers[context].total() for context in self.stored}
         diverging = filter(self.diverges, self.stored)
@@ -100,6 +100,30 @@ def test_scores_match_plain_counting_on_odd_rows_and_reward_word_order(spark):
         assert sum(shares) == pytest.approx(1)
 
 
+def test_a_phrase_seen_five_times_is_learned_among_millions_of_tokens(spark):
+    phrase = "red sky at night"
+    texts = ["a b " * 5_000] * 620 + [phrase] * 5 + ["a rare turn"] * 5 + ["seen too seldom"] * 4
+    docs = list(enumerate([phrase, "a rare turn", "seen too seldom"]))
+    found = SuffixTree.fit(frame(spark, list(enumerate(texts)))).score(frame(spark, docs))
+    plain = PlainTree(texts)
+    assert plain.total > 6_000_000 and ("red",) in plain.nodes and "rare" in plain.stored[("a",)]
+    assert_same_rows(found, [(doc_id, *plain.scores(text)) for doc_id, text in docs])
+
+
+@pytest.mark.parametrize("head_size", [0, 40])
+def test_scores_are_the_same_if_tasks_hold_little_of_the_tree(
+    spark, as_if_large, monkeypatch, head_size
+):
+    monkeypatch.setattr(key_filter, "_MAX_SLOTS", 64)
+    rng = random.Random(2)
+    training = [*((n, patterned(rng)) for n in range(100)), *corpora.odd_docs()]
+    docs = [*training, (500, patterned(rng)), (501, "zz END")]
+    tree = SuffixTree.fit(frame(spark, training), TreeRules(head_size=head_size))
+    plain = PlainTree([text for _, text in training])
+    expected = [(doc_id, *plain.scores(text)) for doc_id, text in docs]
+    assert_same_rows(tree.score(frame(spark, docs)), expected)
+
+
 def test_a_tree_without_training_rows_scores_zero(spark):
     tree = SuffixTree.fit(frame(spark, []))
     assert_same_rows(tree.score(frame(spark, [(1, "a b")])), [(1, 3, 0, 0.0, 0.0)])

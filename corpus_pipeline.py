@@ -31,12 +31,14 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     Null texts, texts without a letter and those that no language explains better than all others
     together go. A document's own label, null or not, plays no part in its verdict. If no document
     has a label, there is nothing to tell apart, and all texts with a letter stay.
+
+    Evidence is summed over the text, so a passage that all languages share doesn't dilute it.
     """
     model = fit_language_model(docs)
     if not model.languages:
         return docs.where(F.col("text").rlike(r"\p{L}"))
     is_known = (F.col("lang_pred") != UNDETERMINED) & (F.col("score") > MIN_LANGUAGE_SCORE)
-    return model.predict(_wrapped(docs)).where(is_known).select("row.*")
+    return model.predict(_wrapped(docs), summed=True).where(is_known).select("row.*")
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

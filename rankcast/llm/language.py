@@ -26,6 +26,7 @@ MAX_LANGUAGES = 10_000
 
 _WHOLE_WORD = 0
 _COUNTS = "lang string, order bigint, feature bigint, count bigint"
+_VERDICT = "lang_pred string, score double"
 
 
 @dataclass(frozen=True)
@@ -43,7 +44,7 @@ class LanguageModel:
     speakers: np.ndarray
     gains: np.ndarray
 
-    def predict(self, docs: DataFrame) -> DataFrame:
+    def predict(self, docs: DataFrame, summed: bool = False) -> DataFrame:
         """``docs`` with ``lang_pred`` and its ``score`` from 0 to 1, judged by the text alone.
 
         The score is the language's share of the likelihood of an average word. A text that is null
@@ -51,12 +52,15 @@ class LanguageModel:
         of any length are read whole. A tie goes to the first language by name. Each row is judged
         by itself, so repeated rows agree, and an empty table stays empty. Columns named like the
         added ones are replaced.
+
+        With ``summed``, the score is the share of the likelihood of the whole text, which words
+        that all languages use alike don't lower. The language is the same either way.
         """
         chunk_bytes = 16 * CHUNK_BYTES // max(16, len(self.languages))
-        judge = per_text(self._judge, "lang_pred string, score double", chunk_bytes)
+        judge = per_text(partial(self._judge, summed), _VERDICT, chunk_bytes)
         return with_fields(docs, judge(F.make_valid_utf8("text")))
 
-    def _judge(self, texts: pa.Array) -> pa.Array:
+    def _judge(self, summed: bool, texts: pa.Array) -> pa.Array:
         names, scores = np.full(len(texts), UNDETERMINED, object), np.zeros(len(texts))
         if self.languages:
             words = _letter_words(texts)
@@ -65,7 +69,8 @@ class LanguageModel:
             lettered = pc.match_substring_regex(texts, r"\p{L}").fill_null(False)
             lettered = lettered.to_numpy(zero_copy_only=False)
             names[lettered] = np.array(self.languages, object)[means.argmax(axis=0)][lettered]
-            scores = lettered / (10 ** (means - means.max(axis=0))).sum(axis=0)
+            evidence = np.array(sums) if summed else means
+            scores = lettered / (10 ** (evidence - evidence.max(axis=0))).sum(axis=0)
         return arrays.struct_array(lang_pred=pa.array(names, pa.string()), score=scores)
 
     def _rate(self, words: Words) -> np.ndarray:

@@ -59,6 +59,16 @@ def test_each_stage_catches_its_cases_and_leaves_the_rest_alone(spark, small_dir
     assert sum(row.n_tokens for row in plan) == tokens
 
 
+def test_a_passage_that_all_languages_share_costs_no_document(spark, small_dir):
+    # The four languages and the passage are made up for the test.
+    own = {lang: f"{lang} {lang * 2} " * 5 for lang in ("ba", "ki", "lo", "mu")}
+    texts = [(text + end, lang) for lang, text in own.items() for end in ("", "zeze tete " * 100)]
+    unknown = [("你好", None), ("12 34", None), (None, None)]
+    docs = frame(spark, [(n, *doc) for n, doc in enumerate(texts + unknown)], "lang")
+    kept = corpus_pipeline.keep_known_languages(spark, docs, small_dir).collect()
+    assert sorted((row.text, row.lang) for row in kept) == sorted(texts)
+
+
 def test_without_labels_texts_with_a_letter_stay(spark, small_dir):
     docs = frame(spark, [(1, "word", None), (2, "12", None), (3, None, None)], "lang")
     kept = corpus_pipeline.keep_known_languages(spark, docs, small_dir)

@@ -1,10 +1,11 @@
 """Connected components of a graph that is given as a table of edges."""
 
 from collections.abc import Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rankcast.functions.joins import lookup_join
@@ -12,34 +13,37 @@ from rankcast.sources.scratch import stage
 
 TASK_EDGES = 1_000_000
 
+# A star collapses in two steps under the same hash, where a new hash each time only halves it.
+_STEPS_PER_HASH = 3
 
-def connected_components(
-    edges: DataFrame, task_edges: int = TASK_EDGES, depth: int = 0
-) -> DataFrame:
+
+def connected_components(edges: DataFrame, task_edges: int = TASK_EDGES) -> DataFrame:
     """For each end of the edges ``(node, other)``, a ``root``: one fixed node of its component.
 
-    Every node merges into the neighbour with the smallest hash, itself included. That shrinks a
-    graph of any shape by a constant factor on average, and is repeated by joins and aggregations
-    until at most ``task_edges`` edges are left, which one task then settles.
+    Every node merges into the neighbour with the smallest hash, itself included. With a new hash,
+    that shrinks a graph of any shape by a constant factor on average. It is repeated by joins and
+    aggregations until no edge is left. Before each step, every task simplifies its own share of
+    the edges, ``task_edges`` at a time.
     """
-    ends = F.least("node", "other").alias("node"), F.greatest("node", "other").alias("other")
-    edges = stage(edges.where("node != other").select(*ends).distinct(), "edges")
-    if edges.count() <= task_edges:
-        schema = edges.toDF("node", "root").schema
-        return stage(edges.coalesce(1).mapInArrow(_settle, schema), "components")
-
-    def drawn(name: str):
-        return F.struct(F.xxhash64(F.lit(depth), name).alias("draw"), F.col(name).alias("node"))
+    steps = []
+    while True:
+        seed = len(steps) // _STEPS_PER_HASH
+        edges = stage(_shrunk(edges, seed, task_edges), "edges")
+        if edges.isEmpty():
+            break
+        ends = (F.struct(_draw(seed, end), F.col(end).alias("node")) for end in edges.columns)
+        labels = edges.union(edges.select("other", "node")).groupBy("node")
+        labels = stage(labels.agg(F.min(F.least(*ends))["node"].alias("label")), "labels")
+        steps.append(labels)
+        merged = lookup_join(edges, labels, ["node"])
+        merged = lookup_join(merged, labels.toDF("other", "other_label"), ["other"])
+        edges = merged.select("label", "other_label").toDF("node", "other")
 
-    labels = edges.union(edges.select("other", "node")).groupBy("node")
-    labels = labels.agg(F.min(F.least(drawn("node"), drawn("other")))["node"].alias("label"))
-    labels = stage(labels, "labels")
-    merged = lookup_join(edges, labels, ["node"])
-    merged = lookup_join(merged, labels.toDF("other", "other_label"), ["other"])
-    merged = merged.select("label", "other_label").toDF("node", "other")
-    roots = connected_components(merged, task_edges, depth + 1).toDF("label", "root")
-    found = lookup_join(labels, roots, ["label"], "left")
-    return stage(found.select("node", F.coalesce("root", "label").alias("root")), "components")
+    roots = steps.pop() if steps else edges
+    for labels in reversed(steps):
+        found = lookup_join(labels, roots.toDF("label", "root"), ["label"], "left")
+        roots = stage(found.select("node", F.coalesce("root", "label").alias("root")), "components")
+    return roots.toDF("node", "root")
 
 
 def unite(roots: np.ndarray, left: np.ndarray, right: np.ndarray) -> None:
@@ -51,11 +55,40 @@ def unite(roots: np.ndarray, left: np.ndarray, right: np.ndarray) -> None:
             roots[:] = above
 
 
-def _settle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    if batches := list(batches):
-        ends = [batch[name] for name in ("node", "other") for batch in batches]
-        numbered = pa.concat_arrays(ends).dictionary_encode()
-        nodes = numbered.dictionary
-        roots = np.arange(len(nodes))
-        unite(roots, *np.split(numbered.indices.to_numpy(), 2))
-        yield pa.record_batch({"node": nodes, "root": nodes.take(roots)})
+def _draw(seed: int, end: str) -> Column:
+    return F.xxhash64(F.lit(seed), end)
+
+
+def _shrunk(edges: DataFrame, seed: int, task_edges: int) -> DataFrame:
+    """Edges with the same components, in which each task has turned its share into stars."""
+    ends = F.least("node", "other").alias("node"), F.greatest("node", "other").alias("other")
+    edges = edges.where("node != other").select(*ends).distinct()
+    # Dealt by the bare ends, they could reuse the shuffle above, which may end in a single task.
+    tasks = max(edges.sparkSession.sparkContext.defaultParallelism, 2)
+    shares = edges.repartition(tasks, F.xxhash64("node", "other"))
+    shares = shares.withColumns({f"{end}_draw": _draw(seed, end) for end in edges.columns})
+    return shares.mapInArrow(partial(_shrink_share, task_edges), edges.schema)
+
+
+def _shrink_share(most: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    held = []
+    for batch in batches:
+        edges = pa.Table.from_batches([*held, batch])
+        while len(edges) > most:
+            yield _stars(edges[:most])
+            edges = edges[most:]
+        held = edges.to_batches()
+    if held:
+        yield _stars(pa.Table.from_batches(held))
+
+
+def _stars(edges: pa.Table) -> pa.RecordBatch:
+    """An edge from each node to the one with the smallest draw that ``edges`` connect it with."""
+    numbered = pa.concat_arrays(edges["node"].chunks + edges["other"].chunks).dictionary_encode()
+    ends, draws = numbered.indices.to_numpy(), np.empty(len(numbered.dictionary), np.int64)
+    draws[ends] = np.concatenate([edges["node_draw"].to_numpy(), edges["other_draw"].to_numpy()])
+    order = np.argsort(draws)
+    nodes, roots = numbered.dictionary.take(order), np.arange(len(order))
+    unite(roots, *np.split(np.argsort(order)[ends], 2))
+    leaves = np.flatnonzero(roots != np.arange(len(roots)))
+    return pa.record_batch({"node": nodes.take(leaves), "other": nodes.take(roots[leaves])})

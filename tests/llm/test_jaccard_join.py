@@ -8,6 +8,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from rankcast.llm import queries, statements, voronoi
 from rankcast.llm.components import connected_components
@@ -130,6 +131,21 @@ def test_contraction_finds_the_components_of_paths_and_stars(spark):
     assert sorted(groups) == [list(range(61)), list(range(100, 300))]
 
 
+def test_no_task_receives_the_whole_graph(spark, monkeypatch):
+    pairs = [(0, n) for n in range(1, 300)] + list(combinations(range(300, 320), 2))
+    edges = spark.createDataFrame(pairs, "node long, other long")
+    shares, map_in_arrow = [], type(edges).mapInArrow
+
+    def watched(rows, *arguments):
+        shares.extend(size for _, size in rows.groupBy(F.spark_partition_id()).count().collect())
+        return map_in_arrow(rows, *arguments)
+
+    monkeypatch.setattr(type(edges), "mapInArrow", watched)
+    groups = connected_components(edges).toPandas().groupby("root")["node"].apply(sorted)
+    assert sorted(groups) == [list(range(300)), list(range(300, 320))]
+    assert max(shares) < len(pairs) / 2
+
+
 def test_the_query_matches_its_statement(spark, odd_dir):
     expected = corpora.stated(odd_dir, statements.NEAR_DUPLICATE_CLASSES)
     assert_same_rows(queries.near_duplicate_classes(spark, odd_dir), expected)

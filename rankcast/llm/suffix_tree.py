@@ -6,12 +6,14 @@ Every distribution is smoothed by discounting its counts in favour of the suffix
 
 The whole tree stays a table, in which a sequence of words is known by a 64-bit hash, its ``key``.
 Its ``context`` is the key without its last word, and its ``suffix`` the key without its first. A
-text's log probability is a sum of weights over its sequences, so scoring is a join with that table.
+text's log probability is a sum of weights over its sequences, which are looked up in that table.
 """
 
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial, reduce
+from itertools import groupby
+from operator import itemgetter
 
 import numpy as np
 import pandas as pd
@@ -35,8 +37,16 @@ _PACKED = "shard int, context array<long>, suffix array<long>, count array<int>"
 _SEQUENCES = "key long, context long, suffix long, count long"
 _SCORES = (
     "n_tokens long, n_known long, base_score double, score double, "
-    "keys array<long>, uses array<long>"
+    "key array<long>, uses array<int>"
 )
+_PACKED_WEIGHTS = "shard int, key array<long>, base_gain array<double>, gain array<double>"
+_PACKED_USES = "shard int, row array<long>, key array<long>, uses array<int>"
+_PACKED_GAINS = (
+    "shard int, row array<long>, known array<long>, base_gain array<double>, gain array<double>"
+)
+_GAINS = "row long, known long, base_gain double, gain double"
+
+Batches = Iterator[pa.RecordBatch]
 
 
 @dataclass(frozen=True)
@@ -52,7 +62,7 @@ class TreeRules:
     discount: float = 0.75
     head_size: int = 1_000_000
     """At most so many of the most frequent sequences are sent to all tasks, and the others are
-    joined. This changes the cost, never the result."""
+    looked up shard by shard. This changes the cost, never the result."""
 
     def __post_init__(self) -> None:
         if not 0 < self.discount < 1:
@@ -115,17 +125,7 @@ class SuffixTree:
         # The row numbers are stored before they are used, so both sides of the join agree on them.
         row = F.monotonically_increasing_id().alias("row")
         scored = stage(scored.select(row, "doc_id", "scores.*"), "head-scores")
-        wanted = scored.select("row", F.inline(F.arrays_zip("keys", "uses")).alias("key", "uses"))
-        uses = F.col("uses")
-        rest = (
-            lookup_join(wanted, tail, ["key"])
-            .groupBy("row")
-            .agg(
-                F.sum(F.when(F.col("base_gain") > 0, uses)).alias("known"),
-                F.sum(uses * F.col("base_gain")).alias("base_gain"),
-                F.sum(uses * F.col("gain")).alias("gain"),
-            )
-        )
+        rest = _tail_gains(scored, tail)
         return scored.join(rest, "row", "left").selectExpr(
             "doc_id",
             "n_tokens",
@@ -148,19 +148,25 @@ class _Head:
     unknown: float
 
     def score(self, texts: pa.Array) -> pa.Array:
-        """Each text's scores by these weights, and the ``uses`` of other ``keys`` to look up."""
+        """Each text's scores by these weights, and the ``uses`` of each ``key`` to look up."""
         words = _tokens(texts)
         owners, size = arrays.owners(words.offsets), len(texts)
         scores, wanted = words.counts * self.unknown, []
+        places = np.arange(len(owners))
         for depth, (keys, fits) in enumerate(_walk(words, self.max_depth)):
-            rows, keys = owners[fits], keys[fits]
+            places = places[fits[places]]
+            rows, keys = owners[places], keys[places]
             found = self.keys.get_indexer(keys)
             scores += np.bincount(rows, self.gains[found], size)
             if depth == 0:
                 base_gains = self.base_gains[found]
-            missed = np.flatnonzero(found < 0)
+            in_tree = found >= 0
+            missed = np.flatnonzero(~in_tree)
             missed = missed[self.tail.passes(keys[missed])]
             wanted.append(pa.table({"row": rows[missed], "key": keys[missed]}))
+            # The tree holds the suffix of each of its sequences, so only these can be extended.
+            in_tree[missed] = True
+            places = places[in_tree]
         wanted = _tally(pa.concat_tables(wanted)).sort_by("row")
         offsets = arrays.offsets_of(np.bincount(wanted["row"].to_numpy(), minlength=size))
         return arrays.struct_array(
@@ -168,11 +174,97 @@ class _Head:
             n_known=arrays.row_sums(base_gains > 0, words.offsets),
             base_score=arrays.row_sums(base_gains + self.unknown_base, words.offsets),
             score=scores,
-            keys=pa.ListArray.from_arrays(offsets, wanted["key"].to_numpy()),
-            uses=pa.ListArray.from_arrays(offsets, wanted["count_all"].to_numpy()),
+            key=pa.ListArray.from_arrays(offsets, wanted["key"].to_numpy()),
+            uses=pa.ListArray.from_arrays(offsets, wanted["count_all"].to_numpy().astype(np.int32)),
         )
 
 
+def _tail_gains(scored: DataFrame, tail: DataFrame) -> DataFrame:
+    """Per ``row``, what the weights in ``tail`` add for its keys.
+
+    Keys and weights travel packed by shard. A task holds the weights of one shard while their uses
+    stream past, however many those are. The gains travel back packed by row.
+    """
+    entries = tail.count() + (scored.agg(F.sum(F.size("uses"))).first()[0] or 0)
+    shards = entries // _SHARD_TOKENS + 1
+    weights = tail.drop("count").mapInArrow(partial(_pack_weights, shards), _PACKED_WEIGHTS)
+    uses = scored.select("row", "key", "uses").mapInArrow(partial(_pack_uses, shards), _PACKED_USES)
+    both = dealt(weights.unionByName(uses, allowMissingColumns=True), "shard", shards)
+    both = both.withColumn("turn", 2 * F.col("shard") + F.isnotnull("uses").cast("int"))
+    gains = both.sortWithinPartitions("turn").mapInArrow(partial(_look_up, shards), _PACKED_GAINS)
+    by_row = dealt(gains, "shard", shards).groupBy("shard")
+    return by_row.applyInArrow(lambda packed: _sum_per_row(_unpack(packed)), _GAINS)
+
+
+def _pack(columns: dict[str, np.ndarray], numbers: np.ndarray, shards: int) -> dict:
+    """One row of lists for each shard that the ``numbers`` fall in."""
+    shard = (numbers % shards).astype(np.min_scalar_type(shards))
+    order = np.argsort(shard, kind="stable")
+    sizes = np.bincount(shard)
+    filled = np.flatnonzero(sizes).astype(np.int32)
+    as_lists = partial(pa.ListArray.from_arrays, arrays.offsets_of(sizes[filled]))
+    return {"shard": filled, **{name: as_lists(each[order]) for name, each in columns.items()}}
+
+
+def _unpack(packed: pa.Table | pa.RecordBatch) -> dict[str, np.ndarray]:
+    lists = (field.name for field in packed.schema if pa.types.is_list(field.type))
+    return {name: pc.list_flatten(packed[name]).to_numpy() for name in lists}
+
+
+def _columns(rows: pa.Table | pa.RecordBatch) -> dict[str, np.ndarray]:
+    return {name: rows[name].to_numpy() for name in rows.column_names}
+
+
+def _pack_weights(shards: int, batches: Batches) -> Batches:
+    for weights in map(_columns, batches):
+        yield pa.record_batch(_pack(weights, weights["key"], shards))
+
+
+def _pack_uses(shards: int, batches: Batches) -> Batches:
+    for batch in batches:
+        sizes = pc.list_value_length(batch["key"]).to_numpy()
+        for part in arrays.bounded_slices(sizes, _SHARD_TOKENS):
+            rows = np.repeat(batch["row"][part].to_numpy(), sizes[part])
+            uses = {"row": rows, **_unpack(batch[part])}
+            yield pa.record_batch(_pack(uses, uses["key"], shards))
+
+
+def _look_up(shards: int, batches: Batches) -> Batches:
+    """The gains of all uses. A shard's weights have an even ``turn``, and its uses the next."""
+
+    def pieces() -> Iterator[tuple[int, pa.RecordBatch]]:
+        for batch in batches:
+            turns, sizes = np.unique(batch["turn"].to_numpy(), return_counts=True)
+            yield from zip(turns, map(batch.slice, arrays.offsets_of(sizes), sizes), strict=True)
+
+    served = None
+    for turn, parts in groupby(pieces(), itemgetter(0)):
+        parts = map(itemgetter(1), parts)
+        if turn % 2 == 0:
+            weights, served = _unpack(pa.Table.from_batches(parts)), turn + 1
+            keys = pd.Index(weights["key"])
+        elif turn == served:
+            for wanted in map(_unpack, parts):
+                found = keys.get_indexer(wanted["key"])
+                hits = np.flatnonzero(found >= 0)
+                uses, base_gains = wanted["uses"][hits], weights["base_gain"][found[hits]]
+                gains = {
+                    "row": wanted["row"][hits],
+                    "known": uses * (base_gains > 0),
+                    "base_gain": uses * base_gains,
+                    "gain": uses * weights["gain"][found[hits]],
+                }
+                sums = _columns(_sum_per_row(gains))
+                yield pa.record_batch(_pack(sums, sums["row"], shards))
+
+
+def _sum_per_row(gains: dict[str, np.ndarray]) -> pa.Table:
+    names = [name for name in gains if name != "row"]
+    rows = pa.table(gains).group_by("row", use_threads=False)
+    sums = rows.aggregate([(name, "sum") for name in names])
+    return sums.rename_columns({f"{name}_sum": name for name in names})
+
+
 def _spare_count(rules: TreeRules, types: int) -> float:
     """What the root's discount leaves for each word, and for one more that is unknown."""
     return rules.discount * types / (types + 1) or 1.0
@@ -285,16 +377,9 @@ def _count_sequences(depth: int, shorter: KeyFilter, shards: int, chunk: pa.Reco
     is_frequent = shorter.passes(suffixes)
     places = np.flatnonzero(fits & is_frequent & np.roll(is_frequent, 1))
     counts = _tally(pa.table({"context": suffixes[places - 1], "suffix": suffixes[places]}))
-    shard = (_keys(counts) % shards).astype(np.min_scalar_type(shards))
-    order = np.argsort(shard, kind="stable")
-    numbers, sizes = np.unique_counts(shard.astype(np.int32))
-    pack = partial(pa.ListArray.from_arrays, arrays.offsets_of(sizes))
-    return {
-        "shard": numbers,
-        "context": pack(counts["context"].to_numpy()[order]),
-        "suffix": pack(counts["suffix"].to_numpy()[order]),
-        "count": pack(counts["count_all"].to_numpy()[order].astype(np.int32)),
-    }
+    columns = _columns(counts)
+    columns["count"] = columns.pop("count_all").astype(np.int32)
+    return _pack(columns, _keys(counts), shards)
 
 
 def _sum_shard(min_count: int, packed: pa.Table) -> pa.Table:

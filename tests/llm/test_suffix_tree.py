@@ -7,7 +7,7 @@ from collections import Counter, defaultdict
 
 import pytest
 
-from rankcast.llm import key_filter, queries
+from rankcast.llm import key_filter, queries, suffix_tree
 from rankcast.llm.suffix_tree import SuffixTree, TreeRules
 from tests.compare import assert_same_rows
 from tests.llm import corpora
@@ -124,6 +124,22 @@ def test_scores_are_the_same_if_tasks_hold_little_of_the_tree(
     assert_same_rows(tree.score(frame(spark, docs)), expected)
 
 
+def test_rare_sequences_are_looked_up_in_many_shards_without_a_row_for_each_use(
+    spark, monkeypatch, configure, capsys
+):
+    rng = random.Random(3)
+    training = [(n, patterned(rng)) for n in range(60)]
+    docs = [*training, *((n, "red sky at night " * 3) for n in range(100, 200)), (500, None)]
+    tree = SuffixTree.fit(frame(spark, training), TreeRules(head_size=0))
+    monkeypatch.setattr(suffix_tree, "_SHARD_TOKENS", 700)
+    configure({"spark.sql.execution.arrow.maxRecordsPerBatch": 7})
+    scores = tree.score(frame(spark, docs))
+    scores.explain()
+    assert "Generate" not in capsys.readouterr().out
+    plain = PlainTree([text for _, text in training])
+    assert_same_rows(scores, [(doc_id, *plain.scores(text)) for doc_id, text in docs])
+
+
 def test_a_tree_without_training_rows_scores_zero(spark):
     tree = SuffixTree.fit(frame(spark, []))
     assert_same_rows(tree.score(frame(spark, [(1, "a b")])), [(1, 3, 0, 0.0, 0.0)])

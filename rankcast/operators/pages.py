@@ -21,6 +21,9 @@ cloudpickle.register_pickle_by_value(html_table)
 _GRID = ArrayType(ArrayType(schema(is_header=BOOLEAN, cell_text=STRING)))
 _FETCH_ORDER = ("fetched_at", "page_id")
 
+# Cells take many times the room of their HTML, so they are handed on after this much of it.
+_HELD_CHARACTERS = 2**19
+
 
 def scrape(pages: DataFrame) -> DataFrame:
     """Replace each page's ``html`` by its first table, as ``grid`` and as ``snapshot_text``.
@@ -34,8 +37,15 @@ def scrape(pages: DataFrame) -> DataFrame:
 
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            grids = [html_table.first_table(html) for html in batch["html"].to_pylist()]
-            yield batch.drop_columns("html").append_column("grid", pa.array(grids, grid_type))
+            grids, held = [], 0
+            for done, page in enumerate(batch["html"], 1):
+                html = page.as_py()
+                grids.append(html_table.first_table(html))
+                held += len(html or "")
+                if held >= _HELD_CHARACTERS or done == batch.num_rows:
+                    rows = batch[done - len(grids) : done].drop_columns("html")
+                    yield rows.append_column("grid", pa.array(grids, grid_type))
+                    grids, held = [], 0
 
     tables = pages.withColumn("html", F.when(is_web, F.make_valid_utf8("html"))).mapInArrow(
         extract, schema(pages.drop("html").schema, grid=_GRID)

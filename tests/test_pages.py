@@ -3,10 +3,12 @@
 from collections import Counter
 from datetime import UTC, datetime
 from itertools import pairwise
+from unittest.mock import patch
 
+import pyarrow as pa
 import pytest
 
-from rankcast.operators.pages import page_id_in
+from rankcast.operators.pages import page_id_in, scrape
 from rankcast.plans.load import FLAT_TABLE, QUARANTINE, load_folder
 from rankcast.plans.scrape import UNUSABLE_ADDRESSES, load_pages, scrape_to_folder
 from rankcast.queries import pages, streams
@@ -124,3 +126,21 @@ def test_a_refetched_address_has_only_its_latest_rows(spark, warehouse, tmp_path
     cutoffs = warehouse.read(FLAT_TABLE).select("institute", "closing_rank")
     assert_same_rows(cutoffs, [("a", 11), ("b", 20)])
     assert warehouse.read(UNUSABLE_ADDRESSES).isEmpty()
+
+
+def test_a_task_hands_on_the_cells_of_a_large_batch_in_small_parts(spark):
+    no_pages = small_table(spark, [], PORTAL_PAGES)
+    kind = type(no_pages)
+    with patch.object(kind, "mapInArrow", autospec=True, side_effect=kind.mapInArrow) as mapping:
+        scrape(no_pages)
+    _, extract, _ = mapping.call_args.args
+
+    # These pages are made up for the test.
+    texts = [None if n % 7 == 0 else f"{n:010000d}" for n in range(1_000)]
+    html = [text and f"<table><td>{text}" for text in texts]
+    parts = list(extract(iter([pa.record_batch({"page_id": range(1_000), "html": html})])))
+    assert max(part.nbytes for part in parts) < 2**20
+    assert pa.Table.from_batches(parts).to_pylist() == [
+        {"page_id": n, "grid": text and [[{"is_header": False, "cell_text": text}]]}
+        for n, text in enumerate(texts)
+    ]

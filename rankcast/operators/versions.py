@@ -31,35 +31,35 @@ def latest_in_files(accepted: DataFrame) -> DataFrame:
 
 
 def republished(stored: DataFrame, checked: DataFrame) -> DataFrame:
-    """The cut-offs of the lists that the checked records publish, after all their editions.
+    """The ``stored`` cut-offs after all editions of the lists that the checked records publish.
 
     An edition is a file with an accepted record of the list, and ``stored`` is the oldest one. A
     cut-off has its last accepted ranks, provided that every later edition still names it.
     """
-    file = ["modified_at", "path"]
-    ranks = F.when(F.col("reason").isNull(), F.struct("record_no", *RANKS))
-    named = checked.where(F.col("record_no") > 1).groupBy(*CUTOFF_KEY, *file)
-    named = materialize(named.agg(F.max(ranks).alias("last")))
-    newest_first = Window.partitionBy(*PUBLISHED_LIST).orderBy(*map(F.desc, file))
-    editions = named.where(F.col("last").isNotNull()).select(*PUBLISHED_LIST, *file).distinct()
-    editions = editions.withColumn("age", F.row_number().over(newest_first))
-    oldest = editions.groupBy(*PUBLISHED_LIST).agg((F.max("age") + 1).alias("age"))
-
-    before = stored.withColumn("last", F.struct(F.lit(0).alias("record_no"), *RANKS))
-    columns = [*CUTOFF_KEY, "age", "last"]
-    mentions = lookup_join(named, editions, [*PUBLISHED_LIST, *file]).select(*columns)
-    mentions = mentions.union(lookup_join(before, oldest, PUBLISHED_LIST).select(*columns))
-    accepted = mentions.where(F.col("last").isNotNull()).groupBy(*CUTOFF_KEY)
-    accepted = accepted.agg(F.min(F.struct("age", "last")).alias("newest"))
-    faulty = mentions.where(F.col("last").isNull()).drop("last")
-    return (
-        lookup_join(accepted, faulty, CUTOFF_KEY, "left")
-        .groupBy(*CUTOFF_KEY, "newest")
-        .agg(F.count_if(F.col("age") < F.col("newest.age")).alias("named_since"))
-        .where(F.col("named_since") == F.col("newest.age") - 1)
-        .select(*CUTOFF_KEY, "newest.last.*")
-        .select(*CUTOFF_VALUES)
+    edition, edition_key = F.col("edition"), [*PUBLISHED_LIST, "edition"]
+    records = checked.where("record_no > 1").withColumn("edition", F.struct("modified_at", "path"))
+    sound, faulty = records.where("reason is null"), records.where("reason is not null")
+
+    # The stored edition is null, which sorts before every file.
+    with_stored = F.explode(F.array(edition, F.lit(None))).alias("edition")
+    newest_first = Window.partitionBy(*PUBLISHED_LIST).orderBy(edition.desc())
+    editions = sound.select(*PUBLISHED_LIST, with_stored).distinct()
+    editions = materialize(editions.withColumn("later", F.row_number().over(newest_first) - 1))
+
+    version = F.struct(edition, "record_no", *RANKS).alias("version")
+    versions = sound.unionByName(stored, allowMissingColumns=True).select(*CUTOFF_KEY, version)
+    garbled = lookup_join(faulty, editions, edition_key, "left_semi").select(*CUTOFF_KEY, edition)
+    since = F.filter("garbled_in", lambda file: edition.isNull() | (file > edition))
+    latest = (
+        versions.unionByName(garbled, allowMissingColumns=True)
+        .groupBy(*CUTOFF_KEY)
+        .agg(F.max("version").alias("version"), F.collect_set(edition).alias("garbled_in"))
+        .where("version is not null")
+        .select(*CUTOFF_KEY, "version.*", "garbled_in")
+        .select(*CUTOFF_VALUES, edition, F.size(since).alias("named_since"))
     )
+    placed = lookup_join(latest, editions, edition_key, "left")
+    return placed.where(F.col("named_since") == F.zeroifnull("later")).select(*CUTOFF_VALUES)
 
 
 def compact(cutoffs: DataFrame) -> DataFrame:

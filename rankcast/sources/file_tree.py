@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rankcast.schemas import BINARY, LONG, STRING, TIMESTAMP, schema
-from rankcast.session import derived_session
+from rankcast.session import derived_session, temporary_settings
 from rankcast.sources import file_tasks
 from rankcast.sources.filesystem import Location
 from rankcast.sources.tables import small_table
@@ -28,6 +28,9 @@ _READ_OPTIONS = {
     "fs.file.impl.disable.cache": True,
 }
 
+# A task saves one file at a time, so it has no use for thousands of them at once.
+_SMALL_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": 2 * 2**20}
+
 # A file stream normally passes over files that are a week older than the newest one it has seen.
 ANY_AGE = "36500d"
 
@@ -86,7 +89,8 @@ def write_files(files: DataFrame, root: str) -> None:
     Location(files.sparkSession, root).make_folder()
     save = partial(file_tasks.save_files, _for_tasks(files.sparkSession, root))
     timed = files.select("path", F.unix_micros("modified_at").alias("micros"), "content")
-    timed.mapInArrow(save, "path string").count()
+    with temporary_settings(files.sparkSession, _SMALL_BATCHES):
+        timed.mapInArrow(save, "path string").count()
 
 
 def _for_tasks(spark: SparkSession, root: str) -> file_tasks.Root:

@@ -15,7 +15,8 @@ from rankcast.plans import load
 from rankcast.plans.load import AUDIT, CURRENT_CUTOFFS, FLAT_TABLE, QUARANTINE, LoadMode, LoadReport
 from rankcast.queries import inputs, loading, streams
 from rankcast.schemas import CUTOFF_VALUES, SNAPSHOT_FILES
-from rankcast.sources.file_tree import list_files, read_ranges
+from rankcast.sources import file_tasks
+from rankcast.sources.file_tree import list_files, read_ranges, write_files
 from rankcast.sources.scratch import materialize
 from rankcast.sources.tables import read_input, small_table
 from rankcast.sources.warehouse import Transaction
@@ -273,3 +274,21 @@ def test_files_of_any_size_that_fail_while_rounds_are_replaced_count_once(
     load.load_folder(warehouse, str(root))
     assert cutoffs_of(warehouse) == [("A", 10), ("B", 10), ("C", 10)]
     assert warehouse.read(load.UNREAD_FILES).isEmpty()
+
+
+def test_a_task_that_saves_files_holds_only_a_few_megabytes_of_them(spark, tmp_path, monkeypatch):
+    save, settings = file_tasks.save_files, spark.conf.getAll
+
+    def refusing_large_batches(root, batches):
+        for batch in batches:
+            if batch.nbytes > 4 * 2**20:
+                raise MemoryError(f"a batch of {batch.nbytes} bytes")
+            yield from save(root, [batch])
+
+    monkeypatch.setattr(file_tasks, "save_files", refusing_large_batches)
+    files = spark.range(0, 100, 1, 1).selectExpr(
+        "concat(id, '.psv') as path", "now() as modified_at", "binary(space(100000)) as content"
+    )
+    write_files(files, str(tmp_path / "tree"))
+    assert [file.stat().st_size for file in (tmp_path / "tree").iterdir()] == [100_000] * 100
+    assert spark.conf.getAll == settings
